@@ -36,6 +36,10 @@ class DatasetSpec:
     external_table: str = ""
     pickup_column: str = ""
     dropoff_column: str = ""
+    # Types of the published monthly data where the loaders leave a column undeclared.
+    lake_types: tuple[tuple[str, T.DataType], ...] = ()
+    # Header of the dataset's CSV files, for readers that need it before a file arrives.
+    csv_columns: tuple[str, ...] = ()
     extra: dict = field(default_factory=dict)
 
     @property
@@ -56,7 +60,10 @@ class DatasetSpec:
 
     def lake_schema(self) -> T.StructType:
         """Schema of the published data set: declared columns plus the file month."""
-        fields = [T.StructField(n, t if t is not None else DOUBLE, True) for n, t in self.columns]
+        published = dict(self.lake_types)
+        fields = [
+            T.StructField(n, t or published.get(n, DOUBLE), True) for n, t in self.columns
+        ]
         fields.append(T.StructField(MONTH_COLUMN, STRING, True))
         return T.StructType(fields)
 
@@ -92,6 +99,26 @@ YELLOW = DatasetSpec(
     external_table="yellow_tripdata_ext",
     pickup_column="tpep_pickup_datetime",
     dropoff_column="tpep_dropoff_datetime",
+    csv_columns=(
+        "VendorID",
+        "tpep_pickup_datetime",
+        "tpep_dropoff_datetime",
+        "passenger_count",
+        "trip_distance",
+        "RatecodeID",
+        "store_and_fwd_flag",
+        "PULocationID",
+        "DOLocationID",
+        "payment_type",
+        "fare_amount",
+        "extra",
+        "mta_tax",
+        "tip_amount",
+        "tolls_amount",
+        "improvement_surcharge",
+        "total_amount",
+        "congestion_surcharge",
+    ),
 )
 
 # Green trips: only the two timestamps have a fixed type; every other column takes the
@@ -128,6 +155,13 @@ GREEN = DatasetSpec(
     external_table="green_tripdata_ext",
     pickup_column="lpep_pickup_datetime",
     dropoff_column="lpep_dropoff_datetime",
+    # Published green monthly files; columns not listed are double.
+    lake_types=(
+        ("VendorID", BIGINT),
+        ("store_and_fwd_flag", STRING),
+        ("PULocationID", BIGINT),
+        ("DOLocationID", BIGINT),
+    ),
 )
 
 ZONES = DatasetSpec(

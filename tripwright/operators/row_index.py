@@ -22,19 +22,26 @@ _OFFSET = "__split_offset"
 MAX_BROADCAST_SPLITS = 200_000
 
 
-def tag_rows(df: DataFrame) -> DataFrame:
-    """Add the file path, split start and an increasing row id to a file-source DataFrame.
-
-    Must be applied directly on the scan, before any shuffle.
-    """
+def tag_splits(df: DataFrame) -> DataFrame:
+    """Add the file path and split start of each row of a file-source DataFrame (batch or
+    stream).  Must be applied directly on the scan, before any shuffle."""
     return df.select(
         "*",
         F.col("_metadata.file_path").alias(FILE_PATH),
         F.col("_metadata.file_block_start").alias(SPLIT_START),
-        F.monotonically_increasing_id().alias(ROW_ID),
     )
 
 
+def add_row_ids(df: DataFrame) -> DataFrame:
+    """Add an id that increases with the row's position inside its partition."""
+    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
+def tag_rows(df: DataFrame) -> DataFrame:
+    """Add the file path, split start and an increasing row id to a file-source DataFrame."""
+    return add_row_ids(tag_splits(df))
+
+
 def number_tagged_rows(
     tagged: DataFrame, index_col: str = "index", split_bound: int | None = None
 ) -> DataFrame:

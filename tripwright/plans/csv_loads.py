@@ -96,15 +96,35 @@ def load_csv(
     numbered = with_file_row_index(raw, INDEX)
     if sample_rows is not None:
         numbered = numbered.where(F.col(INDEX) < F.lit(sample_rows))
-        texts = numbered.select(INDEX, *_texts(numbered, columns))
-        evidence_source = texts
-    else:
-        texts = numbered.select(INDEX, *_texts(numbered, columns))
-        evidence_source = raw.select(*_texts(raw, columns))
+        return typed_rows(numbered, spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
+    return typed_rows(
+        numbered,
+        spec,
+        columns,
+        evidence=raw,
+        parse_timestamps=parse_timestamps,
+        infer_all=infer_all,
+    )
+
+
+def typed_rows(
+    numbered: DataFrame,
+    spec: DatasetSpec,
+    columns: list[str],
+    *,
+    keep: tuple[str, ...] = (INDEX,),
+    evidence: DataFrame | None = None,
+    parse_timestamps: bool = True,
+    infer_all: bool = False,
+) -> DataFrame:
+    """Apply null tokens and types to the text ``columns`` of ``numbered``, keeping the
+    ``keep`` columns in front.  Inferred types come from ``evidence`` (default: the rows)."""
+    texts = numbered.select(*keep, *_texts(numbered, columns))
+    source = texts if evidence is None else evidence.select(*_texts(evidence, columns))
     types = column_types(
-        evidence_source, spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all
+        source, spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all
     )
-    return texts.select(texts[INDEX], *_typed(texts, types))
+    return texts.select(*[texts[k] for k in keep], *_typed(texts, types))
 
 
 def ingest_csv(
