@@ -173,3 +173,23 @@ def test_zone_load_nulls_tokens_and_dataset_dispatch(spark, scratch, database):
     assert not spark.catalog.tableExists(f"{database}.yellow_taxi_trips")
     with pytest.raises(Exception):
         csv_loads.ingest_dataset(spark, "yellow", os.path.join(scratch, "missing.csv"), database)
+
+
+def test_conversion_infers_per_file_and_rejects_other_names(spark, scratch):
+    from tripwright.plans import conversion
+
+    plain = write_csv(scratch, "y.csv", YELLOW_HEADER, YELLOW_LINES)
+    packed = write_csv(scratch, "y.csv.gz", YELLOW_HEADER, YELLOW_LINES)
+    with pytest.raises(conversion.NotACsvFileError):
+        conversion.csv_to_parquet(spark, packed, f"{scratch}/gz.parquet")
+    out = conversion.csv_to_parquet(spark, plain, f"{scratch}/y.parquet")
+    types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
+    assert types["tpep_pickup_datetime"] == "timestamp_ntz"
+    assert types["VendorID"] == "bigint" and types["passenger_count"] == "double"
+    assert types["store_and_fwd_flag"] == "string" and types["PULocationID"] == "bigint"
+    assert out.count() == len(YELLOW_LINES)
+    assert out.where(F.col("store_and_fwd_flag") == "NA").count() == 1
+    report = conversion.convert_files(spark, {"y.csv": plain, "y.csv.gz": packed}, f"{scratch}/many")
+    assert {(r.file_name, r.status, r.row_count) for r in report.collect()} == {
+        ("y.csv", "converted", len(YELLOW_LINES)), ("y.csv.gz", "rejected", None)
+    }
