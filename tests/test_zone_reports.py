@@ -3,10 +3,9 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import duck_rows, rounded, rows
-from tripwright.operators.zones import AmbiguousZoneError
+from tripwright.operators.zones import AmbiguousZoneError, label_trips
 from tripwright.plans import zone_reports as zr
 
 ZONES = [(1, "Queens", "Astoria"), (2, "Manhattan", "Midtown"), (3, "Unknown", None), (4, None, None)]
@@ -125,3 +124,17 @@ def test_reports_equal_their_sql(spark, data_dir, run, sql, scale):
     folder = os.path.join(data_dir, scale)
     tables = {n: f"{folder}/{n}.parquet" for n in ("yellow_trips", "green_trips", "taxi_zones")}
     assert rounded(rows(run(spark, folder))) == rounded(duck_rows(sql, tables))
+
+
+def test_zone_join_falls_back_to_a_shuffle_join_beyond_the_bound(spark):
+    t, z = frames(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bounded = label_trips(t, z, max_broadcast_rows=1)
+        plan = bounded._jdf.queryExecution().executedPlan().toString()
+        unbounded = label_trips(t, z)
+        assert "BroadcastHashJoin" not in plan.replace("AdaptiveSparkPlan", "")
+        assert "BroadcastHashJoin" in unbounded._jdf.queryExecution().executedPlan().toString()
+        assert rows(bounded) == rows(unbounded)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
