@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import duck_rows, rounded, rows
 from tripwright.operators.zones import AmbiguousZoneError, label_trips
@@ -102,6 +103,28 @@ def test_per_pickup_zone_matches_brute_force(spark):
     assert got == expected
 
 
+def _tables(spark, folder):
+    return spark.read.parquet(f"{folder}/yellow_trips.parquet"), spark.read.parquet(f"{folder}/taxi_zones.parquet")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_any_hundred_labelled_trips(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    yellow, zones = _tables(spark, folder)
+    every = rows(zr.labelled_trips(yellow, zones, zr.LABELLED_YELLOW_COLUMNS))
+    got = rows(zr.run_trips_with_zones(spark, folder))
+    assert sum(got.values()) == min(100, sum(every.values()))
+    assert all(every[k] >= n for k, n in got.items())
+
+
+def test_short_tables_give_every_labelled_trip(spark):
+    t, z = frames(spark)
+    t = t.withColumn("tpep_pickup_datetime", F.lit(None).cast("timestamp_ntz")).withColumn(
+        "tpep_dropoff_datetime", F.lit(None).cast("timestamp_ntz")
+    )
+    assert zr.trips_with_zones(t, z).count() == 6
+
+
 def test_labels_broadcast_the_zone_table(spark, data_dir):
     df = zr.run_trips_with_zones(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -111,7 +134,7 @@ def test_labels_broadcast_the_zone_table(spark, data_dir):
 @pytest.mark.parametrize(
     "run, sql",
     [
-        (zr.run_trips_with_zones, zr.TRIPS_WITH_ZONES_SQL),
+        (lambda spark, folder: zr.trips_with_zones(*_tables(spark, folder), ordered=True), zr.FIRST_TRIPS_WITH_ZONES_SQL),
         (zr.run_green_trips_with_zones, zr.GREEN_TRIPS_WITH_ZONES_SQL),
         (zr.run_trips_matching_zone_max_tip, zr.TRIPS_MATCHING_ZONE_MAX_TIP_SQL),
         (zr.run_top_tip_trips_from_zone, zr.TOP_TIP_TRIPS_FROM_ZONE_SQL),

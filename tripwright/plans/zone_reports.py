@@ -47,15 +47,19 @@ def labelled_trips(trips: DataFrame, zones: DataFrame, columns: list[str]) -> Da
 
 
 def trips_with_zones(
-    yellow: DataFrame, zones: DataFrame, rows: int = TRIP_SAMPLE_ROWS
+    yellow: DataFrame, zones: DataFrame, rows: int = TRIP_SAMPLE_ROWS, *, ordered: bool = False
 ) -> DataFrame:
-    """``rows`` labelled yellow trips.
+    """``rows`` labelled yellow trips (all of them when there are fewer).
 
-    The trips are the first ``rows`` in the order of all output columns, so the answer is
-    repeatable; Spark computes it as a per-task top-k, never a full sort.
+    Any labelled trips will do, so by default Spark stops reading as soon as it has
+    ``rows`` of them: collecting the result scans splits a few at a time instead of the
+    whole table.  With ``ordered`` the trips are the first ``rows`` in the order of all
+    output columns - repeatable, computed as a per-task top-k over a full scan.
     """
     labelled = labelled_trips(yellow, zones, LABELLED_YELLOW_COLUMNS)
-    return labelled.orderBy(*LABELLED_YELLOW_COLUMNS).limit(rows)
+    if ordered:
+        labelled = labelled.orderBy(*LABELLED_YELLOW_COLUMNS)
+    return labelled.limit(rows)
 
 
 def green_trips_with_zones(green: DataFrame, zones: DataFrame) -> DataFrame:
@@ -190,7 +194,7 @@ def run_trips_with_zone_max_tip(spark: SparkSession, tables: str) -> DataFrame:
 
 _LABEL_SQL = "concat(coalesce({a}.Borough, ''), '/', coalesce({a}.\"Zone\", ''))"
 
-TRIPS_WITH_ZONES_SQL = f"""
+FIRST_TRIPS_WITH_ZONES_SQL = f"""
 SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.total_amount,
        {_LABEL_SQL.format(a='zpu')} AS pickup_loc,
        {_LABEL_SQL.format(a='zdo')} AS dropoff_loc
