@@ -9,7 +9,9 @@ and any failed or truncated fetch fails the whole read.
 from __future__ import annotations
 
 import json
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -109,6 +111,8 @@ def read_monthly_urls(
 
     ``schema`` lists the file columns and may end with ``source_month``.
     """
+    # Ship the source's code with the job, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TripFilesByUrl)
     return (
         spark.read.format(SOURCE_NAME)
