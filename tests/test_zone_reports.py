@@ -140,6 +140,7 @@ def test_labels_broadcast_the_zone_table(spark, data_dir):
         (zr.run_top_tip_trips_from_zone, zr.TOP_TIP_TRIPS_FROM_ZONE_SQL),
         (zr.run_top_tip_trips_per_pickup_zone, zr.TOP_TIP_TRIPS_PER_PICKUP_ZONE_SQL),
         (zr.run_trips_with_zone_max_tip, zr.TRIPS_WITH_ZONE_MAX_TIP_SQL),
+        (zr.run_monthly_borough_totals, zr.MONTHLY_BOROUGH_TOTALS_SQL),
     ],
 )
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -161,3 +162,16 @@ def test_zone_join_falls_back_to_a_shuffle_join_beyond_the_bound(spark):
         assert rows(bounded) == rows(unbounded)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_borough_totals_keep_every_trip(spark):
+    from decimal import Decimal
+
+    t, z = frames(spark)
+    t = t.withColumn("source_month", F.lit("2022-01")).withColumn("fare_amount", F.lit(1.1))
+    got = {r.pickup_borough: (r.trips, r.fare_amount, r.total_amount) for r in zr.monthly_borough_totals(t, z).collect()}
+    assert got == {
+        "Queens": (5, Decimal("5.50"), Decimal("50.00")),
+        "Manhattan": (2, Decimal("2.20"), Decimal("20.00")),
+        None: (1, Decimal("1.10"), Decimal("10.00")),
+    }
