@@ -113,3 +113,30 @@ def test_zone_max_tip_stream_follows_a_rising_maximum(spark, scratch, database):
     batch = zone_reports.trips_matching_zone_max_tip(trips, zones, "Astoria")
     assert got == multiset(batch)
     assert got == Counter({(9.0, "Astoria", 2, 1): 1, (9.0, "Astoria", 1, 1): 1, (9.0, "Midtown", 1, 2): 1})
+
+
+def test_incremental_ingest_resumes_after_a_stop(spark, data_dir, scratch):
+    trips = spark.read.parquet(os.path.join(data_dir, "sf0.001", "yellow_trips.parquet"))
+    files = month_files(spark, trips, YELLOW, f"{scratch}/stage", range(1, 7))
+    names = [YELLOW.month_file(2022, m) for m in range(1, 7)]
+    watch, target, ckpt = f"{scratch}/watch", f"{scratch}/target", f"{scratch}/ckpt"
+    arrive(files, watch, names)
+    # A long-running form of the same load, stopped as soon as its first batch is committed.
+    rows = ingest.monthly_file_stream(spark, YELLOW, watch, max_files_per_batch=1)
+    query = (
+        rows.writeStream.format("parquet")
+        .option("path", target)
+        .option("checkpointLocation", ckpt)
+        .partitionBy("source_month")
+        .trigger(processingTime="1 second")
+        .start()
+    )
+    try:
+        while not query.recentProgress or query.recentProgress[-1]["batchId"] < 0:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    partial = spark.read.parquet(target).count()
+    assert 0 < partial < trips.where(F.col("source_month") <= "2022-06").count()
+    result = ingest.incremental_ingest(spark, YELLOW, watch, target, ckpt, max_files_per_batch=2)
+    assert multiset(result) == multiset(trips.where(F.col("source_month") <= "2022-06"))

@@ -7,7 +7,7 @@ pass through a load with a type inferred from the file.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -34,13 +34,10 @@ class DatasetSpec:
     file_template: str = ""
     lake_folder: str = ""
     external_table: str = ""
-    pickup_column: str = ""
-    dropoff_column: str = ""
     # Types of the published monthly data where the loaders leave a column undeclared.
     lake_types: tuple[tuple[str, T.DataType], ...] = ()
     # Header of the dataset's CSV files, for readers that need it before a file arrives.
     csv_columns: tuple[str, ...] = ()
-    extra: dict = field(default_factory=dict)
 
     @property
     def column_names(self) -> list[str]:
@@ -97,8 +94,6 @@ YELLOW = DatasetSpec(
     file_template="yellow_tripdata_{year}-{month:02d}.parquet",
     lake_folder="yellow_tripdata",
     external_table="yellow_tripdata_ext",
-    pickup_column="tpep_pickup_datetime",
-    dropoff_column="tpep_dropoff_datetime",
     csv_columns=(
         "VendorID",
         "tpep_pickup_datetime",
@@ -153,8 +148,6 @@ GREEN = DatasetSpec(
     file_template="green_tripdata_{year}-{month:02d}.parquet",
     lake_folder="green_tripdata",
     external_table="green_tripdata_ext",
-    pickup_column="lpep_pickup_datetime",
-    dropoff_column="lpep_dropoff_datetime",
     # Published green monthly files; columns not listed are double.
     lake_types=(
         ("VendorID", BIGINT),
