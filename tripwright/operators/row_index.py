@@ -9,7 +9,9 @@ same order, so the numbering survives lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 FILE_PATH = "__file_path"
@@ -78,3 +80,40 @@ def with_file_row_index(df: DataFrame, index_col: str = "index") -> DataFrame:
     """``df`` (a file scan) with a leading 0-based position of each row within its file."""
     numbered = number_tagged_rows(tag_rows(df), index_col, split_bound(df))
     return numbered.drop(FILE_PATH)
+
+
+def split_summary(
+    spark: SparkSession, tagged: DataFrame, extra: Sequence[Column] = ()
+) -> tuple[DataFrame, list[Row]]:
+    """One pass over ``tagged`` giving each split's row count (plus any ``extra`` per-split
+    aggregates), and the split offsets as a small literal table ready to broadcast.
+
+    The summary has one row per input split, so it is small whatever the data size; callers
+    check ``split_bound`` before choosing this path.
+    """
+    summary = (
+        tagged.groupBy(FILE_PATH, SPLIT_START)
+        .agg(F.min(ROW_ID).alias(_FIRST), F.count(F.lit(1)).alias("__rows"), *extra)
+        .collect()
+    )
+    offsets = []
+    by_file: dict[str, list[Row]] = {}
+    for row in summary:
+        by_file.setdefault(row[FILE_PATH], []).append(row)
+    for path, splits in by_file.items():
+        offset = 0
+        for row in sorted(splits, key=lambda r: r[SPLIT_START]):
+            offsets.append((path, row[SPLIT_START], row[_FIRST], offset))
+            offset += row["__rows"]
+    table = spark.createDataFrame(
+        offsets, f"{FILE_PATH} string, {SPLIT_START} bigint, {_FIRST} bigint, {_OFFSET} bigint"
+    )
+    return table, summary
+
+
+def number_with_offsets(tagged: DataFrame, offsets: DataFrame, index_col: str = "index") -> DataFrame:
+    """Apply split offsets from ``split_summary`` to the rows of the same tagged scan."""
+    joined = tagged.join(F.broadcast(offsets), [FILE_PATH, SPLIT_START])
+    data_cols = [c for c in tagged.columns if c not in (FILE_PATH, SPLIT_START, ROW_ID)]
+    index = (F.col(_OFFSET) + F.col(ROW_ID) - F.col(_FIRST)).alias(index_col)
+    return joined.select(index, *[F.col(c) for c in data_cols])

@@ -21,7 +21,14 @@ from pyspark.sql import types as T
 from tripwright.datasets import DatasetSpec, dataset
 from tripwright.functions.timestamps import parse_wall_clock
 from tripwright.functions.values import cast_checked, infer_type, null_tokens_to_null, type_evidence
-from tripwright.operators.row_index import with_file_row_index
+from tripwright.operators.row_index import (
+    MAX_BROADCAST_SPLITS,
+    number_with_offsets,
+    split_bound,
+    split_summary,
+    tag_rows,
+    with_file_row_index,
+)
 from tripwright.sinks.tables import append_table, create_empty_table, ddl_frame, replace_table
 from tripwright.sources.csv import read_csv_text
 
@@ -45,28 +52,45 @@ def column_types(
     *,
     parse_timestamps: bool = True,
     infer_all: bool = False,
+    evidence: dict | None = None,
 ) -> dict[str, T.DataType]:
-    """Type of each column: declared by the spec, or inferred from ``texts`` (null tokens
-    already removed) with one aggregate whose single result row reaches the driver."""
+    """Type of each column: declared by the spec, or inferred from ``evidence`` - when not
+    given, from ``texts`` (null tokens already removed) with one aggregate whose single
+    result row reaches the driver."""
+    undeclared = _undeclared(spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
     types: dict[str, T.DataType] = {}
-    undeclared = []
     for c in columns:
-        if infer_all:
-            undeclared.append(c)
-        elif parse_timestamps and c in spec.timestamp_columns:
+        if c in undeclared:
+            continue
+        if parse_timestamps and c in spec.timestamp_columns:
             types[c] = T.TimestampNTZType()
-        elif spec.declared_type(c) is not None and c not in spec.timestamp_columns:
-            types[c] = spec.declared_type(c)
         else:
-            undeclared.append(c)
+            types[c] = spec.declared_type(c)
     if undeclared:
-        evidence = texts.agg(*[e for c in undeclared for e in type_evidence(texts[c], c)])
-        found = evidence.first().asDict()
+        if evidence is None:
+            aggs = [e for c in undeclared for e in type_evidence(texts[c], c)]
+            evidence = texts.agg(*aggs).first().asDict()
         for c in undeclared:
-            types[c] = infer_type(found, c)
+            types[c] = infer_type(evidence, c)
     return {c: types[c] for c in columns}
 
 
+def _undeclared(
+    spec: DatasetSpec, columns: list[str], *, parse_timestamps: bool, infer_all: bool
+) -> list[str]:
+    """Columns whose type comes from the file rather than the spec."""
+    if infer_all:
+        return list(columns)
+    out = []
+    for c in columns:
+        if parse_timestamps and c in spec.timestamp_columns:
+            continue
+        if spec.declared_type(c) is not None and c not in spec.timestamp_columns:
+            continue
+        out.append(c)
+    return out
+
+
 def _typed(df: DataFrame, types: dict[str, T.DataType]) -> list[Column]:
     out = []
     for c, dtype in types.items():
@@ -93,18 +117,36 @@ def load_csv(
     """
     raw = read_csv_text(spark, path)
     columns = list(raw.columns)
-    numbered = with_file_row_index(raw, INDEX)
     if sample_rows is not None:
-        numbered = numbered.where(F.col(INDEX) < F.lit(sample_rows))
+        numbered = with_file_row_index(raw, INDEX).where(F.col(INDEX) < F.lit(sample_rows))
         return typed_rows(numbered, spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
-    return typed_rows(
-        numbered,
-        spec,
-        columns,
-        evidence=raw,
-        parse_timestamps=parse_timestamps,
-        infer_all=infer_all,
+    if split_bound(raw) > MAX_BROADCAST_SPLITS:
+        return typed_rows(
+            with_file_row_index(raw, INDEX),
+            spec,
+            columns,
+            evidence=raw,
+            parse_timestamps=parse_timestamps,
+            infer_all=infer_all,
+        )
+    # One pass counts the rows of every split and gathers the type evidence per split; the
+    # second pass numbers, types and returns the rows.
+    tagged = tag_rows(raw)
+    undeclared = _undeclared(spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
+    texts = {c: null_tokens_to_null(tagged[c]) for c in undeclared}
+    evidence = [e for c in undeclared for e in type_evidence(texts[c], c)]
+    offsets, summary = split_summary(spark, tagged, evidence)
+    found = {
+        e: any(row[e] for row in summary)
+        for c in undeclared
+        for e in (f"{c}|any", f"{c}|fraction", f"{c}|text")
+    }
+    types = column_types(
+        tagged, spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all, evidence=found
     )
+    numbered = number_with_offsets(tagged, offsets, INDEX)
+    texts_df = numbered.select(INDEX, *_texts(numbered, columns))
+    return texts_df.select(texts_df[INDEX], *_typed(texts_df, types))
 
 
 def typed_rows(
