@@ -193,3 +193,28 @@ def test_conversion_infers_per_file_and_rejects_other_names(spark, scratch):
     assert {(r.file_name, r.status, r.row_count) for r in report.collect()} == {
         ("y.csv", "converted", len(YELLOW_LINES)), ("y.csv.gz", "rejected", None)
     }
+
+
+def test_lines_by_url_load_like_files(spark, scratch, database):
+    from tripwright.sources.urls import read_lines_by_url
+
+    plain = write_csv(scratch, "y.csv", YELLOW_HEADER, YELLOW_LINES)
+    packed = write_csv(scratch, "g.csv.gz", GREEN_HEADER, GREEN_LINES)
+    for path, spec in ((plain, YELLOW), (packed, GREEN)):
+        by_url = csv_loads.load_csv_lines(spark, spec, read_lines_by_url(spark, ["file://" + path]))
+        by_path = csv_loads.load_csv(spark, spec, path)
+        assert by_url.schema == by_path.schema
+        assert sorted(map(str, by_url.collect())) == sorted(map(str, by_path.collect()))
+    sample = csv_loads.load_csv_lines(spark, GREEN, read_lines_by_url(spark, ["file://" + packed]), sample_rows=2)
+    assert sorted(r["index"] for r in sample.collect()) == [0, 1]
+
+
+def test_line_table_loads_like_the_file_written_from_it(spark, data_dir, scratch):
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "trip_csv_lines.parquet"))
+    name = sorted(r[0] for r in lines.select("file_name").distinct().collect() if r[0].startswith("yellow_tripdata_2021-02"))[0]
+    one = lines.where(F.col("file_name") == name).dropDuplicates(["file_name", "line_no"])
+    text = [r.line for r in one.orderBy("line_no").collect()]
+    path = write_csv(scratch, name, text[0], text[1:])
+    from_lines = csv_loads.load_csv_lines(spark, YELLOW, one)
+    from_file = csv_loads.load_csv(spark, YELLOW, path)
+    assert sorted(map(str, from_lines.collect())) == sorted(map(str, from_file.collect()))

@@ -14,6 +14,8 @@ decided by one aggregate over the file.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,7 @@ from tripwright.operators.row_index import (
 )
 from tripwright.sinks.tables import append_table, create_empty_table, ddl_frame, replace_table
 from tripwright.sources.csv import read_csv_text
+from tripwright.sources.urls import is_web_url, read_lines_by_url
 
 INDEX = "index"
 SAMPLE_ROWS = 100
@@ -115,6 +118,15 @@ def load_csv(
     With ``sample_rows`` only the first that many data lines are kept, and inferred types
     come from those lines alone.
     """
+    if is_web_url(path):
+        return load_csv_lines(
+            spark,
+            spec,
+            read_lines_by_url(spark, [path]),
+            sample_rows=sample_rows,
+            parse_timestamps=parse_timestamps,
+            infer_all=infer_all,
+        )
     raw = read_csv_text(spark, path)
     columns = list(raw.columns)
     if sample_rows is not None:
@@ -149,6 +161,37 @@ def load_csv(
     return texts_df.select(texts_df[INDEX], *_typed(texts_df, types))
 
 
+def load_csv_lines(
+    spark: SparkSession,
+    spec: DatasetSpec,
+    lines: DataFrame,
+    *,
+    sample_rows: int | None = None,
+    parse_timestamps: bool = True,
+    infer_all: bool = False,
+) -> DataFrame:
+    """Typed rows from one CSV file given as numbered lines ``(file_name, line_no, line)``
+    with line 0 the header - as the URL source delivers a file fetched over HTTP.
+
+    Lines are parsed with Spark's ``from_csv`` (a wrong field count fails), ``index`` is
+    ``line_no - 1``, and the loader's null-token and type rules apply unchanged.
+    """
+    header = lines.where(F.col("line_no") == F.lit(0)).select("line").first()
+    if header is None:
+        raise ValueError("the file has no header line")
+    columns = next(csv.reader([header[0]]))
+    ddl = ", ".join(f"`{c}` STRING" for c in columns)
+    data = lines.where(F.col("line_no") > F.lit(0))
+    if sample_rows is not None:
+        data = data.where(F.col("line_no") <= F.lit(sample_rows))
+    fields = F.from_csv(F.col("line"), ddl, {"mode": "FAILFAST"}).alias("__fields")
+    parsed = data.select((F.col("line_no") - F.lit(1)).alias(INDEX), fields)
+    numbered = parsed.select(INDEX, *[F.col("__fields").getField(c).alias(c) for c in columns])
+    return typed_rows(
+        numbered, spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all
+    )
+
+
 def typed_rows(
     numbered: DataFrame,
     spec: DatasetSpec,

@@ -1,9 +1,10 @@
-"""Monthly Parquet files fetched by URL on the executors.
+"""Files fetched by URL on the executors: monthly Parquet files, and text files as lines.
 
-A Python data source with one input partition per URL: the task that owns a URL fetches it
+Python data sources with one input partition per URL: the task that owns a URL fetches it
 (``http(s)://`` or ``file://``), checks the byte count against the declared length, and
-streams the file's row groups to Spark as Arrow batches.  Nothing passes through the driver
-and any failed or truncated fetch fails the whole read.
+hands Spark Arrow batches - a Parquet file's row groups, or a text file's numbered lines
+(gzip when the name ends in ``.gz``).  Nothing passes through the driver and any failed or
+truncated fetch fails the whole read.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from tripwright.datasets import MONTH_COLUMN
 
 SOURCE_NAME = "trip_files_by_url"
+LINES_SOURCE_NAME = "text_lines_by_url"
+LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 class UrlPartition(InputPartition):
@@ -53,19 +56,11 @@ class _UrlReader(DataSourceReader):
 
     def read(self, partition: UrlPartition):
         import io
-        import urllib.request
 
         import pyarrow as pa
         import pyarrow.parquet as pq
 
-        with urllib.request.urlopen(partition.url, timeout=self.timeout) as response:
-            status = getattr(response, "status", 200) or 200
-            if status >= 400:
-                raise OSError(f"{partition.url}: HTTP {status}")
-            declared = response.headers.get("Content-Length")
-            body = response.read()
-        if declared is not None and len(body) != int(declared):
-            raise OSError(f"{partition.url}: truncated, {len(body)} of {declared} bytes")
+        body = _fetch(partition.url, self.timeout)
         names = [f.name for f in self.schema.fields]
         file_columns = [n for n in names if n != MONTH_COLUMN]
         parquet = pq.ParquetFile(io.BytesIO(body))
@@ -84,6 +79,70 @@ class _UrlReader(DataSourceReader):
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
 
 
+def _fetch(url: str, timeout: float) -> bytes:
+    """The whole body of ``url``; an HTTP error or a short body raises."""
+    import urllib.request
+
+    with urllib.request.urlopen(url, timeout=timeout) as response:
+        status = getattr(response, "status", 200) or 200
+        if status >= 400:
+            raise OSError(f"{url}: HTTP {status}")
+        declared = response.headers.get("Content-Length")
+        body = response.read()
+    if declared is not None and len(body) != int(declared):
+        raise OSError(f"{url}: truncated, {len(body)} of {declared} bytes")
+    return body
+
+
+class TextLinesByUrl(DataSource):
+    """Options: ``urls`` - JSON list of URLs; ``timeout`` - seconds.  Rows are
+    ``(file_name, line_no, line)`` with ``line_no`` 0 for the first line of each file."""
+
+    @classmethod
+    def name(cls) -> str:
+        return LINES_SOURCE_NAME
+
+    def schema(self):
+        return LINES_SCHEMA
+
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return _LinesReader(self.options)
+
+
+class _LinesReader(DataSourceReader):
+    def __init__(self, options):
+        self.urls = json.loads(options["urls"])
+        self.timeout = float(options.get("timeout", "600"))
+
+    def partitions(self):
+        return [UrlPartition(url, "") for url in self.urls]
+
+    def read(self, partition: UrlPartition):
+        import gzip
+        import re
+
+        import pyarrow as pa
+
+        body = _fetch(partition.url, self.timeout)
+        name = partition.url.rstrip("/").rsplit("/", 1)[-1]
+        if name.endswith(".gz"):
+            body = gzip.decompress(body)
+        lines = re.split(r"\r?\n", body.decode("utf-8"))
+        if lines and lines[-1] == "":
+            lines.pop()
+        step = 65_536
+        for start in range(0, len(lines), step):
+            chunk = lines[start : start + step]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([name] * len(chunk), type=pa.string()),
+                    pa.array(range(start, start + len(chunk)), type=pa.int64()),
+                    pa.array(chunk, type=pa.string()),
+                ],
+                names=["file_name", "line_no", "line"],
+            )
+
+
 def _arrow_schema(schema: T.StructType):
     import pyarrow as pa
 
@@ -121,3 +180,20 @@ def read_monthly_urls(
         .option("timeout", str(timeout))
         .load()
     )
+
+
+def read_lines_by_url(spark: SparkSession, urls: list[str], timeout: float = 600) -> DataFrame:
+    """Every line of every text file listed by URL: ``(file_name, line_no, line)``."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(TextLinesByUrl)
+    return (
+        spark.read.format(LINES_SOURCE_NAME)
+        .option("urls", json.dumps(list(urls)))
+        .option("timeout", str(timeout))
+        .load()
+    )
+
+
+def is_web_url(location: str) -> bool:
+    """True for ``http://`` and ``https://`` locations, which Spark's file readers cannot open."""
+    return location.lower().startswith(("http://", "https://"))
