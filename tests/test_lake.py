@@ -144,3 +144,18 @@ def test_url_fetch_reads_every_file_and_fails_on_missing_or_truncated(spark, dat
         f.write(data[: len(data) // 2])
     with pytest.raises(Exception):
         lake.fetch_monthly_files(spark, YELLOW, dict(files, **{"2022-04": "file://" + cut})).collect()
+
+
+def test_zone_lines_fetched_by_url_parse_like_the_file(spark, scratch):
+    from tripwright.sources.csv import parse_lines, read_csv_text
+    from tripwright.sources.urls import read_lines_by_url
+
+    # Made-up zone rows.
+    path = write_text(f"{scratch}/zones.csv", [ZONE_HEADER, '1,"NA","Pier 7, Pier 8","N/A"', '2,"Queens","",""'])
+    by_url = parse_lines(read_lines_by_url(spark, ["file://" + path]), keep_text=True)
+    by_path = read_csv_text(spark, path, keep_text=True)
+    assert by_url.columns == by_path.columns
+    assert multiset(by_url) == multiset(by_path)
+    bad = write_text(f"{scratch}/bad.csv", [ZONE_HEADER, '1,"Queens","Astoria"'])
+    with pytest.raises(Exception):
+        parse_lines(read_lines_by_url(spark, ["file://" + bad]), keep_text=True).collect()

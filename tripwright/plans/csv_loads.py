@@ -14,8 +14,6 @@ decided by one aggregate over the file.
 
 from __future__ import annotations
 
-import csv
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +30,7 @@ from tripwright.operators.row_index import (
     with_file_row_index,
 )
 from tripwright.sinks.tables import append_table, create_empty_table, ddl_frame, replace_table
-from tripwright.sources.csv import read_csv_text
+from tripwright.sources.csv import parse_lines, read_csv_text
 from tripwright.sources.urls import is_web_url, read_lines_by_url
 
 INDEX = "index"
@@ -176,17 +174,13 @@ def load_csv_lines(
     Lines are parsed with Spark's ``from_csv`` (a wrong field count fails), ``index`` is
     ``line_no - 1``, and the loader's null-token and type rules apply unchanged.
     """
-    header = lines.where(F.col("line_no") == F.lit(0)).select("line").first()
-    if header is None:
-        raise ValueError("the file has no header line")
-    columns = next(csv.reader([header[0]]))
-    ddl = ", ".join(f"`{c}` STRING" for c in columns)
-    data = lines.where(F.col("line_no") > F.lit(0))
     if sample_rows is not None:
-        data = data.where(F.col("line_no") <= F.lit(sample_rows))
-    fields = F.from_csv(F.col("line"), ddl, {"mode": "FAILFAST"}).alias("__fields")
-    parsed = data.select((F.col("line_no") - F.lit(1)).alias(INDEX), fields)
-    numbered = parsed.select(INDEX, *[F.col("__fields").getField(c).alias(c) for c in columns])
+        lines = lines.where(F.col("line_no") <= F.lit(sample_rows))
+    parsed = parse_lines(lines, with_line_no=True)
+    columns = [c for c in parsed.columns if c != "line_no"]
+    numbered = parsed.select(
+        (F.col("line_no") - F.lit(1)).alias(INDEX), *[parsed[c] for c in columns]
+    )
     return typed_rows(
         numbered, spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all
     )
