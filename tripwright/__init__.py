@@ -10,5 +10,3 @@ The package is organised by role:
 * ``plans``      - the end-to-end jobs (loads, publishes and zone reports)
 * ``streaming``  - incremental, restartable versions of the loads and reports
 """
-
-__all__ = ["datasets"]
