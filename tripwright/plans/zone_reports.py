@@ -10,7 +10,7 @@ as literals, which lets Parquet skip row groups whose statistics rule them out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.datasets import MONTH_COLUMN
@@ -151,14 +151,27 @@ def trips_with_zone_max_tip(
     )
 
 
-MONEY = "decimal(18,2)"
+MONEY = "decimal(38,2)"
+
+
+def _cents(amount: str) -> Column:
+    """An amount in whole cents, rounded half away from zero, in plain double arithmetic
+    (Spark's ``round`` on doubles goes through BigDecimal for every row)."""
+    scaled = F.col(amount) * F.lit(100.0)
+    return (F.signum(scaled) * F.floor(F.abs(scaled) + F.lit(0.5))).cast("bigint")
+
+
+def _dollars(cents: Column) -> Column:
+    """Summed cents back to an exact two-decimal amount."""
+    return (cents.cast("decimal(38,0)") / F.lit(100).cast("decimal(3,0)")).cast(MONEY)
 
 
 def monthly_borough_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and money per file month and pickup borough, to reconcile loads by value.
 
     Every trip counts: a pickup id missing from the zone table lands under a NULL borough.
-    Amounts are summed as decimals, so totals are exact whatever the order of addition.
+    Amounts are summed as integer cents, so totals are exact whatever the order of addition
+    and the sums stay on Spark's fast integer path; only the final sums become decimals.
     The zone table is broadcast and the grouping is aggregated map-side first, so a hot
     pickup zone adds one row per task to the shuffle.
     """
@@ -166,12 +179,11 @@ def monthly_borough_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
     if fits(zones):
         boroughs = F.broadcast(boroughs)
     labelled = trips.join(boroughs, F.col("PULocationID") == F.col("__pu_id"), "left")
-    return labelled.groupBy(MONTH_COLUMN, "pickup_borough").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum(F.col("fare_amount").cast(MONEY)).alias("fare_amount"),
-        F.sum(F.col("tip_amount").cast(MONEY)).alias("tip_amount"),
-        F.sum(F.col("total_amount").cast(MONEY)).alias("total_amount"),
+    amounts = ("fare_amount", "tip_amount", "total_amount")
+    sums = labelled.groupBy(MONTH_COLUMN, "pickup_borough").agg(
+        F.count(F.lit(1)).alias("trips"), *[F.sum(_cents(a)).alias(a) for a in amounts]
     )
+    return sums.select(MONTH_COLUMN, "pickup_borough", "trips", *[_dollars(F.col(a)).alias(a) for a in amounts])
 
 
 # --- the same reports over a folder of Parquet tables --------------------------------------
@@ -288,9 +300,9 @@ WHERE g.PULocationID = (SELECT zone_id FROM zone)
 
 MONTHLY_BOROUGH_TOTALS_SQL = """
 SELECT t.source_month, z.Borough AS pickup_borough, count(*) AS trips,
-       sum(CAST(t.fare_amount AS DECIMAL(18, 2))) AS fare_amount,
-       sum(CAST(t.tip_amount AS DECIMAL(18, 2))) AS tip_amount,
-       sum(CAST(t.total_amount AS DECIMAL(18, 2))) AS total_amount
+       CAST(sum(CAST(t.fare_amount AS DECIMAL(18, 2))) AS DECIMAL(38, 2)) AS fare_amount,
+       CAST(sum(CAST(t.tip_amount AS DECIMAL(18, 2))) AS DECIMAL(38, 2)) AS tip_amount,
+       CAST(sum(CAST(t.total_amount AS DECIMAL(18, 2))) AS DECIMAL(38, 2)) AS total_amount
 FROM yellow_trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
 GROUP BY t.source_month, z.Borough
 """
