@@ -140,3 +140,46 @@ def test_incremental_ingest_resumes_after_a_stop(spark, data_dir, scratch):
     assert 0 < partial < trips.where(F.col("source_month") <= "2022-06").count()
     result = ingest.incremental_ingest(spark, YELLOW, watch, target, ckpt, max_files_per_batch=2)
     assert multiset(result) == multiset(trips.where(F.col("source_month") <= "2022-06"))
+
+
+def _forget_last_commit(checkpoint):
+    """Make the next run replay the last batch, as after a crash before its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return int(last)
+
+
+def test_replayed_batches_change_nothing(spark, scratch, database):
+    zones = spark.createDataFrame(
+        [(1, "Queens", "Astoria"), (2, "Manhattan", "Midtown")], "LocationID bigint, Borough string, Zone string"
+    )
+    trips = spark.createDataFrame(
+        [(1, 2, 5.0, "2022-01"), (2, 1, 9.0, "2022-01"), (1, 1, 9.0, "2022-02"), (1, 2, 9.0, "2022-02")],
+        "PULocationID bigint, DOLocationID bigint, tip_amount double, source_month string",
+    )
+    files = month_files(spark, trips, GREEN, f"{scratch}/stage", [1, 2])
+    watch, state, ckpt = f"{scratch}/watch", f"{scratch}/state", f"{scratch}/ckpt"
+    arrive(files, watch, [GREEN.month_file(2022, m) for m in (1, 2)])
+    table = f"{database}.zone_max_tip_trips"
+
+    def run():
+        return zone_streams.streaming_zone_max_tip_trips(
+            spark, watch, zones, "Astoria", state, ckpt, table, max_files_per_batch=1
+        )
+
+    first = multiset(run())
+    assert _forget_last_commit(ckpt) == 1
+    assert multiset(run()) == first == multiset(zone_reports.trips_matching_zone_max_tip(trips, zones, "Astoria"))
+
+    csv_watch, target, csv_ckpt = f"{scratch}/csv", f"{scratch}/target", f"{scratch}/csv-ckpt"
+    os.makedirs(csv_watch)
+    write_csv(csv_watch, "a.csv", YELLOW_HEADER, YELLOW_LINES)
+    write_csv(csv_watch, "b.csv", YELLOW_HEADER, YELLOW_LINES[:2])
+    loaded = multiset(ingest.incremental_csv_ingest(spark, YELLOW, csv_watch, target, csv_ckpt))
+    _forget_last_commit(csv_ckpt)
+    assert multiset(ingest.incremental_csv_ingest(spark, YELLOW, csv_watch, target, csv_ckpt)) == loaded
+    assert sum(loaded.values()) == len(YELLOW_LINES) + 2
