@@ -218,3 +218,16 @@ def test_line_table_loads_like_the_file_written_from_it(spark, data_dir, scratch
     from_lines = csv_loads.load_csv_lines(spark, YELLOW, one)
     from_file = csv_loads.load_csv(spark, YELLOW, path)
     assert sorted(map(str, from_lines.collect())) == sorted(map(str, from_file.collect()))
+
+
+def test_truncated_gzip_by_url_fails(spark, scratch):
+    from tripwright.sources.urls import read_lines_by_url
+
+    packed = write_csv(scratch, "g.csv.gz", GREEN_HEADER, GREEN_LINES * 50)
+    data = open(packed, "rb").read()
+    cut = os.path.join(scratch, "cut.csv.gz")
+    with open(cut, "wb") as f:
+        f.write(data[: len(data) // 2])
+    assert read_lines_by_url(spark, ["file://" + packed]).count() == 1 + len(GREEN_LINES) * 50
+    with pytest.raises(Exception):
+        read_lines_by_url(spark, ["file://" + cut]).collect()

@@ -9,6 +9,7 @@ truncated fetch fails the whole read.
 
 from __future__ import annotations
 
+import io
 import json
 import sys
 
@@ -119,21 +120,16 @@ class _LinesReader(DataSourceReader):
 
     def read(self, partition: UrlPartition):
         import gzip
-        import re
+        import io
+        import urllib.request
 
         import pyarrow as pa
 
-        body = _fetch(partition.url, self.timeout)
         name = partition.url.rstrip("/").rsplit("/", 1)[-1]
-        if name.endswith(".gz"):
-            body = gzip.decompress(body)
-        lines = re.split(r"\r?\n", body.decode("utf-8"))
-        if lines and lines[-1] == "":
-            lines.pop()
         step = 65_536
-        for start in range(0, len(lines), step):
-            chunk = lines[start : start + step]
-            yield pa.RecordBatch.from_arrays(
+
+        def batch(start, chunk):
+            return pa.RecordBatch.from_arrays(
                 [
                     pa.array([name] * len(chunk), type=pa.string()),
                     pa.array(range(start, start + len(chunk)), type=pa.int64()),
@@ -142,6 +138,49 @@ class _LinesReader(DataSourceReader):
                 names=["file_name", "line_no", "line"],
             )
 
+        with urllib.request.urlopen(partition.url, timeout=self.timeout) as response:
+            status = getattr(response, "status", 200) or 200
+            if status >= 400:
+                raise OSError(f"{partition.url}: HTTP {status}")
+            declared = response.headers.get("Content-Length")
+            counted = _CountingStream(response)
+            raw = io.BufferedReader(counted)
+            if name.endswith(".gz"):
+                raw = gzip.GzipFile(fileobj=raw)
+            # Split on LF only and drop a CR before it, so CRLF and LF files read alike.
+            text = io.TextIOWrapper(raw, encoding="utf-8", newline="\n")
+            chunk, start = [], 0
+            for line in text:
+                if line.endswith("\n"):
+                    line = line[:-1]
+                if line.endswith("\r"):
+                    line = line[:-1]
+                chunk.append(line)
+                if len(chunk) == step:
+                    yield batch(start, chunk)
+                    start += len(chunk)
+                    chunk = []
+            if chunk:
+                yield batch(start, chunk)
+        if declared is not None and counted.seen != int(declared):
+            raise OSError(f"{partition.url}: truncated, {counted.seen} of {declared} bytes")
+
+
+class _CountingStream(io.RawIOBase):
+    """A raw stream over a response that counts the bytes read."""
+
+    def __init__(self, response):
+        self.response = response
+        self.seen = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        n = self.response.readinto(buffer)
+        self.seen += n or 0
+        return n
+
 
 def _arrow_schema(schema: T.StructType):
     import pyarrow as pa
