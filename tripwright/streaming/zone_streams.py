@@ -67,6 +67,11 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
+# Versions count as written once their _SUCCESS marker exists; ask for it on every write
+# whatever the cluster's default.
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
 def _version(n: int) -> str:
     return f"batch-{n:012d}"
 
@@ -120,7 +125,7 @@ def streaming_zone_max_tip_trips(
         top = max_tip_from_zone(pool, zone_id)
         kept = pool if top is None else pool.where(F.col("tip_amount") >= F.lit(top))
         version = storage.join(candidates_root, _version(batch_id))
-        kept.write.mode("overwrite").parquet(version)
+        kept.write.mode("overwrite").option(SUCCESS_MARKER, "true").parquet(version)
         stored = spark.read.schema(TIP_COLUMNS).parquet(version)
         if top is None:
             matching = stored.where(F.lit(False))
@@ -128,7 +133,7 @@ def streaming_zone_max_tip_trips(
             matching = stored.where(F.col("tip_amount") == F.lit(top))
         result = with_dropoff_zone(matching, zones).select(*ZONE_TIP_COLUMNS)
         folder = storage.join(results_root, _version(batch_id))
-        result.write.mode("overwrite").parquet(folder)
+        result.write.mode("overwrite").option(SUCCESS_MARKER, "true").parquet(folder)
         register_external_table(spark, result_table, folder, partitioned=False, schema=RESULT_SCHEMA)
 
     trips = monthly_file_stream(
