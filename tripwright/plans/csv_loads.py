@@ -130,7 +130,10 @@ def load_csv(
     if sample_rows is not None:
         numbered = with_file_row_index(raw, INDEX).where(F.col(INDEX) < F.lit(sample_rows))
         return typed_rows(numbered, spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
-    if split_bound(raw) > MAX_BROADCAST_SPLITS:
+    undeclared = _undeclared(spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
+    if not undeclared or split_bound(raw) > MAX_BROADCAST_SPLITS:
+        # Every type is known (or the split table is too big to collect): the split counts
+        # are computed inside the job that consumes the rows.
         return typed_rows(
             with_file_row_index(raw, INDEX),
             spec,
@@ -142,7 +145,6 @@ def load_csv(
     # One pass counts the rows of every split and gathers the type evidence per split; the
     # second pass numbers, types and returns the rows.
     tagged = tag_rows(raw)
-    undeclared = _undeclared(spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
     texts = {c: null_tokens_to_null(tagged[c]) for c in undeclared}
     evidence = [e for c in undeclared for e in type_evidence(texts[c], c)]
     offsets, summary = split_summary(spark, tagged, evidence)
