@@ -183,3 +183,11 @@ def test_replayed_batches_change_nothing(spark, scratch, database):
     _forget_last_commit(csv_ckpt)
     assert multiset(ingest.incremental_csv_ingest(spark, YELLOW, csv_watch, target, csv_ckpt)) == loaded
     assert sum(loaded.values()) == len(YELLOW_LINES) + 2
+
+
+def test_a_file_without_a_month_in_its_name_fails_the_run(spark, data_dir, scratch):
+    trips = spark.read.parquet(os.path.join(data_dir, "sf0.001", "yellow_trips.parquet"))
+    files = month_files(spark, trips, YELLOW, f"{scratch}/stage", [1])
+    arrive(files, f"{scratch}/watch", ["yellow_tripdata_latest.parquet"])
+    with pytest.raises(Exception, match="not a monthly file name"):
+        ingest.incremental_ingest(spark, YELLOW, f"{scratch}/watch", f"{scratch}/t", f"{scratch}/c")

@@ -36,7 +36,14 @@ def monthly_file_stream(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_batch))
     stream = reader.parquet(folder)
-    return stream.withColumn(MONTH_COLUMN, month_from_path(spec, F.col("_metadata.file_path")))
+    path = F.col("_metadata.file_path")
+    month = month_from_path(spec, path)
+    # A file whose name does not carry a month fails its batch instead of loading untagged.
+    checked = F.when(
+        month == F.lit(""),
+        F.raise_error(F.concat(F.lit("not a monthly file name: "), path)).cast("string"),
+    ).otherwise(month)
+    return stream.withColumn(MONTH_COLUMN, checked)
 
 
 def run_until_caught_up(query) -> None:
