@@ -159,3 +159,14 @@ def test_zone_lines_fetched_by_url_parse_like_the_file(spark, scratch):
     bad = write_text(f"{scratch}/bad.csv", [ZONE_HEADER, '1,"Queens","Astoria"'])
     with pytest.raises(Exception):
         parse_lines(read_lines_by_url(spark, ["file://" + bad]), keep_text=True).collect()
+
+
+def test_registration_never_drops_a_managed_table(spark, scratch, database):
+    from tripwright.sinks.lake import register_external_table
+
+    table = f"{database}.kept"
+    spark.range(3).write.saveAsTable(table)
+    spark.range(2).write.parquet(f"{scratch}/other")
+    with pytest.raises(ValueError, match="managed"):
+        register_external_table(spark, table, f"{scratch}/other", partitioned=False)
+    assert spark.table(table).count() == 3

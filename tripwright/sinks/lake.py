@@ -55,11 +55,17 @@ def register_external_table(
 ) -> DataFrame:
     """(Re)register ``table`` over the Parquet folder ``location`` without copying data.
 
-    An earlier table of the same name is dropped first - its files stay where they are - so
-    the name always points at the new location.  Month partitions are recovered from the
-    folder so every one of them is visible.
+    An earlier external table of the same name is dropped first - its files stay where they
+    are - so the name always points at the new location; between the drop and the create the
+    name does not resolve for a moment, as the session catalog has no atomic replace for file
+    tables.  A managed table of that name is refused, since dropping it would delete its data.
+    Month partitions are recovered from the folder so every one of them is visible.
     """
     schema = schema or folder_schema(spark, location, partitioned)
+    if spark.catalog.tableExists(table):
+        kind = spark.catalog.getTable(table).tableType
+        if kind and kind.upper() == "MANAGED":
+            raise ValueError(f"{table} is a managed table; dropping it would delete its data")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     quoted = location.replace("'", "\\'")
     if partitioned:
