@@ -231,3 +231,23 @@ def test_truncated_gzip_by_url_fails(spark, scratch):
     assert read_lines_by_url(spark, ["file://" + packed]).count() == 1 + len(GREEN_LINES) * 50
     with pytest.raises(Exception):
         read_lines_by_url(spark, ["file://" + cut]).collect()
+
+
+def test_first_lines_read_only_the_start_and_match_the_full_index(spark, scratch):
+    lines = [f"1,2021-01-01 00:00:00,2021-01-01 00:01:00,1,{i},1,N,1,2,1,1,0,0,0,0,0,1,0" for i in range(30_000)]
+    path = write_csv(scratch, "big.csv", YELLOW_HEADER, lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "262144")
+        raw = csv_loads.read_csv_text(spark, path)
+        assert raw.rdd.getNumPartitions() > 1
+        fast = csv_loads.first_lines(spark, raw, list(raw.columns), 100)
+        assert fast is not None
+        slow = csv_loads.with_file_row_index(raw, "index").where(F.col("index") < 100)
+        assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
+        # Splits too small to hold the sample fall back to the full index.
+        assert csv_loads.first_lines(spark, raw, list(raw.columns), 20_000) is None
+        sample = csv_loads.load_csv(spark, YELLOW, path, sample_rows=20_000)
+        assert sorted(r["index"] for r in sample.collect()) == list(range(20_000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -23,10 +23,12 @@ from tripwright.functions.timestamps import parse_wall_clock
 from tripwright.functions.values import cast_checked, infer_type, null_tokens_to_null, type_evidence
 from tripwright.operators.row_index import (
     MAX_BROADCAST_SPLITS,
+    SPLIT_START,
     number_with_offsets,
     split_bound,
     split_summary,
     tag_rows,
+    tag_splits,
     with_file_row_index,
 )
 from tripwright.sinks.tables import append_table, create_empty_table, ddl_frame, replace_table
@@ -128,7 +130,9 @@ def load_csv(
     raw = read_csv_text(spark, path)
     columns = list(raw.columns)
     if sample_rows is not None:
-        numbered = with_file_row_index(raw, INDEX).where(F.col(INDEX) < F.lit(sample_rows))
+        numbered = first_lines(spark, raw, columns, sample_rows)
+        if numbered is None:
+            numbered = with_file_row_index(raw, INDEX).where(F.col(INDEX) < F.lit(sample_rows))
         return typed_rows(numbered, spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
     undeclared = _undeclared(spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
     if not undeclared or split_bound(raw) > MAX_BROADCAST_SPLITS:
@@ -161,6 +165,28 @@ def load_csv(
     return texts_df.select(texts_df[INDEX], *_typed(texts_df, types))
 
 
+def first_lines(
+    spark: SparkSession, raw: DataFrame, columns: list[str], rows: int
+) -> DataFrame | None:
+    """The first ``rows`` data lines of a one-file CSV scan with their ``index``, read from
+    the start of the file only - or None when that cannot be shown to be exact.
+
+    A limited collect runs the scan's first partition first, which for one file is the
+    split starting at byte 0; if every row it returns comes from that split, the rows are
+    the file's first lines in order.  At most ``rows`` rows reach the driver.
+    """
+    if len(raw.inputFiles()) != 1:
+        return None
+    got = tag_splits(raw).limit(rows).collect()
+    if any(r[SPLIT_START] != 0 for r in got):
+        return None
+    schema = T.StructType(
+        [T.StructField(INDEX, T.LongType(), False)]
+        + [T.StructField(c, T.StringType(), True) for c in columns]
+    )
+    return spark.createDataFrame([(i, *[r[c] for c in columns]) for i, r in enumerate(got)], schema)
+
+
 def load_csv_lines(
     spark: SparkSession,
     spec: DatasetSpec,
