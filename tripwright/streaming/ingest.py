@@ -73,6 +73,8 @@ def incremental_ingest(
     At most ``max_files_per_batch`` files per batch.  The file sink commits each batch in its
     own log, so readers of ``target`` see whole batches only, and the checkpoint records which
     files are done: a rerun adds nothing, a file changed in place is not loaded again.
+    Files are read with the data set's declared schema; months whose schemas drift belong to
+    ``plans.lake.green_year_to_lake``, which aligns and widens them.
     """
     rows = monthly_file_stream(spark, spec, watch, max_files_per_batch=max_files_per_batch)
     query = (
@@ -102,7 +104,9 @@ def incremental_csv_ingest(
 
     Each batch overwrites exactly the ``source_file`` partitions it loads, so replaying a
     batch after a failure gives the same table.  A file with an unparseable timestamp fails
-    its batch: none of its rows are committed and the stream stops with the error.
+    its batch: none of its rows are committed and the stream stops with the error.  Columns
+    the data set does not declare take their type from each batch's files, so a stream is
+    meant for data sets whose columns are declared, as yellow trips are.
     """
     columns = list(columns or spec.csv_columns)
     stream = tag_splits(
