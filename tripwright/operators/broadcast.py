@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension up to this many rows is shipped to every task instead of shuffling the facts.
+# A dimension up to this many rows (about 50 MB of zone labels) is shipped to every task
+# instead of shuffling the facts.
 DIMENSION_BROADCAST_ROWS = 1_000_000
 
 
