@@ -191,3 +191,26 @@ def test_a_file_without_a_month_in_its_name_fails_the_run(spark, data_dir, scrat
     arrive(files, f"{scratch}/watch", ["yellow_tripdata_latest.parquet"])
     with pytest.raises(Exception, match="not a monthly file name"):
         ingest.incremental_ingest(spark, YELLOW, f"{scratch}/watch", f"{scratch}/t", f"{scratch}/c")
+
+
+def test_drifting_months_load_incrementally_aligned_and_widened(spark, data_dir, scratch):
+    green = spark.read.parquet(os.path.join(data_dir, "odd", "green_trips.parquet"))
+    early = green.where(F.col("source_month") <= "2022-06").drop("ehail_fee")
+    for c in ("passenger_count", "RatecodeID", "payment_type", "trip_type"):
+        early = early.withColumn(c, F.col(c).cast("bigint"))
+    files = month_files(spark, early, GREEN, f"{scratch}/early", range(1, 7))
+    files += month_files(spark, green, GREEN, f"{scratch}/late", range(7, 13))
+    names = [GREEN.month_file(2022, m) for m in range(1, 13)]
+    watch, target, ckpt = f"{scratch}/watch", f"{scratch}/target", f"{scratch}/ckpt"
+
+    def run():
+        return ingest.incremental_ingest_aligned(spark, GREEN, watch, target, ckpt, max_files_per_batch=4)
+
+    arrive(files[:5], watch, names[:5])
+    run()
+    arrive(files[5:], watch, names[5:])
+    result = run()
+    assert result.schema == green.schema
+    assert multiset(result) == multiset(green)
+    _forget_last_commit(ckpt)
+    assert multiset(run()) == multiset(green)

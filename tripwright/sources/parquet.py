@@ -124,13 +124,18 @@ def merged_schema(spec: DatasetSpec, schemas: Iterable[T.StructType]) -> T.Struc
 
 
 def read_months_aligned(
-    spark: SparkSession, spec: DatasetSpec, paths: Mapping[str, str]
+    spark: SparkSession,
+    spec: DatasetSpec,
+    paths: Mapping[str, str],
+    *,
+    file_column: str | None = None,
 ) -> DataFrame:
     """Union of monthly files whose schemas may drift.
 
     Months are grouped by identical schema and each group is read with one scan; the groups
     are then aligned by name to the merged schema, with absent columns as NULL.  Nothing is
-    dropped and duplicates are kept.
+    dropped and duplicates are kept.  With ``file_column`` each row also carries the name of
+    its file.
     """
     schemas = read_month_schemas(spark, paths)
     target = merged_schema(spec, schemas.values())
@@ -146,6 +151,8 @@ def read_months_aligned(
             for f in target.fields
         ]
         cols.append(month_from_path(spec, F.col("_metadata.file_path")).alias(MONTH_COLUMN))
+        if file_column:
+            cols.append(F.col("_metadata.file_name").alias(file_column))
         parts.append(df.select(*cols))
     out = parts[0]
     for part in parts[1:]:

@@ -10,12 +10,14 @@ from tripwright.datasets import MONTH_COLUMN, DatasetSpec
 from tripwright.operators.row_index import FILE_PATH, add_row_ids, number_tagged_rows, tag_splits
 from tripwright.plans.csv_loads import INDEX, typed_rows
 from tripwright.sources.csv import read_csv_text_stream
-from tripwright.sources.parquet import month_from_path
+from tripwright.sources.parquet import month_from_path, read_months_aligned
 
 SOURCE_FILE = "source_file"
 # Files whose modification time is older than the newest file by more than this are still
 # loaded; late monthly files are normal.
 MAX_FILE_AGE = "36500d"
+# The fixed schema of Spark's binaryFile source; only ``path`` is read.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_schema(spec: DatasetSpec) -> T.StructType:
@@ -89,6 +91,64 @@ def incremental_ingest(
     return read_month_partitioned(spark, target, rows.columns)
 
 
+def incremental_ingest_aligned(
+    spark: SparkSession,
+    spec: DatasetSpec,
+    watch: str,
+    target: str,
+    checkpoint: str,
+    *,
+    max_files_per_batch: int = 1,
+) -> DataFrame:
+    """``incremental_ingest`` for monthly files whose schemas drift.
+
+    The stream lists new files only (a ``binaryFile`` source reading paths, not contents);
+    each batch reads its at most ``max_files_per_batch`` files with the drift-tolerant
+    monthly reader, aligns them to the published schema (absent columns NULL, integer codes
+    widened to double) and overwrites exactly its own files' partitions, so a replayed batch
+    gives the same table.
+    """
+    listing = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", "*.parquet")
+        .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFilesPerTrigger", int(max_files_per_batch))
+        .load(watch)
+        .select("path")
+    )
+    published = spec.lake_schema()
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        paths = sorted(r.path for r in batch.collect())
+        if not paths:
+            return
+        rows = read_months_aligned(spark, spec, {p: p for p in paths}, file_column=SOURCE_FILE)
+        present = set(rows.columns)
+        aligned = rows.select(
+            *[
+                (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in published.fields
+            ],
+            SOURCE_FILE,
+        )
+        (
+            aligned.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(SOURCE_FILE)
+            .parquet(target)
+        )
+
+    query = (
+        listing.writeStream.foreachBatch(load_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+    return spark.read.parquet(target).select(*published.fieldNames())
+
+
 def incremental_csv_ingest(
     spark: SparkSession,
     spec: DatasetSpec,
