@@ -170,3 +170,17 @@ def test_registration_never_drops_a_managed_table(spark, scratch, database):
     with pytest.raises(ValueError, match="managed"):
         register_external_table(spark, table, f"{scratch}/other", partitioned=False)
     assert spark.table(table).count() == 3
+
+
+def test_row_counts_show_months_missing_from_the_lake(spark, data_dir, scratch, database):
+    trips = yellow_rows(spark, data_dir)
+    paths = write_months(spark, trips, YELLOW, f"{scratch}/in")
+    published = {m: p for m, p in paths.items() if m != "2022-04"}
+    table = f"{database}.y"
+    lake.year_to_lake(spark, YELLOW, published, f"{scratch}/lake", table=table)
+    counts = {r.source_month: (r.input_rows, r.lake_rows) for r in lake.monthly_row_counts(
+        spark, {"yellow": (YELLOW, paths, True)}, {"yellow": table}
+    ).collect()}
+    april = trips.where(F.col("source_month") == "2022-04").count()
+    assert counts["2022-04"] == (april, 0)
+    assert all(i == l for m, (i, l) in counts.items() if m != "2022-04")
