@@ -2,9 +2,11 @@
 
 Each input split is read in file order, so a row's position is the number of rows in the
 earlier splits of its file plus its position inside its own split.  The per-split counts are
-a small aggregate (one row per split); it is joined back to the rows, broadcast when the
-number of splits is known to be small.  Re-running a task re-reads the same split in the
-same order, so the numbering survives lost executors.
+a small aggregate (one row per split) joined back to the rows, broadcast when the number of
+splits is known to be small.  Either the aggregate is part of the job that consumes the rows
+(``with_file_row_index``), or it runs first and comes back as a literal table together with
+any other per-split aggregates the caller needs (``split_summary``).  Re-running a task
+re-reads the same split in the same order, so the numbering survives lost executors.
 """
 
 from __future__ import annotations
