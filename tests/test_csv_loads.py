@@ -251,3 +251,14 @@ def test_first_lines_read_only_the_start_and_match_the_full_index(spark, scratch
         assert sorted(r["index"] for r in sample.collect()) == list(range(20_000))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_create_table_statement_round_trips_the_schema(spark, scratch, database):
+    from tripwright.sinks.tables import create_table_statement
+
+    path = write_csv(scratch, "g.csv", GREEN_HEADER, GREEN_LINES)
+    schema = csv_loads.load_csv(spark, GREEN, path).schema
+    statement = create_table_statement(f"{database}.from_ddl", schema)
+    assert statement.startswith(f"CREATE TABLE {database}.from_ddl (") and "`lpep_pickup_datetime` timestamp_ntz" in statement
+    spark.sql(statement)
+    assert spark.table(f"{database}.from_ddl").schema == schema
