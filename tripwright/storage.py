@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -31,3 +34,46 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and every executor can read and write.
+
+    It is the folder named by ``spark.checkpoint.dir``.  Only a session on a local master, where
+    all tasks share one disk, gets a new temporary folder when none is named; on a cluster that
+    would scatter files over the executors' own disks, so a missing setting is an error there.
+    """
+    context = spark.sparkContext
+    folder = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return context.getCheckpointDir().rstrip("/")
+
+
+class Workspace:
+    """Intermediate tables of one job, written as Parquet in a new folder of the shared folder.
+
+    A written table cuts the lineage like a checkpoint: a lost executor costs a re-read, and
+    nothing before it runs again.  ``drop`` removes a table that this workspace wrote.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+        self._written: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = join(self.folder, name)
+        df.write.parquet(path)
+        self._written.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            if name in self._written:
+                fs, hpath = _fs_and_path(self.spark, join(self.folder, name))
+                fs.delete(hpath, True)
+                self._written.discard(name)
