@@ -22,7 +22,7 @@ TEXTS = [
     None, "", " ", "  \n\t x", "Hello  world's  end\n\n", "aaaaaaaaaaaaaaa abababababab", "we'll I'VE don't",
     "日本語のテキスト ١٢٣ Ⅷ ½", "<|endoftext|>", "x\u0000y  z", "ñandú über œuvre " * 50, "1234567890" * 20, "é 👩‍👩‍👧 ​",
     "a" * 5000, "trailing blank ",
-]
+]
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, library):

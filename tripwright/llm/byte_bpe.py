@@ -32,7 +32,7 @@ _SPANS = re.compile(r"\s*\S+|\s+")
 
 #: Bytes of text whose words are encoded together, and the most words a task remembers.
 GROUP_BYTES = 32 << 20
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 
 
 class Vocabulary:
@@ -78,23 +78,32 @@ class Vocabulary:
         before = np.arange(-1, len(token) - 1)
         pair = np.append(self._merge_ranks(token[:-1], token[1:]), -1)
 
-        places: dict[int, list[int]] = {}
-        queue: list[int] = []
+        # The index: places known from the start as one array per rank, later ones as lists.
+        found = np.flatnonzero(pair >= 0)
+        found = found[np.argsort(pair[found], kind="stable")]
+        ranks, cuts = np.unique(pair[found], return_index=True)
+        known = dict(zip(ranks.tolist(), np.split(found, cuts[1:]), strict=False))
+        places: dict[int, list[int]] = {rank: [] for rank in known}
+        queue = list(places)
 
         def add(positions: np.ndarray, ranks: np.ndarray) -> None:
-            for position, rank in zip(positions.tolist(), ranks.tolist(), strict=True):
+            mergeable = ranks >= 0
+            for position, rank in zip(positions[mergeable].tolist(), ranks[mergeable].tolist(), strict=True):
                 if rank in places:
                     places[rank].append(position)
-                elif rank >= 0:
+                else:
                     places[rank] = [position]
                     heapq.heappush(queue, rank)
 
-        found = np.flatnonzero(pair >= 0)
-        add(found, pair[found])
         while queue:
             rank = heapq.heappop(queue)
-            at = np.unique(np.array(places.pop(rank), np.int64))
+            at = np.array(places.pop(rank), np.int64)
+            if rank in known:
+                at = np.concatenate((known.pop(rank), at))
             at = at[pair[at] == rank]
+            if len(at) > 1:
+                at.sort()
+                at = at[np.append(True, at[1:] != at[:-1])]
             if len(at) > 1:
                 if self._early[rank]:
                     _, firsts = np.unique(np.searchsorted(starts, at, "right"), return_index=True)
@@ -157,7 +166,7 @@ class _Store:
 
 
 class _Encoder:
-    """Encodes texts group by group and remembers words between groups."""
+    """Encodes texts group by group and remembers words between groups and between tasks."""
 
     def __init__(self, path: str):
         self.vocabulary = vocabulary(path)
@@ -185,8 +194,13 @@ class _Encoder:
             self.span_ids.add(ids, np.diff(ends[firsts]))
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _Encoder:
+    return _Encoder(path)
+
+
 def _encode_batches(batches: Iterator[pa.RecordBatch], column: str, keep: list[str], path: str, ids_column: str):
-    encoder, waiting, size = _Encoder(path), [], 0
+    encoder, waiting, size = _encoder(path), [], 0
 
     def encoded():
         encoder.learn()
