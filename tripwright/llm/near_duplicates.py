@@ -7,8 +7,8 @@ texts share, so one XOR and a population count tell whether a pair of a bucket i
 comparison of the full sets, which alone decides about a link.
 
 Groups may be huge, so no step lists the pairs of a bucket.  Texts with equal sets are folded into
-one first.  Every bucket then links its members to one leader, and linked texts join components.
-Only members of a bucket that are still in different components are compared with each other.
+one first.  In a few rounds, every bucket then compares its members with one leader, and linked
+texts join components.  Only members that are still apart after that are compared with each other.
 
 A null text, or one without words, has no shingles and is a group of its own.  Rows that repeat an
 id are treated as one document.
@@ -32,6 +32,9 @@ BANDS, BAND_SIZE = 32, 6
 SAMPLES = BANDS * BAND_SIZE
 SKETCH_WORDS = 8
 
+#: Rounds in which buckets link their members to a leader before the rest is compared in full.
+LEADER_ROUNDS = 2
+
 _random = np.random.Generator(np.random.PCG64(7))
 _FLIPS = _random.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
 _FACTORS = _random.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -81,7 +84,13 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
             bits = mix(samples.astype(np.uint64) << np.uint64(16) | np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(64 * SKETCH_WORDS)
             parity = np.zeros((n, 64 * SKETCH_WORDS), np.uint8)
             np.bitwise_xor.at(parity, (np.arange(n)[:, None], bits.astype(np.int64)), 1)
-            sketches = np.packbits(parity, axis=1, bitorder="little").view(np.int64)
+            # A second bitmap takes every shingle, which is more exact for all but long texts.
+            whole = np.zeros(n * 64 * SKETCH_WORDS, np.uint8)
+            if n:
+                row = np.repeat(np.arange(n, dtype=np.int64), counts[full]) * (64 * SKETCH_WORDS)
+                whole = (np.bincount(row + (shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=len(whole)) & 1).astype(np.uint8)
+            bitmaps = np.concatenate((parity, whole.reshape(n, 64 * SKETCH_WORDS)), axis=1)
+            sketches = np.packbits(bitmaps, axis=1, bitorder="little").view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("id"),
@@ -100,17 +109,27 @@ def _lists(rows: np.ndarray, full: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(rows).ravel())
 
 
-def _similar_sketches(a: str, b: str, threshold: float) -> Column:
-    """Whether two sketches may belong to sets as similar as ``threshold``.
+def _similar_sketches(threshold: float) -> Column:
+    """Whether the sketches of a and b may belong to sets as similar as ``threshold``.
 
-    With x of n bits unequal, about -n/2 ln(1 - 2x/n) samples were flipped in just one of the
-    sketches, two for each sample that differs.  The bound allows for 0.2 less than the threshold,
-    over six standard deviations of the estimate.
+    When d items are in just one of two sets folded into n bits, about n/2 (1 - exp(-2d/n)) bits
+    are unequal.  Of the MinHash samples, two are in just one set for each sample that differs;
+    the bound allows for 0.2 less than the threshold, over six standard deviations.  Of the
+    shingles, the sizes of the sets and the threshold give the largest d; five standard
+    deviations of the bits are added.
     """
     n = 64 * SKETCH_WORDS
-    flipped = 2 * SAMPLES * (1 - (threshold - 0.2))
-    unequal = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    return unequal <= int(n / 2 * (1 - np.exp(-2 * flipped / n))) + 1
+
+    def unequal(first: int) -> Column:
+        words = range(first, first + SKETCH_WORDS)
+        return sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in words), F.lit(0))
+
+    samples = 2 * SAMPLES * (1 - (threshold - 0.2))
+    apart = (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold))
+    spread = F.sqrt(n / 4 * (1 - F.exp(-4 * apart / n)) - apart * F.exp(-4 * apart / n))
+    return (unequal(0) <= int(n / 2 * (1 - np.exp(-2 * samples / n))) + 1) & (
+        unequal(SKETCH_WORDS) <= n / 2 * (1 - F.exp(-2 * apart / n)) + 5 * spread + 2
+    )
 
 
 def _verify_batches(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -135,6 +154,20 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(lambda batches: _verify_batches(batches, size, percent), "a long, b long")
 
 
+def _side(sketch: DataFrame, end: str) -> DataFrame:
+    return sketch.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+
+
+def _with_links(labels: DataFrame | None, links: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """Components after more links; ``labels`` holds those found before."""
+    links = work.store(links, f"{name}-new")
+    if labels is not None:
+        if links.isEmpty():
+            return labels
+        links = links.unionByName(labels.select(F.col("component").alias("a"), F.col("id").alias("b")))
+    return connected_components(links, work, name)
+
+
 def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per id: ``(id, n_shingles, component_id, kept)``.
 
@@ -156,38 +189,38 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column:
     distinct = work.store(distinct.select("id", "n_shingles", "bands", "sketch"), "distinct")
 
     buckets = distinct.select("id", F.explode("bands").alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("bucket", "a")
-    shared = work.store(buckets.join(leaders, "bucket"), "buckets")
-
-    def comparable(pairs: DataFrame) -> DataFrame:
-        side = distinct.select("id", F.col("n_shingles").alias("n"), "sketch")
-        pairs = pairs.join(side.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a")), "a")
-        pairs = pairs.join(side.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b")), "b")
-        sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-        return pairs.where(sizes & _similar_sketches("sketch_a", "sketch_b", percent / 100)).select("a", "b")
-
-    to_leaders = comparable(shared.where("id <> a").select("a", F.col("id").alias("b")).distinct())
-    links = work.store(_links(to_leaders, texts, shingle_words, percent), "leader-links")
-    labels = connected_components(links, work, "leaders")
-
-    # What remains: buckets whose members lie in several components.
-    placed = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    rest = placed.join(mixed, "bucket").join(distinct.select("id", F.col("n_shingles").alias("n"), "sketch"), "id")
-    rest = work.store(rest.select("bucket", "id", "component", "n", "sketch"), "mixed")
-    left = rest.select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "sketch")))
-    right = rest.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "sketch")))
-    near = (
-        (F.col("component_a") < F.col("component_b"))
-        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & _similar_sketches("sketch_a", "sketch_b", percent / 100)
-    )
-    across = left.join(right, (left["bucket"] == right["bucket"]) & near).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    across = work.store(_links(across, texts, shingle_words, percent), "other-links")
-    if not across.isEmpty():
-        known = labels.select(F.col("component").alias("a"), F.col("id").alias("b"))
-        labels = connected_components(known.unionByName(across), work, "all")
-    work.drop("sketches", "distinct", "buckets", "mixed", "leader-links", "other-links")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = work.store(buckets.join(sizes, "bucket"), "buckets")
+    texts = work.store(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
+    sketch = distinct.select("id", F.col("n_shingles").alias("n"), "sketch")
+    similar = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & _similar_sketches(percent / 100)
+
+    # The first leader is the member with the most company in all its buckets: edited copies of a
+    # text are often too far from each other, but not from the text itself, which meets them all.
+    company = shared.groupBy("id").agg(F.sum("size").alias("order"))
+    rest = work.store(shared.join(company, "id").select("bucket", "id", F.col("id").alias("component"), "order"), "rest-0")
+    labels = None
+    for step in range(1, LEADER_ROUNDS + 1):
+        leaders = rest.groupBy("bucket").agg(F.max_by(F.struct("id", "component"), F.struct("order", "id")).alias("leader"))
+        pairs = rest.join(leaders, "bucket").where("component <> leader.component")
+        pairs = pairs.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
+        pairs = pairs.join(_side(sketch, "a"), "a").join(_side(sketch, "b"), "b").where(similar).select("a", "b")
+        labels = _with_links(labels, _links(pairs, texts, shingle_words, percent), work, f"round-{step}")
+        placed = rest.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        # Later leaders are picked anew for every bucket, so a member meets many of them.
+        later = placed.join(mixed.select("bucket"), "bucket").select("bucket", "id", "component", F.xxhash64("bucket", "id", F.lit(step)).alias("order"))
+        rest = work.store(later, f"rest-{step}")
+        work.drop(f"rest-{step - 1}")
+
+    # Whatever is still apart in a bucket is compared exhaustively, so no link is lost.
+    rest = rest.join(sketch, "id").select("bucket", "id", "component", "n", "sketch")
+    left = rest.select("bucket", *(F.col(c).alias(f"{c}_a") for c in rest.columns[1:]))
+    right = rest.select("bucket", *(F.col(c).alias(f"{c}_b") for c in rest.columns[1:]))
+    pairs = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("component_a") < F.col("component_b")) & similar)
+    pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    labels = _with_links(labels, _links(pairs, texts, shingle_words, percent), work, "all")
+    work.drop("sketches", "distinct", "buckets", "texts", f"rest-{LEADER_ROUNDS}")
 
     groups = members.join(labels.withColumnRenamed("id", "first"), "first", "left")
     component = F.coalesce("component", "first")
