@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import byte_bpe, near_duplicates
+from tripwright.llm import byte_bpe, decontamination, near_duplicates, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,29 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share most of their four-word shingles, and keep one of each group."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=4)
     return groups.withColumnRenamed("id", "doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by base rules and by its distance from the core of its language and source."""
+    return quality.judge_documents(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the words of each document that lie in benchmark passages, and digest which items occur."""
+    found = decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place all documents in eight contiguous shards of nearly equal bytes."""
+    placed = sharding.balanced_shards(_table(spark, folder, "documents"), 8)
+    return placed.select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
