@@ -34,7 +34,7 @@ MAX_DISTANCE = 38.0
 MEDIAN_DISTANCE = 3.357
 
 #: Least spread of each statistic: smaller departures are never odd, also in very uniform groups.
-FEATURES = {"f0": 0.15, "f1": 0.05, "f2": 0.08, "f3": 0.08}
+FEATURES = {"f0": 0.15, "f1": 0.045, "f2": 0.12, "f3": 0.12}
 
 
 def _repeated_words(words: Column) -> Column:
@@ -98,7 +98,7 @@ def _features(df: DataFrame) -> DataFrame:
         {
             "f0": F.log(F.greatest(share("word_chars", "n_words"), F.lit(0.1))),
             "f1": F.sqrt(share("n_symbols", "word_chars")),
-            "f2": F.sqrt(share("n_dup_lines", "n_lines")),
+            "f2": F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 5)),  # one line twice says little in a short text
             "f3": F.sqrt(share("n_repeat_words", "n_words")),
         }
     )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import byte_bpe, decontamination, near_duplicates, quality, sharding
+from tripwright.llm import byte_bpe, decontamination, licences, near_duplicates, quality, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,20 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the licence statements of every document."""
+    found = licences.find_licences(_table(spark, folder, "documents"))
+    return found.withColumns({name: F.concat_ws(",", name) for name in ("base_labels", "labels")})
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a lexicon learned from labelled ones; a fifth of the ids is held out."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull())
+    sample = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.TRAINING_DOCUMENTS)
+    lexicon = toxicity.learn_lexicon(documents.join(F.broadcast(sample), "doc_id"))
+    scored = toxicity.score_toxicity(documents, lexicon)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
