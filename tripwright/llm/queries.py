@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm import byte_bpe, decontamination, licences, near_duplicates, quality, sharding, toxicity
+from tripwright.llm import (
+    byte_bpe,
+    decontamination,
+    licences,
+    near_duplicates,
+    personal_data,
+    quality,
+    sharding,
+    token_shards,
+    toxicity,
+    web_archives,
+)
+from tripwright.storage import join, shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +31,10 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode its ids, and give digests of both for comparison."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
@@ -77,3 +94,31 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = toxicity.learn_lexicon(documents.join(F.broadcast(sample), "doc_id"))
     scored = toxicity.score_toxicity(documents, lexicon)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to shard files and report each document as read from them."""
+    shards = _new_folder(spark, "shards")
+    files = token_shards.write_token_shards(_table(spark, folder, "documents"), shards, _tokenizer("word_bpe_49k.json"), end_id=2)
+    return token_shards.read_token_shards(files, shards).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and report each record as read from them."""
+    archives = _new_folder(spark, "archives")
+    index = web_archives.write_archives(_table(spark, folder, "pages"), archives)
+    return web_archives.read_records(index, archives, payloads=False).drop("payload")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the personal data of every document by kind, and list where it stands."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [counted(kind) for kind in personal_data.BASE_PATTERNS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
