@@ -112,7 +112,7 @@ def test_register_reregister_republish_and_counts(spark, data_dir, scratch, data
     again = lake.republish_months(spark, YELLOW, reissued, f"{scratch}/lake", table)
     expected = trips.where(~F.col("source_month").isin(months)).unionByName(reissues)
     assert multiset(again) == multiset(expected)
-    lake.yellow_year_to_lake(spark, reissued, f"{scratch}/lake-b", table=f"{database}.other")
+    lake.yellow_year_to_lake(spark, reissued, f"{scratch}/lake-b", table=f"{database}.other", months=(3, 11))
     moved = lake.reregister_external_table(spark, table, lake.lake_folder(f"{scratch}/lake-b", YELLOW))
     assert multiset(moved) == multiset(reissues)
     assert spark.read.parquet(lake.lake_folder(f"{scratch}/lake", YELLOW)).count() == expected.count()
@@ -177,10 +177,27 @@ def test_row_counts_show_months_missing_from_the_lake(spark, data_dir, scratch,
     paths = write_months(spark, trips, YELLOW, f"{scratch}/in")
     published = {m: p for m, p in paths.items() if m != "2022-04"}
     table = f"{database}.y"
-    lake.year_to_lake(spark, YELLOW, published, f"{scratch}/lake", table=table)
+    lake.year_to_lake(spark, YELLOW, published, f"{scratch}/lake", table=table, months=[int(m[5:]) for m in published])
     counts = {r.source_month: (r.input_rows, r.lake_rows) for r in lake.monthly_row_counts(
         spark, {"yellow": (YELLOW, paths, True)}, {"yellow": table}
     ).collect()}
     april = trips.where(F.col("source_month") == "2022-04").count()
     assert counts["2022-04"] == (april, 0)
     assert all(i == l for m, (i, l) in counts.items() if m != "2022-04")
+
+
+def test_missing_months_and_emptied_reissues(spark, data_dir, scratch, database):
+    trips = spark.read.parquet(os.path.join(data_dir, "sf0.001", "green_trips.parquet"))
+    paths = {}
+    for month in (1, 2):
+        paths[f"2022-0{month}"] = f"{scratch}/{GREEN.month_file(2022, month)}"
+        trips.where(F.col("source_month") == f"2022-0{month}").drop("source_month").write.parquet(paths[f"2022-0{month}"])
+    table = f"{database}.g"
+    with pytest.raises(FileNotFoundError, match="2022-03"):
+        lake.green_year_to_lake(spark, paths, f"{scratch}/lake", table=table)
+    lake.green_year_to_lake(spark, paths, f"{scratch}/lake", table=table, months=(1, 2))
+    empty = f"{scratch}/again/{GREEN.month_file(2022, 2)}"
+    trips.drop("source_month", "ehail_fee").withColumn("trip_type", F.col("trip_type").cast("bigint")).limit(0).write.parquet(empty)
+    left = lake.republish_months(spark, GREEN, {"2022-02": empty}, f"{scratch}/lake", table, strict=False)
+    assert {r.source_month for r in left.select("source_month").distinct().collect()} == {"2022-01"}
+    assert left.count() == trips.where("source_month = '2022-01'").count()

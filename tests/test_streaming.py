@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.test_csv_loads import YELLOW_HEADER, YELLOW_LINES, write_csv
+from tests.test_csv_loads import NO_TIME_LINE, YELLOW_HEADER, YELLOW_LINES, write_csv
 from tripwright.datasets import GREEN, YELLOW
 from tripwright.plans import zone_reports
 from tripwright.streaming import ingest, zone_streams
@@ -60,7 +60,7 @@ def test_csv_stream_stops_on_a_bad_file_and_keeps_earlier_rows(spark, scratch):
     write_csv(watch, "a.csv", YELLOW_HEADER, YELLOW_LINES)
     got = ingest.incremental_csv_ingest(spark, YELLOW, watch, target, ckpt)
     assert sorted(r["index"] for r in got.collect()) == list(range(len(YELLOW_LINES)))
-    junk = YELLOW_LINES[:2] + ["2,junk,2021-01-01 00:36:12,1,2.10,1,N,142,43,2,8,3,0.5,0,0,0.3,11.8,2.5"]
+    junk = YELLOW_LINES[:2] + [NO_TIME_LINE]
     write_csv(watch, "b.csv", YELLOW_HEADER, junk)
     with pytest.raises(Exception):
         ingest.incremental_csv_ingest(spark, YELLOW, watch, target, ckpt)

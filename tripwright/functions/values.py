@@ -32,6 +32,8 @@ PANDAS_NULL_TOKENS = (
 )
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Numbers as CSV files write them.  A cast alone would also take "4D", "7F" or "NAN".
+NUMBER_TEXT = r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))\s*$"
 # Doubles beyond this magnitude no longer hold every whole number exactly.
 _EXACT_WHOLE_LIMIT = float(2**53)
 
@@ -45,9 +47,14 @@ def _fail(column: str, what: str, text: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"column {column}: {what}: "), text))
 
 
+def number_or_null(text: Column) -> Column:
+    """The double that a text writes, NULL if it is not a number."""
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
+
+
 def checked_double(text: Column, column: str) -> Column:
     """Text to double; a non-null value that is not a number fails the job."""
-    value = text.try_cast("double")
+    value = number_or_null(text)
     return F.when(text.isNotNull() & value.isNull(), _fail(column, "not a number", text)).otherwise(
         value
     )
@@ -56,7 +63,7 @@ def checked_double(text: Column, column: str) -> Column:
 def checked_bigint(text: Column, column: str) -> Column:
     """Text to bigint, accepting whole values written as ``1.0``; fractions fail the job."""
     direct = text.try_cast("bigint")
-    as_double = text.try_cast("double")
+    as_double = number_or_null(text)
     whole = (
         as_double.isNotNull()
         & (as_double == F.floor(as_double))
@@ -91,7 +98,7 @@ def type_evidence(text: Column, column: str) -> list[Column]:
             .otherwise(False)
         ).alias(f"{column}|fraction"),
         F.max(
-            F.when(present & text.try_cast("double").isNull(), True).otherwise(False)
+            F.when(present & number_or_null(text).isNull(), True).otherwise(False)
         ).alias(f"{column}|text"),
     ]
 

@@ -34,6 +34,7 @@ from tripwright.operators.row_index import (
 from tripwright.sinks.tables import append_table, create_empty_table, ddl_frame, replace_table
 from tripwright.sources.csv import parse_lines, read_csv_text
 from tripwright.sources.urls import is_web_url, read_lines_by_url
+from tripwright.storage import Workspace
 
 INDEX = "index"
 SAMPLE_ROWS = 100
@@ -234,16 +235,23 @@ def typed_rows(
     return texts.select(*[texts[k] for k in keep], *_typed(texts, types))
 
 
+def _staged(rows: DataFrame) -> DataFrame:
+    """Typed rows written once to the shared folder.
+
+    A bad value fails here, before any table is touched, and the file, which a single task has to
+    read if it is compressed, is not parsed again for the table or the caller.
+    """
+    return Workspace(rows.sparkSession, "csv-load").store(rows, "rows")
+
+
 def ingest_csv(
     spark: SparkSession, spec: DatasetSpec, path: str, table: str | None = None
 ) -> DataFrame:
-    """Append one file to the data set's table (created if absent); returns the rows added.
+    """Append one file to the data set's table (created if absent); returns the rows stored.
 
     Rerunning appends the same rows again, ``index`` values included.
     """
-    rows = load_csv(spark, spec, path)
-    append_table(rows, table or spec.load_table)
-    return rows
+    return append_table(_staged(load_csv(spark, spec, path)), table or spec.load_table)
 
 
 def ingest_dataset(
@@ -262,7 +270,7 @@ def refresh_table(
 ) -> DataFrame:
     """Replace the table with exactly this file's rows and schema; returns the table."""
     target = table or spec.reload_table
-    replace_table(load_csv(spark, spec, path), target)
+    replace_table(_staged(load_csv(spark, spec, path)), target)
     return spark.table(target)
 
 

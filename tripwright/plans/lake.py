@@ -21,8 +21,11 @@ from pyspark.sql import types as T
 from tripwright.datasets import GREEN, MONTH_COLUMN, YELLOW, ZONES, DatasetSpec
 from tripwright.functions.values import checked_bigint
 from tripwright.sinks.lake import publish_months, publish_new_folder, register_external_table
+from tripwright.sinks.tables import fit_to_schema
 from tripwright.sources.csv import read_csv_text
 from tripwright.sources.parquet import (
+    MissingMonthError,
+    month_label,
     monthly_paths,
     read_month_schemas,
     read_months_aligned,
@@ -62,9 +65,13 @@ def year_to_lake(
 ) -> DataFrame:
     """Publish a year of monthly files and return the rows read back through the table.
 
-    ``source`` is the folder holding the monthly files or an explicit ``{month: path}``.
+    ``source`` is the folder holding the monthly files or an explicit ``{month: path}``; either
+    way a missing month fails before anything is written.
     """
+    wanted = [month_label(year, month) for month in months]
     paths = monthly_paths(spec, source, year, months) if isinstance(source, str) else dict(source)
+    if missing := [month for month in wanted if month not in paths]:
+        raise MissingMonthError(f"{spec.name}: no file for {', '.join(missing)}")
     rows = read_months(spark, spec, paths, strict)
     folder = lake_folder(root, spec)
     publish_months(rows, folder)
@@ -149,21 +156,28 @@ def republish_months(
     reissued: Mapping[str, str],
     root: str,
     table: str | None = None,
+    *,
+    strict: bool = True,
 ) -> DataFrame:
     """Replace only the re-issued months of a published data set.
 
-    The re-issued files must have the published schema.  Dynamic partition overwrite swaps
+    The re-issued files must have the published schema, or, unless ``strict``, columns that fit it
+    by name and type; one that the data set lacks fails the job.  A file without rows leaves its
+    month empty.  Dynamic partition overwrite swaps
     in exactly their months at commit; all other months are not touched, a rerun gives the
     same rows, and a failed run leaves the previous rows readable.
     """
     table = table or spec.external_table
     published = [f for f in spark.table(table).schema.fields if f.name != MONTH_COLUMN]
-    rows = read_months_strict(spark, spec, reissued)
+    rows = read_months(spark, spec, reissued, strict)
     got = [(f.name, f.dataType) for f in rows.schema.fields if f.name != MONTH_COLUMN]
     want = [(f.name, f.dataType) for f in published]
-    if got != want:
+    if strict and got != want:
         raise ValueError(f"re-issued files have schema {got}, the published data set has {want}")
-    publish_months(rows, lake_folder(root, spec))
+    if not strict:
+        rows = fit_to_schema(rows, spark.table(table).schema, table)
+    emptied = [month for month, path in reissued.items() if spark.read.parquet(path).isEmpty()]
+    publish_months(rows, lake_folder(root, spec), emptied)
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -226,4 +240,7 @@ def fetch_monthly_files(
     spark: SparkSession, spec: DatasetSpec, urls: Mapping[str, str], schema: T.StructType | None = None
 ) -> DataFrame:
     """Every row of every monthly file listed by URL, fetched by the executors."""
+    for month, url in urls.items():
+        if spec.month_file(*map(int, month.split("-"))) not in url:
+            raise ValueError(f"{url} is not the {spec.name} file of {month}")
     return read_monthly_urls(spark, dict(urls), schema or spec.lake_schema())

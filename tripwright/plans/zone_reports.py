@@ -255,27 +255,33 @@ JOIN taxi_zones zpu ON t.PULocationID = zpu.LocationID
 JOIN taxi_zones zdo ON t.DOLocationID = zdo.LocationID
 """
 
+# No trip of the zone has a higher tip than the one that counts.
 TRIPS_MATCHING_ZONE_MAX_TIP_SQL = f"""
-WITH zone AS (SELECT LocationID AS zone_id FROM taxi_zones WHERE "Zone" = '{DEFAULT_ZONE}'),
-max_tip AS (
-  SELECT MAX(tip_amount) AS max_amount FROM green_trips
-  WHERE PULocationID = (SELECT zone_id FROM zone)
-)
-SELECT g.tip_amount, z."Zone", g.PULocationID, g.DOLocationID
-FROM green_trips g JOIN taxi_zones z ON z.LocationID = g.DOLocationID
-WHERE g.tip_amount = (SELECT max_amount FROM max_tip)
+SELECT trip.tip_amount, dropoff."Zone", trip.PULocationID, trip.DOLocationID
+FROM green_trips AS trip, taxi_zones AS dropoff
+WHERE dropoff.LocationID = trip.DOLocationID
+  AND trip.tip_amount IN (
+    SELECT tip_amount
+    FROM (
+      SELECT own.tip_amount, rank() OVER (ORDER BY own.tip_amount DESC) AS place
+      FROM green_trips AS own
+      SEMI JOIN (FROM taxi_zones WHERE "Zone" = '{DEFAULT_ZONE}') AS pickup ON pickup.LocationID = own.PULocationID
+      WHERE own.tip_amount IS NOT NULL
+    )
+    WHERE place = 1
+  )
 """
 
 TOP_TIP_TRIPS_FROM_ZONE_SQL = f"""
-WITH zone AS (SELECT LocationID AS zone_id FROM taxi_zones WHERE "Zone" = '{DEFAULT_ZONE}'),
-max_tip AS (
-  SELECT MAX(tip_amount) AS max_amount FROM green_trips
-  WHERE PULocationID = (SELECT zone_id FROM zone)
-)
-SELECT g.tip_amount, z."Zone", g.PULocationID, g.DOLocationID
-FROM green_trips g JOIN taxi_zones z ON z.LocationID = g.DOLocationID
-WHERE g.PULocationID = (SELECT zone_id FROM zone)
-  AND g.tip_amount = (SELECT max_amount FROM max_tip)
+SELECT trip.tip_amount, dropoff."Zone", trip.PULocationID, trip.DOLocationID
+FROM (
+  SELECT green_trips.*
+  FROM green_trips
+  JOIN taxi_zones AS pickup ON pickup.LocationID = PULocationID AND pickup."Zone" = '{DEFAULT_ZONE}'
+  WHERE tip_amount IS NOT NULL
+  QUALIFY rank() OVER (ORDER BY tip_amount DESC) = 1
+) AS trip
+JOIN taxi_zones AS dropoff ON dropoff.LocationID = trip.DOLocationID
 """
 
 TOP_TIP_TRIPS_PER_PICKUP_ZONE_SQL = """

@@ -8,23 +8,28 @@ files straight to the target; no single file is assembled anywhere.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripwright.datasets import MONTH_COLUMN
 
 
-def publish_months(df: DataFrame, folder: str, max_records_per_file: int | None = None) -> None:
-    """Write ``df`` under ``folder`` partitioned by month, replacing only the months present."""
-    writer = (
+def publish_months(df: DataFrame, folder: str, emptied: Iterable[str] = ()) -> None:
+    """Write ``df`` under ``folder`` partitioned by month, replacing only the months present.
+
+    ``emptied`` names months that are to hold no rows, which no row of ``df`` can say.
+    """
+    (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_COLUMN)
         .format("parquet")
+        .save(folder)
     )
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-    writer.save(folder)
+    for month in emptied:
+        df.drop(MONTH_COLUMN).limit(0).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{MONTH_COLUMN}={month}")
 
 
 def publish_new_folder(df: DataFrame, folder: str) -> None:

@@ -6,10 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwright.functions.values import checked_bigint
 
-def append_table(df: DataFrame, table: str) -> None:
-    """Create ``table`` if absent, then append.  Running twice adds the rows twice."""
+
+class TableMismatchError(ValueError):
+    """Rows cannot be added to a table without losing a column or changing its values."""
+
+
+def fit_to_schema(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    """``df`` with a table's columns and types, losing nothing.
+
+    Absent columns are NULL.  Whole numbers fit a double column and whole doubles a bigint one; a
+    fraction for a bigint column fails the job before any row is committed.  A column that the
+    table lacks, or any other difference of types, fails at once.
+    """
+    given = {f.name: f.dataType for f in df.schema.fields}
+    if extra := [name for name in given if name not in schema.fieldNames()]:
+        raise TableMismatchError(f"{table} has no column {', '.join(extra)}")
+    columns = []
+    for field in schema.fields:
+        value, kind = F.col(f"`{field.name}`"), given.get(field.name)
+        if kind is None:
+            value = F.lit(None).cast(field.dataType)
+        elif isinstance(kind, T.DoubleType) and isinstance(field.dataType, T.LongType):
+            value = checked_bigint(value.cast("string"), field.name)
+        elif isinstance(kind, T.LongType) and isinstance(field.dataType, T.DoubleType):
+            value = value.cast("double")
+        elif kind != field.dataType:
+            raise TableMismatchError(f"{table}: column {field.name} is {field.dataType.simpleString()}, not {kind.simpleString()}")
+        columns.append(value.alias(field.name))
+    return df.select(*columns)
+
+
+def append_table(df: DataFrame, table: str) -> DataFrame:
+    """Create ``table`` if absent, then append; returns the rows as stored.
+
+    Running twice adds the rows twice.  Rows that do not fit the table fail before any is added.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        df = fit_to_schema(df, spark.table(table).schema, table)
     df.write.mode("append").format("parquet").saveAsTable(table)
+    return df
 
 
 def replace_table(df: DataFrame, table: str) -> None:

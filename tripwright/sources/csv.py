@@ -18,6 +18,8 @@ from tripwright.sources.urls import is_web_url, read_lines_by_url
 
 # A null marker that cannot occur in text, so the reader keeps every quoted value as written.
 NO_NULL_MARKER = "\u0000"
+# Inside a quoted value, a quote is written twice; a backslash is an ordinary character.
+QUOTE = '"'
 
 
 def read_csv_text(
@@ -38,6 +40,7 @@ def read_csv_text(
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
+        .option("escape", QUOTE)
         .option("multiLine", False)
     )
     if keep_text:
@@ -58,11 +61,11 @@ def parse_lines(
         raise ValueError("the file has no header line")
     columns = next(csv.reader([header[0]]))
     ddl = ", ".join(f"`{c}` STRING" for c in columns)
-    options = {"mode": "FAILFAST"}
+    options = {"mode": "FAILFAST", "escape": QUOTE}
     if keep_text:
         options["nullValue"] = NO_NULL_MARKER
     fields = F.from_csv(F.col("line"), ddl, options).alias("__fields")
-    data = lines.where(F.col("line_no") > F.lit(0)).select("line_no", fields)
+    data = lines.where((F.col("line_no") > F.lit(0)) & (F.trim("line") != "")).select("line_no", fields)
     kept = ["line_no"] if with_line_no else []
     return data.select(*kept, *[F.col("__fields").getField(c).alias(c) for c in columns])
 
@@ -85,6 +88,7 @@ def read_csv_text_stream(
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("escape", QUOTE)
         .option("maxFileAge", "36500d")
     )
     if max_files_per_trigger:

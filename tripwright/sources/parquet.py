@@ -39,11 +39,16 @@ def monthly_paths(
 
 
 def month_from_path(spec: DatasetSpec, path: Column) -> Column:
-    """The ``YYYY-MM`` a monthly file name carries, extracted from a file path column."""
+    """The ``YYYY-MM`` a monthly file name carries, extracted from a file path column.
+
+    A file whose name carries no month fails the job instead of loading untagged.
+    """
     prefix, rest = spec.file_template.split("{year}", 1)
     suffix = rest.split("{month:02d}", 1)[1]
     pattern = re.escape(prefix) + r"([0-9]{4}-[0-9]{2})" + re.escape(suffix) + r"(/|$)"
-    return F.regexp_extract(path, pattern, 1)
+    month = F.regexp_extract(path, pattern, 1)
+    failed = F.raise_error(F.concat(F.lit("not a monthly file name: "), path)).cast("string")
+    return F.when(month == F.lit(""), failed).otherwise(month)
 
 
 def read_schema(spark: SparkSession, path: str) -> T.StructType:
@@ -101,8 +106,8 @@ def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
 
 def merged_schema(spec: DatasetSpec, schemas: Iterable[T.StructType]) -> T.StructType:
     """Columns aligned by name: known columns in the dataset's order, then new ones in order of
-    first appearance; each takes the widest type any month gives it (integer and floating
-    point widen to double) or the dataset's declared type."""
+    first appearance.  Known columns take the published type, so it is the same whichever months
+    are read together; new ones take the widest type any month gives them."""
     types: dict[str, T.DataType] = {}
     order: list[str] = []
     for schema in schemas:
@@ -115,8 +120,9 @@ def merged_schema(spec: DatasetSpec, schemas: Iterable[T.StructType]) -> T.Struc
     known = [c for c in spec.column_names if c in types]
     extra = [c for c in order if not spec.is_known(c)]
     fields = []
+    published = {f.name: f.dataType for f in spec.lake_schema().fields}
     for name in known + extra:
-        dtype = spec.declared_type(name) or types[name]
+        dtype = published.get(name, types[name])
         if isinstance(dtype, T.NullType):
             dtype = T.DoubleType()
         fields.append(T.StructField(name, dtype, True))

@@ -66,6 +66,8 @@ class _UrlReader(DataSourceReader):
         file_columns = [n for n in names if n != MONTH_COLUMN]
         parquet = pq.ParquetFile(io.BytesIO(body))
         target = _arrow_schema(self.schema)
+        if extra := set(parquet.schema_arrow.names) - set(file_columns):
+            raise ValueError(f"{partition.url}: no place for column {sorted(extra)}")
         for batch in parquet.iter_batches(batch_size=65_536):
             arrays = []
             for name in file_columns:

@@ -10,7 +10,8 @@ from tripwright.datasets import MONTH_COLUMN, DatasetSpec
 from tripwright.operators.row_index import FILE_PATH, add_row_ids, number_tagged_rows, tag_splits
 from tripwright.plans.csv_loads import INDEX, typed_rows
 from tripwright.sources.csv import read_csv_text_stream
-from tripwright.sources.parquet import month_from_path, read_months_aligned
+from tripwright.sources.parquet import SchemaDriftError, month_from_path, read_months_aligned
+from tripwright.storage import child_names
 
 SOURCE_FILE = "source_file"
 # Files whose modification time is older than the newest file by more than this are still
@@ -38,14 +39,7 @@ def monthly_file_stream(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_batch))
     stream = reader.parquet(folder)
-    path = F.col("_metadata.file_path")
-    month = month_from_path(spec, path)
-    # A file whose name does not carry a month fails its batch instead of loading untagged.
-    checked = F.when(
-        month == F.lit(""),
-        F.raise_error(F.concat(F.lit("not a monthly file name: "), path)).cast("string"),
-    ).otherwise(month)
-    return stream.withColumn(MONTH_COLUMN, checked)
+    return stream.withColumn(MONTH_COLUMN, month_from_path(spec, F.col("_metadata.file_path")))
 
 
 def run_until_caught_up(query) -> None:
@@ -88,6 +82,8 @@ def incremental_ingest(
         .start()
     )
     run_until_caught_up(query)
+    if not any(not name.startswith("_") for name in child_names(spark, target)):
+        return spark.createDataFrame([], spec.lake_schema())  # no file has arrived yet
     return read_month_partitioned(spark, target, rows.columns)
 
 
@@ -125,6 +121,8 @@ def incremental_ingest_aligned(
             return
         rows = read_months_aligned(spark, spec, {p: p for p in paths}, file_column=SOURCE_FILE)
         present = set(rows.columns)
+        if extra := present - {*published.fieldNames(), SOURCE_FILE}:
+            raise SchemaDriftError(f"{paths}: the published data set has no column {sorted(extra)}")
         aligned = rows.select(
             *[
                 (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -146,6 +144,8 @@ def incremental_ingest_aligned(
         .start()
     )
     run_until_caught_up(query)
+    if not any(not name.startswith("_") for name in child_names(spark, target)):
+        return spark.createDataFrame([], published)
     return spark.read.parquet(target).select(*published.fieldNames())
 
 
