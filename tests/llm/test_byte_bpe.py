@@ -1,6 +1,7 @@
 import base64
 import os
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -41,10 +42,10 @@ def test_empty_table(spark):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from("aeinorst  \n'"), max_size=40), max_size=8))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from("aeinorst  \n'\u00a0\u2003\u3000\x85\x1c\u0420\u0120"), max_size=40), max_size=8))
 def test_random_texts_equal_the_library(library, texts):
     encoder = byte_bpe._Encoder(PATH)
-    numbers = [encoder.number_spans(text) for text in texts]
+    numbers, first = encoder.number_spans(pa.array(texts, pa.string()))
     encoder.learn()
-    for text, own in zip(texts, numbers, strict=True):
-        assert encoder.span_ids.take(own)[0].tolist() == library.encode_ordinary(text)
+    ids, ends = encoder.span_ids.take_texts(numbers, first)
+    assert [ids[ends[i] : ends[i + 1]].tolist() for i in range(len(texts))] == [library.encode_ordinary(text) for text in texts]

@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import base64
 import heapq
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tripwright.llm.textarrays import ragged_positions, slices
+from tripwright.llm.textarrays import SLICE_BYTES, SpanNumbers, TokenStore, ragged_positions, slices
 
 #: Split of a text into the pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: No piece runs on from a character into a later blank, so these spans can be split on their own.
-_SPANS = re.compile(r"\s*\S+|\s+")
 
 #: Bytes of text whose words are encoded together, and the most words a task remembers.
-GROUP_BYTES = 32 << 20
-REMEMBERED_WORDS = 1_200_000
+GROUP_BYTES = 16 << 20
+REMEMBERED_WORDS = 800_000
 
 
 class Vocabulary:
@@ -149,22 +147,6 @@ class _Numbers(dict):
         return number
 
 
-class _Store:
-    """Rows of ids under consecutive numbers."""
-
-    def __init__(self):
-        self.ids, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate((self.ids, ids))
-        self.starts, self.lengths = np.append(self.starts, starts), np.append(self.lengths, lengths)
-
-    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lengths = self.lengths[numbers]
-        return self.ids[ragged_positions(self.starts[numbers], lengths)], lengths
-
-
 class _Encoder:
     """Encodes texts group by group and remembers words between groups and between tasks."""
 
@@ -174,24 +156,27 @@ class _Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.spans, self.pieces, self.span_ids, self.piece_ids = _Numbers(), _Numbers(), _Store(), _Store()
+        self.spans, self.span_ids, self.new_spans = SpanNumbers(), TokenStore(), []
+        self.pieces, self.piece_ids = _Numbers(), TokenStore()
 
-    def number_spans(self, text: str) -> np.ndarray:
-        return np.array(list(map(self.spans.__getitem__, _SPANS.findall(text))), np.int32)
+    def number_spans(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        numbers, first, new = self.spans.number(column)
+        self.new_spans += new
+        return numbers, first
 
     def learn(self) -> None:
-        """Encode the spans and pieces seen since the last call."""
-        spans = list(self.spans)[len(self.span_ids.starts) :]
-        split = [list(map(self.pieces.__getitem__, self.split.findall(span))) for span in spans]
-        pieces = list(self.pieces)[len(self.piece_ids.starts) :]
-        if pieces:
+        """Encode the spans seen since the last call, each different piece once."""
+        numbers, counts = [], []
+        for span in self.new_spans:
+            split = self.split.findall(span.decode())
+            counts.append(len(split))
+            numbers += map(self.pieces.__getitem__, split)
+        self.new_spans = []
+        if pieces := list(islice(self.pieces, len(self.piece_ids), None)):
             self.piece_ids.add(*self.vocabulary.encode_pieces([piece.encode() for piece in pieces]))
-        if spans:
-            numbers = np.array([n for row in split for n in row], np.int64)
-            ids, lengths = self.piece_ids.take(numbers)
-            firsts = np.cumsum([0, *map(len, split)])
-            ends = np.concatenate(([0], np.cumsum(lengths)))
-            self.span_ids.add(ids, np.diff(ends[firsts]))
+        if counts:
+            ids, ends = self.piece_ids.take_texts(np.array(numbers, np.int64), np.cumsum([0, *counts]))
+            self.span_ids.add(ids, np.diff(ends))
 
 
 @lru_cache(maxsize=1)
@@ -204,21 +189,17 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], column: str, keep: list[s
 
     def encoded():
         encoder.learn()
-        for part, numbers in waiting:
-            ids, lengths = encoder.span_ids.take(np.concatenate(numbers))
-            ends = np.concatenate(([0], np.cumsum(lengths)))
-            offsets = ends[np.cumsum([0, *map(len, numbers)])].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(name) for name in keep), pa.ListArray.from_arrays(offsets, ids)], [*keep, ids_column]
-            )
+        for part, numbers, first in waiting:
+            ids, ends = encoder.span_ids.take_texts(numbers, first)
+            lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids)
+            yield pa.RecordBatch.from_arrays([*(part.column(name) for name in keep), lists], [*keep, ids_column])
         waiting.clear()
         if len(encoder.spans) > REMEMBERED_WORDS:
             encoder.forget()
 
     for batch in batches:
-        for part in slices(batch, column):
-            numbers = [encoder.number_spans(text or "") for text in part.column(column).to_pylist()]
-            waiting.append((part.select(keep), numbers))
+        for part in slices(batch, column, SLICE_BYTES // 2):
+            waiting.append((part.select(keep), *encoder.number_spans(part.column(column))))
             size += part.column(column).nbytes
             if size >= GROUP_BYTES:
                 yield from encoded()

@@ -117,3 +117,76 @@ def ragged_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     shifts = starts - np.concatenate(([0], np.cumsum(lengths)[:-1])) if len(lengths) else starts
     return np.arange(total) + np.repeat(shifts, lengths)
+
+
+#: Last bytes of blanks beyond ASCII, and the bytes that may stand before them.
+_WIDE_BLANK_ENDS = _separators((0x80, 0x8A), (0x9F, 0xA0), (0xA8, 0xA9), (0xAF, 0xAF))
+_BEFORE_WIDE_ENDS = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
+_BLANK_OR_CONTROL = _separators((0x00, 0x20))
+
+
+class SpanNumbers:
+    """Numbers the different words of many texts, each with the blanks before it.
+
+    A text is cut before each blank that follows another character, so tokenizers that never join
+    a character with a later blank can encode the spans one by one.  Spans are told apart by
+    64-bit hashes; among a million of them, a new one is mistaken with a chance of 1 in 10^13.
+    """
+
+    def __init__(self):
+        self._keys, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def number(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Span numbers of all texts one after another, where each text's begin, and new spans."""
+        data, offsets = text_bytes(column)
+        n = len(data)
+        cut = BLANKS[data]
+        cut[1:] &= ~_BLANK_OR_CONTROL[data[:-1]]
+        cut[2:] &= ~(_WIDE_BLANK_ENDS[data[1:-1]] & _BEFORE_WIDE_ENDS[data[:-2]])
+        cut[offsets[:-1][offsets[:-1] < n]] = True
+        starts = np.flatnonzero(cut)
+        ends = np.append(starts[1:], n)
+        power, inverse = _powers_to(n + 1)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[data] * power[:n], out=sums[1:])
+        hashes, firsts, places = np.unique(mix((sums[ends] - sums[starts]) * inverse[starts]), return_index=True, return_inverse=True)
+        at = np.searchsorted(self._keys, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = at < len(self._keys)
+        known[inside] = self._keys[at[inside]] == hashes[inside]
+        numbers = np.empty(len(hashes), np.int32)
+        numbers[known] = self._numbers[at[known]]
+        numbers[~known] = len(self._keys) + np.arange(len(hashes) - int(known.sum()))
+        self._keys = np.insert(self._keys, at[~known], hashes[~known])
+        self._numbers = np.insert(self._numbers, at[~known], numbers[~known])
+        text, fresh = data.tobytes(), firsts[~known]
+        new = [text[low:high] for low, high in zip(starts[fresh].tolist(), ends[fresh].tolist(), strict=True)]
+        return numbers[places], np.searchsorted(starts, offsets), new
+
+
+class TokenStore:
+    """Rows of token ids under consecutive numbers."""
+
+    def __init__(self):
+        self._ids, self._starts, self._lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._starts)
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(lengths) - lengths)
+        self._ids = np.concatenate((self._ids, ids.astype(np.int32)))
+        self._lengths = np.append(self._lengths, lengths.astype(np.int32))
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given rows one after another, and how many each has."""
+        lengths = self._lengths[numbers].astype(np.int64)
+        return self._ids[ragged_positions(self._starts[numbers], lengths)], lengths
+
+    def take_texts(self, numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts made of spans ``numbers[first[i]:first[i + 1]]``, and where each begins."""
+        ids, lengths = self.take(numbers)
+        return ids, np.concatenate(([0], np.cumsum(lengths)))[first]

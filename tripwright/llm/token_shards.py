@@ -16,6 +16,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripwright.llm.files import open_folder, read_part
-from tripwright.llm.textarrays import ragged_positions, slices
+from tripwright.llm.textarrays import SpanNumbers, TokenStore, slices
 from tripwright.storage import Workspace
 
 MAGIC = b"TSWM"
@@ -35,13 +36,17 @@ SHARD_TOKENS = 4_000_000
 REMEMBERED_WORDS = 1_000_000
 
 
+def _narrow(depth: int) -> type:
+    return np.uint16 if depth <= 16 else np.uint32
+
+
 def pack(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray) -> bytes:
     """The file of a shard that holds documents of the given lengths one after another."""
     squeeze = zstandard.ZstdCompressor(level=1).compress
     depth = max(1, int(ids.max()).bit_length()) if len(ids) else 1
-    blocks, starts, ones, zeros, order = [], [0], [], [], ids.astype(np.uint32)
+    blocks, starts, ones, zeros, order = [], [0], [], [], ids.astype(_narrow(depth))
     for level in range(depth - 1, -1, -1):
-        bits = (order >> np.uint32(level) & np.uint32(1)).astype(bool)
+        bits = order & order.dtype.type(1 << level) > 0
         packed = np.packbits(bits)
         counts = np.add.reduceat(bits, np.arange(0, len(bits), 8 * BLOCK_BYTES), dtype=np.int64) if len(bits) else np.zeros(0, np.int64)
         ones.append(np.cumsum(counts) - counts)
@@ -120,19 +125,19 @@ class TokenShard:
 
     def tokens(self) -> np.ndarray:
         """All tokens: the planes are undone from the last to the first."""
-        order = np.zeros(self.size, np.uint32)
+        order = np.zeros(self.size, _narrow(self.depth))
         for plane in range(self.depth - 1, -1, -1):
             blocks = [self._read_block(plane, block) for block in range(self._ones.shape[1])]
             bits = np.concatenate(blocks)[: self.size].astype(bool) if blocks else np.zeros(0, bool)
             before = np.empty_like(order)
             before[~bits] = order[: self._zeros[plane]]
-            before[bits] = order[self._zeros[plane] :] | np.uint32(1 << (self.depth - 1 - plane))
+            before[bits] = order[self._zeros[plane] :] | order.dtype.type(1 << (self.depth - 1 - plane))
             order = before
         return order
 
 
 class _WordEncoder:
-    """Encodes texts with a tokenizer that drops blanks, each different word once."""
+    """Encodes texts with a tokenizer that never joins words, each different word once."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -140,27 +145,17 @@ class _WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers, self.ids, self.starts, self.lengths = {}, np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.spans, self.ids = SpanNumbers(), TokenStore()
 
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each followed by ``end_id``, and their numbers."""
-        if len(self.numbers) > REMEMBERED_WORDS:
+        if len(self.spans) > REMEMBERED_WORDS:
             self.forget()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = [word for word in dict.fromkeys(w for words in split for w in words) if word not in self.numbers]
-        found = [encoding.ids for encoding in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
-        self.lengths = np.append(self.lengths, lengths)
-        self.ids = np.concatenate((self.ids, np.array([i for ids in found for i in ids], np.uint32)))
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
-        rows, sizes = [], []
-        for words in split:
-            numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-            lengths = self.lengths[numbers]
-            rows += [self.ids[ragged_positions(self.starts[numbers], lengths)], np.array([end_id], np.uint32)]
-            sizes.append(int(lengths.sum()) + 1)
-        return np.concatenate(rows), np.array(sizes, np.int64)
+        numbers, first, new = self.spans.number(column)
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
+        self.ids.add(np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)))
+        ids, ends = self.ids.take_texts(numbers, first)
+        return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
 
 @lru_cache(maxsize=1)
@@ -190,7 +185,7 @@ def write_token_shards(df: DataFrame, folder: str, tokenizer: str, end_id: int,
 
         for batch in batches:
             for rows in slices(batch, "text"):
-                ids, lengths = encoder.encode([text or "" for text in rows.column("text").to_pylist()], end_id)
+                ids, lengths = encoder.encode(rows.column("text"), end_id)
                 waiting.append((ids, lengths, np.array([-1 if i is None else i for i in rows.column("id").to_pylist()], np.int64)))
                 if sum(len(x[0]) for x in waiting) >= SHARD_TOKENS:
                     yield written()
