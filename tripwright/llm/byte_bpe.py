@@ -29,25 +29,37 @@ from tripwright.llm.textarrays import SLICE_BYTES, SpanNumbers, TokenStore, ragg
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of text whose words are encoded together, and the most words a task remembers.
-GROUP_BYTES = 16 << 20
-REMEMBERED_WORDS = 800_000
+GROUP_BYTES = 8 << 20
+REMEMBERED_WORDS = 300_000
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@lru_cache(maxsize=2)
+def tokens_by_rank(path: str) -> list[bytes]:
+    """All that decoding needs of a rank file."""
+    ranks = read_ranks(path)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
 
 
 class Vocabulary:
-    """Token bytes by rank, and for each pair of tokens the token that it merges into."""
+    """Ranks of tokens, and for each pair of tokens the token that it merges into."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        self.ranks = read_ranks(path)
         pairs = {}
         for token, rank in self.ranks.items():
-            self.tokens[rank] = token
             for cut in range(1, len(token)):
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
-        self.end = len(self.tokens)
+        self.end = max(self.ranks.values()) + 1
         self._keys = np.array(sorted(pairs), np.int64)
         self._merged = np.array([pairs[key] for key in self._keys.tolist()], np.int64)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
@@ -225,8 +237,8 @@ def decode(df: DataFrame, path: str, ids_column: str = "token_ids", bytes_column
     schema = T.StructType([*(df.schema[name] for name in keep), T.StructField(bytes_column, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]):
-        tokens = vocabulary(path).tokens
-        for batch in batches:
+        tokens = tokens_by_rank(path)
+        for batch in (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500)):
             texts = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in batch.column(ids_column)]
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), pa.array(texts, pa.binary())], [*keep, bytes_column])
 
