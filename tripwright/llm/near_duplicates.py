@@ -116,7 +116,8 @@ def _similar_sketches(threshold: float) -> Column:
     are unequal.  Of the MinHash samples, two are in just one set for each sample that differs;
     the bound allows for 0.2 less than the threshold, over six standard deviations.  Of the
     shingles, the sizes of the sets and the threshold give the largest d; five standard
-    deviations of the bits are added.
+    deviations of the bits are added.  Items that fall on one bit can only make bits equal, so
+    more than d unequal bits rule a pair out for certain, which is the sharper bound for short texts.
     """
     n = 64 * SKETCH_WORDS
 
@@ -127,9 +128,8 @@ def _similar_sketches(threshold: float) -> Column:
     samples = 2 * SAMPLES * (1 - (threshold - 0.2))
     apart = (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold))
     spread = F.sqrt(n / 4 * (1 - F.exp(-4 * apart / n)) - apart * F.exp(-4 * apart / n))
-    return (unequal(0) <= int(n / 2 * (1 - np.exp(-2 * samples / n))) + 1) & (
-        unequal(SKETCH_WORDS) <= n / 2 * (1 - F.exp(-2 * apart / n)) + 5 * spread + 2
-    )
+    likely = n / 2 * (1 - F.exp(-2 * apart / n)) + 5 * spread + 2
+    return (unequal(0) <= int(n / 2 * (1 - np.exp(-2 * samples / n))) + 1) & (unequal(SKETCH_WORDS) <= F.least(likely, apart + 1e-6))
 
 
 def _verify_batches(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
