@@ -214,3 +214,27 @@ def test_drifting_months_load_incrementally_aligned_and_widened(spark, data_dir,
     assert multiset(result) == multiset(green)
     _forget_last_commit(ckpt)
     assert multiset(run()) == multiset(green)
+
+
+def test_csv_files_load_by_their_own_headers(spark, scratch):
+    watch, target, ckpt = f"{scratch}/watch", f"{scratch}/target", f"{scratch}/ckpt"
+    os.makedirs(watch)
+    assert ingest.incremental_csv_ingest(spark, YELLOW, watch, target, ckpt).count() == 0
+    write_csv(watch, "a.csv", YELLOW_HEADER, YELLOW_LINES)
+    turned = [",".join(reversed(line.split(","))) for line in (YELLOW_HEADER, *YELLOW_LINES)]
+    write_csv(watch, "b.csv", turned[0], turned[1:])
+    got = ingest.incremental_csv_ingest(spark, YELLOW, watch, target, ckpt)
+    of_file = {name: multiset(got.where(F.col("source_file") == name).drop("source_file")) for name in ("a.csv", "b.csv")}
+    assert of_file["a.csv"] == of_file["b.csv"] and sum(of_file["a.csv"].values()) == len(YELLOW_LINES)
+    write_csv(watch, "c.csv", f"{YELLOW_HEADER},surprise", [f"{YELLOW_LINES[0]},1"])
+    with pytest.raises(Exception, match="no column surprise"):
+        ingest.incremental_csv_ingest(spark, YELLOW, watch, target, ckpt)
+
+
+def test_a_monthly_file_with_an_undeclared_column_fails_before_it_is_loaded(spark, data_dir, scratch):
+    trips = spark.read.parquet(os.path.join(data_dir, "sf0.001", "yellow_trips.parquet"))
+    files = month_files(spark, trips.withColumn("surprise", F.lit(1)), YELLOW, f"{scratch}/stage", [1])
+    arrive(files, f"{scratch}/watch", [YELLOW.month_file(2022, 1)])
+    with pytest.raises(ValueError, match="no column surprise"):
+        ingest.incremental_ingest(spark, YELLOW, f"{scratch}/watch", f"{scratch}/t", f"{scratch}/c")
+    assert not os.path.exists(f"{scratch}/t")

@@ -12,7 +12,6 @@ import csv
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripwright.sources.urls import is_web_url, read_lines_by_url
 
@@ -68,29 +67,3 @@ def parse_lines(
     data = lines.where((F.col("line_no") > F.lit(0)) & (F.trim("line") != "")).select("line_no", fields)
     kept = ["line_no"] if with_line_no else []
     return data.select(*kept, *[F.col("__fields").getField(c).alias(c) for c in columns])
-
-
-def text_schema(columns: list[str]) -> T.StructType:
-    """All-string schema for readers that need one up front (streams)."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
-def read_csv_text_stream(
-    spark: SparkSession,
-    folder: str,
-    columns: list[str],
-    *,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream headed CSV files arriving in ``folder``; each header must name ``columns``."""
-    reader = (
-        spark.readStream.schema(text_schema(columns))
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("escape", QUOTE)
-        .option("maxFileAge", "36500d")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.csv(folder)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.datasets import MONTH_COLUMN, DatasetSpec
-from tripwright.operators.row_index import FILE_PATH, add_row_ids, number_tagged_rows, tag_splits
-from tripwright.plans.csv_loads import INDEX, typed_rows
-from tripwright.sources.csv import read_csv_text_stream
-from tripwright.sources.parquet import SchemaDriftError, month_from_path, read_months_aligned
-from tripwright.storage import child_names
+from tripwright.plans.csv_loads import INDEX, load_csv
+from tripwright.sinks.tables import fit_to_schema
+from tripwright.sources.parquet import SchemaDriftError, month_from_path, read_months_aligned, read_schema
+from tripwright.storage import child_names, join
 
 SOURCE_FILE = "source_file"
 # Files whose modification time is older than the newest file by more than this are still
@@ -50,6 +52,60 @@ def run_until_caught_up(query) -> None:
         raise error
 
 
+def load_new_files(
+    spark: SparkSession,
+    watch: str,
+    pattern: str,
+    checkpoint: str,
+    load: Callable[[list[str]], None],
+    max_files_per_batch: int = 1,
+) -> None:
+    """Call ``load`` with the paths of each batch of new files in ``watch``.
+
+    The stream lists files only (a ``binaryFile`` source reading paths, not contents), so each
+    file can be read by its own schema or header.  A batch may come again after a failure.
+    """
+    listing = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", pattern)
+        .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFilesPerTrigger", int(max_files_per_batch))
+        .load(watch)
+        .select("path")
+    )
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        if paths := sorted(r.path for r in batch.collect()):
+            load(paths)
+
+    query = (
+        listing.writeStream.foreachBatch(load_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+
+
+def _has_rows(spark: SparkSession, target: str) -> bool:
+    return any(not name.startswith("_") for name in child_names(spark, target))
+
+
+def refuse_undeclared_columns(
+    spark: SparkSession, spec: DatasetSpec, folder: str, names: Iterable[str]
+) -> None:
+    """Fail if a Parquet file has a column that a read with the declared schema would drop."""
+    declared = set(file_schema(spec).fieldNames())
+    for name in names:
+        if extra := set(read_schema(spark, join(folder, name)).fieldNames()) - declared:
+            raise SchemaDriftError(f"{name}: {spec.name} trips have no column {', '.join(sorted(extra))}")
+
+
+def _arrived(spark: SparkSession, folder: str) -> set[str]:
+    return {name for name in child_names(spark, folder) if not name.startswith(("_", "."))}
+
+
 def read_month_partitioned(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
     df = spark.read.parquet(target)
     return df.select(*[F.col(c).cast("string").alias(c) if c == MONTH_COLUMN else F.col(c) for c in columns])
@@ -69,9 +125,11 @@ def incremental_ingest(
     At most ``max_files_per_batch`` files per batch.  The file sink commits each batch in its
     own log, so readers of ``target`` see whole batches only, and the checkpoint records which
     files are done: a rerun adds nothing, a file changed in place is not loaded again.
-    Files are read with the data set's declared schema; months whose schemas drift belong to
-    ``plans.lake.green_year_to_lake``, which aligns and widens them.
+    Files are read with the data set's declared schema, and one with further columns fails the
+    run; months whose schemas drift belong to ``incremental_ingest_aligned``.
     """
+    checked = _arrived(spark, watch)
+    refuse_undeclared_columns(spark, spec, watch, checked)
     rows = monthly_file_stream(spark, spec, watch, max_files_per_batch=max_files_per_batch)
     query = (
         rows.writeStream.format("parquet")
@@ -82,7 +140,9 @@ def incremental_ingest(
         .start()
     )
     run_until_caught_up(query)
-    if not any(not name.startswith("_") for name in child_names(spark, target)):
+    # Files that came after the first look may have been loaded too.
+    refuse_undeclared_columns(spark, spec, watch, _arrived(spark, watch) - checked)
+    if not _has_rows(spark, target):
         return spark.createDataFrame([], spec.lake_schema())  # no file has arrived yet
     return read_month_partitioned(spark, target, rows.columns)
 
@@ -98,27 +158,13 @@ def incremental_ingest_aligned(
 ) -> DataFrame:
     """``incremental_ingest`` for monthly files whose schemas drift.
 
-    The stream lists new files only (a ``binaryFile`` source reading paths, not contents);
-    each batch reads its at most ``max_files_per_batch`` files with the drift-tolerant
-    monthly reader, aligns them to the published schema (absent columns NULL, integer codes
+    Each batch reads its files with the drift-tolerant monthly reader, aligns them to the published schema (absent columns NULL, integer codes
     widened to double) and overwrites exactly its own files' partitions, so a replayed batch
     gives the same table.
     """
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", "*.parquet")
-        .option("maxFileAge", MAX_FILE_AGE)
-        .option("maxFilesPerTrigger", int(max_files_per_batch))
-        .load(watch)
-        .select("path")
-    )
     published = spec.lake_schema()
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(r.path for r in batch.collect())
-        if not paths:
-            return
+    def load(paths: list[str]) -> None:
         rows = read_months_aligned(spark, spec, {p: p for p in paths}, file_column=SOURCE_FILE)
         present = set(rows.columns)
         if extra := present - {*published.fieldNames(), SOURCE_FILE}:
@@ -137,14 +183,8 @@ def incremental_ingest_aligned(
             .parquet(target)
         )
 
-    query = (
-        listing.writeStream.foreachBatch(load_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    if not any(not name.startswith("_") for name in child_names(spark, target)):
+    load_new_files(spark, watch, "*.parquet", checkpoint, load, max_files_per_batch)
+    if not _has_rows(spark, target):
         return spark.createDataFrame([], published)
     return spark.read.parquet(target).select(*published.fieldNames())
 
@@ -162,38 +202,33 @@ def incremental_csv_ingest(
     """Load CSV files as they arrive, with the CSV loader's row rules and types, plus the
     file's name (``source_file``) and each row's 0-based position in its file (``index``).
 
-    Each batch overwrites exactly the ``source_file`` partitions it loads, so replaying a
-    batch after a failure gives the same table.  A file with an unparseable timestamp fails
-    its batch: none of its rows are committed and the stream stops with the error.  Columns
-    the data set does not declare take their type from each batch's files, so a stream is
-    meant for data sets whose columns are declared, as yellow trips are.
+    Each file is read by its own header, so the order of its columns doesn't matter.  The table
+    has ``columns`` with their published types: a column that a file lacks is NULL there, and a
+    file with any other column fails its batch.  So does a file with an unparseable timestamp:
+    none of the batch's rows are committed and the run stops with the error.  Each batch
+    overwrites exactly the ``source_file`` partitions it loads, so a replay gives the same table.
     """
     columns = list(columns or spec.csv_columns)
-    stream = tag_splits(
-        read_csv_text_stream(spark, watch, columns, max_files_per_trigger=max_files_per_batch)
-    )
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # Row ids are taken inside the batch, where the scan's partitions are fixed.
-        tagged = add_row_ids(batch)
-        bound = tagged.rdd.getNumPartitions() + max_files_per_batch
-        numbered = number_tagged_rows(tagged, INDEX, split_bound=bound)
-        named = numbered.withColumn(SOURCE_FILE, F.element_at(F.split(F.col(FILE_PATH), "/"), -1))
-        typed = typed_rows(named, spec, columns, keep=(SOURCE_FILE, INDEX))
+    published = {f.name: f for f in spec.lake_schema().fields}
+    stored = T.StructType([T.StructField(INDEX, T.LongType()), *(published[c] for c in columns)])
+
+    def load(paths: list[str]) -> None:
+        files = [
+            fit_to_schema(load_csv(spark, spec, path), stored, path).withColumn(SOURCE_FILE, F.lit(path.rsplit("/", 1)[-1]))
+            for path in paths
+        ]
         (
-            typed.write.mode("overwrite")
+            reduce(DataFrame.unionByName, files)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(SOURCE_FILE)
             .parquet(target)
         )
 
-    query = (
-        stream.writeStream.foreachBatch(load_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
+    load_new_files(spark, watch, "*.csv*", checkpoint, load, max_files_per_batch)
+    if not _has_rows(spark, target):
+        empty = T.StructType([T.StructField(SOURCE_FILE, T.StringType()), *stored.fields])
+        return spark.createDataFrame([], empty)
     return read_csv_ingest_target(spark, target, columns)
 
 
