@@ -158,9 +158,9 @@ def incremental_ingest_aligned(
 ) -> DataFrame:
     """``incremental_ingest`` for monthly files whose schemas drift.
 
-    Each batch reads its files with the drift-tolerant monthly reader, aligns them to the published schema (absent columns NULL, integer codes
-    widened to double) and overwrites exactly its own files' partitions, so a replayed batch
-    gives the same table.
+    Each batch reads its files with the drift-tolerant monthly reader, aligns them to the
+    published schema (absent columns NULL, integer codes widened to double) and overwrites
+    exactly its own files' partitions, so a replayed batch gives the same table.
     """
     published = spec.lake_schema()
 
