@@ -42,6 +42,19 @@ def test_outliers_of_a_hot_source_are_rejected(spark):
     assert kept.columns == df.columns and kept.count() == 540
 
 
+def made_up_documents(rng, first, count, odd, lang, source):
+    """Made-up prose; the first ``odd`` documents have symbols after every word."""
+    for i in range(count):
+        words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(rng.randint(60, 200))]
+        yield first + i, " ".join(w + "***" * (i < odd) for w in words), lang, source
+
+
+def test_outliers_are_rejected_while_they_are_the_minority(spark):
+    rows = [*made_up_documents(random.Random(3), 0, 600, 270, "en", "web")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.drop_low_quality(df).collect()} == {*range(270, 600)}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality.judge_documents(df).count() == 0

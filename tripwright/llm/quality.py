@@ -2,7 +2,7 @@
 
 Each document has a few statistics, transformed so that ordinary texts spread evenly.  For every
 language and source, the minimum covariance determinant gives the centre and spread of the most
-compact three quarters of documents, so bad documents cannot shift what counts as normal.  It is
+compact half of documents, so bad documents cannot shift what counts as normal.  It is
 found by concentration steps from the medians: take the documents nearest to the present centre,
 compute their mean and covariance, and repeat.  A document too far out by Mahalanobis distance is
 rejected.  Everything is column expressions and aggregates that combine partial results, so one
@@ -23,7 +23,7 @@ from tripwright.storage import Workspace
 BLANKS = r"[\x20\x09-\x0D]+"
 
 #: Part of a group that counts as its core, and the number of concentration steps.
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 STEPS = 4
 MIN_GROUP = 50
 
