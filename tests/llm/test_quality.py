@@ -55,6 +55,17 @@ def test_outliers_are_rejected_while_they_are_the_minority(spark):
     assert {r.doc_id for r in quality.drop_low_quality(df).collect()} == {*range(270, 600)}
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    """A small source of a large language, one without a language, and a small language."""
+    rng = random.Random(4)
+    rows = [*made_up_documents(rng, 0, 200, 0, "en", "web"), *made_up_documents(rng, 200, 20, 12, "en", "blog")]
+    rows += [*made_up_documents(rng, 220, 5, 1, None, "web"), *made_up_documents(rng, 225, 9, 3, "fr", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = quality.judge_documents(df).collect()
+    assert len(found) == len(rows) and all(r.distance is not None for r in found)
+    assert {r.id for r in found if not r.kept} == {*range(200, 212), 220, 225, 226, 227}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality.judge_documents(df).count() == 0

@@ -9,7 +9,8 @@ rejected.  Everything is column expressions and aggregates that combine partial
 source may hold any share of the rows.
 
 A null text has no words.  Null languages and sources form groups of their own.  Groups below
-``MIN_GROUP`` documents are too small to estimate, and reject nothing beyond the base rules.
+``MIN_GROUP`` documents are too small to estimate: their documents are judged by the core of their
+language, and those of small languages by that of the whole corpus.
 """
 
 from __future__ import annotations
@@ -142,17 +143,47 @@ def _join_kind(df: DataFrame, groups: DataFrame, kind: list[str]) -> DataFrame:
     return df.join(renamed, same, "left").drop(*(f"_{k}" for k in kind))
 
 
+def _with_levels(rows: DataFrame, kind: list[str], work: Workspace) -> DataFrame:
+    """Add the ``level`` that judges each row, and the levels that it ``feeds``.
+
+    Level 0 is the row's group by all columns of ``kind``.  Each further level leaves out the last
+    column of the one before, up to the whole table.  The first of enough rows judges, and only
+    levels that judge any row are fed.
+    """
+    levels = [kind[: len(kind) - i] for i in range(len(kind) + 1)]
+    groups = rows.groupBy(kind).agg(F.count("*").alias("n_0"))
+    for i, columns in enumerate(levels[1:], 1):
+        groups = _join_kind(groups, groups.groupBy(columns).agg(F.sum("n_0").alias(f"n_{i}")), columns)
+    level = F.lit(len(kind))
+    for i in reversed(range(len(kind))):
+        level = F.when(F.col(f"n_{i}") >= MIN_GROUP, i).otherwise(level)
+    sized = groups = work.store(groups.select(*kind, level.alias("level")), "levels")
+    for i, columns in enumerate(levels):
+        groups = _join_kind(groups, sized.groupBy(columns).agg(F.max(F.col("level") == i).alias(f"feeds_{i}")), columns)
+    feeds = F.array_compact(F.array(*(F.when(F.col(f"feeds_{i}"), i) for i in range(len(levels)))))
+    return _join_kind(rows, work.store(groups.select(*kind, "level", feeds.alias("feeds")), "feeds"), kind)
+
+
+def _at_level(rows: DataFrame, kind: list[str]) -> DataFrame:
+    """Clear the columns of ``kind`` that the row's ``level`` leaves out."""
+    return rows.withColumns({k: F.when(F.col("level") < len(kind) - i, F.col(k)) for i, k in enumerate(kind)})
+
+
 def robust_distances(statistics: DataFrame, kind: list[str], work: Workspace) -> DataFrame:
-    """Add ``distance``, squared, from the core of each row's group; null in groups too small."""
-    rows, names = _features(statistics), list(FEATURES)
+    """Add ``distance``, squared, from the core of each row's group, or of a wider one if that is too small."""
+    names = list(FEATURES)
+    judged = work.store(_with_levels(_features(statistics), kind, work), "features")
+    rows = _at_level(judged.select(*kind, *names, F.explode("feeds").alias("level")), kind)
+    judged = _at_level(judged.drop("feeds"), kind)
+    kind = ["level", *kind]
     medians = [F.percentile_approx(name, F.lit(0.5), F.lit(1000)).alias(f"m_{i}") for i, name in enumerate(names)]
-    groups = rows.groupBy(kind).agg(F.count("*").alias("n"), *medians).where(f"n >= {MIN_GROUP}").drop("n")
+    groups = rows.groupBy(kind).agg(*medians)
     spread = {f"c_{i}_{j}": F.lit(0.01 if i == j else 0.0) for i in range(len(names)) for j in range(i, len(names))}
     groups = work.store(_with_factor(groups.withColumns(spread)), "core-0")
 
     def reach(share: float) -> DataFrame:
         """The distance within which each group has this share of its rows."""
-        placed = _join_kind(rows, groups, kind).where("m_0 is not null").withColumn("distance", _distance())
+        placed = _join_kind(rows, groups, kind).withColumn("distance", _distance())
         return placed.groupBy(kind).agg(F.percentile_approx("distance", F.lit(share), F.lit(1000)).alias("reach"))
 
     for step in range(1, STEPS + 1):
@@ -163,7 +194,7 @@ def robust_distances(statistics: DataFrame, kind: list[str], work: Workspace) ->
     middle = work.store(reach(0.5), "middle")
     wider = F.greatest(F.col("reach") / MEDIAN_DISTANCE, F.lit(1.0))
     groups = work.store(_with_factor(_join_kind(groups, middle, kind), wider), "groups")
-    return _join_kind(rows, groups, kind).withColumn("distance", _distance())
+    return _join_kind(judged, groups, kind).withColumn("distance", _distance())
 
 
 def judge_documents(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", kind: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -181,7 +212,7 @@ def judge_documents(df: DataFrame, id_column: str = "doc_id", text_column: str =
     # Texts that fail the base rules would only blur what is normal.
     judged = robust_distances(statistics.where("not base_failed"), kinds, work)
     columns = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    passed = judged.select(*columns, "distance", (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE).alias("kept"))
+    passed = judged.select(*columns, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept"))
     return passed.unionByName(statistics.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
 
 
