@@ -55,6 +55,14 @@ def test_base_spans_equal_brute_force(spark):
     assert masked[0] is None and masked[1] == "" and masked[9] == TEXTS[9]
 
 
+def test_each_row_is_masked_once(spark):
+    """Made-up addresses in rows that share an id or have none."""
+    rows = [(1, "to a@b.de"), (1, "to a@b.de"), (1, "see 1.2.3.4 there"), (None, "to a@b.de"), (None, "nothing"), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = sorted((tuple(r) for r in personal_data.mask_personal_data(df).collect()), key=repr)
+    assert masked == sorted([(1, "to [EMAIL]"), (1, "to [EMAIL]"), (1, "see [IP] there"), (None, "to [EMAIL]"), (None, "nothing"), (None, None)], key=repr)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(df).count() == 0

@@ -15,3 +15,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     run for each element of an array; a lambda's argument is bound to its value.
     """
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def content_key(text: Column, *others: Column) -> Column:
+    """A digest that rows share only if their texts and other values are equal, nulls included.
+
+    It finds the rows again that a decision was made for, whether or not they have an id of their own.
+    """
+    values = [F.sha2(text, 256), *others]
+    return F.sha2(F.to_json(F.struct(*(value.alias(f"v{i}") for i, value in enumerate(values)))), 256)

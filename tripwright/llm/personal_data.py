@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.columns import let
+from tripwright.llm.columns import content_key, let
 from tripwright.storage import Workspace
 
 #: Base kinds in the order in which spans with equal starts are listed.  Possessive quantifiers and
@@ -231,7 +231,9 @@ def mask(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``df`` with personal data masked in its texts.  Ids must be unique; other texts stay as they are."""
-    found = find_personal_data(df, id_column, text_column).where("size(spans) > 0").select(F.col("id").alias("_id"), F.col("spans").alias("_spans"))
+    """``df``, row by row, with personal data masked in its texts; other texts stay as they are."""
+    keyed = df.withColumn("_key", content_key(F.col(text_column), F.col(id_column)))
+    found = find_personal_data(keyed, "_key", text_column).where("size(spans) > 0").select(F.col("id").alias("_key"), F.col("spans").alias("_spans"))
+    found = found.dropDuplicates(["_key"])  # rows that repeat an id and its text have the same spans
     masked = F.when(F.col("_spans").isNotNull(), mask(F.col(text_column), F.col("_spans"))).otherwise(F.col(text_column))
-    return df.join(found, F.col(id_column) == F.col("_id"), "left").withColumn(text_column, masked).drop("_id", "_spans")
+    return keyed.join(found, "_key", "left").withColumn(text_column, masked).select(*df.columns)
