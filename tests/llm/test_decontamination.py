@@ -46,6 +46,13 @@ def test_passages_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i in found if not found[i][1]}
 
 
+def test_documents_without_an_id_of_their_own(spark):
+    docs = spark.createDataFrame([(None, "a b c"), (None, "x"), (1, "a b c"), (1, "x"), (1, "x")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "b c")], "item_id long, text string")
+    kept = decontamination.drop_contaminated(docs, items).collect()
+    assert sorted((tuple(r) for r in kept), key=repr) == [(1, "x"), (1, "x"), (None, "x")]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

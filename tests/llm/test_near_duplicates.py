@@ -58,10 +58,25 @@ def test_groups_equal_brute_force(spark):
 
 def test_repeated_ids_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c")], "doc_id long, text string")
-    assert [tuple(r) for r in near_duplicates.near_duplicate_groups(df).collect()] == [(1, 1, 1, True)]
+    assert {tuple(r) for r in near_duplicates.near_duplicate_groups(df).collect()} == {(1, 1, 1, True), (None, 1, 1, False)}
+    assert near_duplicates.near_duplicate_groups(df).count() == 2
+    assert [tuple(r) for r in near_duplicates.drop_near_duplicates(df).collect()] == [(1, "a b c")]
     assert near_duplicates.near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_of_their_own(spark):
+    rows = [(None, "a b c"), (None, "a b c"), (None, "d e f"), (7, "g h i"), (7, "j k l"), (8, "j k l"), (9, ""), (9, ""), (None, None), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted((tuple(r) for r in near_duplicates.near_duplicate_groups(df).collect()), key=repr)
+    assert found == sorted(
+        [(None, 1, None, True), (None, 1, None, False), (None, 1, None, True), (7, 1, 7, True), (7, 1, 7, True), (8, 1, 7, False), (9, 0, 9, True)]
+        + 2 * [(None, 0, None, True)],
+        key=repr,
+    )
+    kept = sorted((tuple(r) for r in near_duplicates.drop_near_duplicates(df).collect()), key=repr)
+    assert kept == sorted([(None, "a b c"), (None, "d e f"), (7, "g h i"), (7, "j k l"), (9, ""), (None, None), (None, None)], key=repr)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 900L, 800L"))
     found = {tuple(r) for r in connected_components(links, Workspace(spark, "test"), "chain").collect()}

@@ -66,6 +66,13 @@ def test_small_groups_are_judged_by_wider_ones(spark):
     assert {r.id for r in found if not r.kept} == {*range(200, 212), 220, 225, 226, 227}
 
 
+def test_rejected_documents_without_an_id_are_dropped(spark):
+    rows = [(None, text, lang, source) for _, text, lang, source in made_up_documents(random.Random(5), 0, 60, 6, "en", None)]
+    df = spark.createDataFrame([*rows, (None, "too short", "en", None)], "doc_id long, text string, lang string, source string")
+    kept = [r.text for r in quality.drop_low_quality(df).collect()]
+    assert sorted(kept) == sorted(text for _, text, *_ in rows[6:])
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality.judge_documents(df).count() == 0

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwright.llm.columns import content_key
 from tripwright.llm.textarrays import NOT_ALPHANUMERIC, find_words, mix, run_hashes, slices
 from tripwright.storage import Workspace
 
@@ -160,5 +161,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` without the documents that hold a benchmark passage."""
-    found = find_benchmark_passages(docs, benchmark, id_column, text_column).where("n_hit > 0").select(F.col("id").alias("_found"))
-    return docs.join(found, F.col(id_column) == F.col("_found"), "left_anti")
+    keyed = docs.withColumn("_key", content_key(F.col(text_column), F.col(id_column)))
+    found = find_benchmark_passages(keyed, benchmark, "_key", text_column).where("n_hit > 0").select(F.col("id").alias("_key"))
+    return keyed.join(found, "_key", "left_anti").select(*docs.columns)

@@ -11,7 +11,8 @@ one first.  In a few rounds, every bucket then compares its members with one lea
 texts join components.  Only members that are still apart after that are compared with each other.
 
 A null text, or one without words, has no shingles and is a group of its own.  Rows that repeat an
-id are treated as one document.
+id and its text are one document; rows without an id are one each.  Ids only name the result: inside,
+documents go by a row number that is stored with their sketches.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.llm.columns import content_key
 from tripwright.llm.components import connected_components
 from tripwright.llm.textarrays import BLANKS, find_words, mix, run_hashes, slices
 from tripwright.storage import Workspace
@@ -39,7 +41,7 @@ _random = np.random.Generator(np.random.PCG64(7))
 _FLIPS = _random.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
 _FACTORS = _random.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
-_SKETCH_SCHEMA = "id long, n_shingles long, set_low long, set_high long, bands array<long>, sketch array<long>"
+_SKETCH_SCHEMA = "doc long, key string, n_shingles long, set_low long, set_high long, bands array<long>, sketch array<long>"
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,14 +95,15 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
             sketches = np.packbits(bitmaps, axis=1, bitorder="little").view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("id"),
+                    part.column("doc"),
+                    part.column("key"),
                     pa.array(counts),
                     pa.array(low.view(np.int64)),
                     pa.array(high.view(np.int64)),
                     _lists(keys.view(np.int64), full),
                     _lists(sketches, full),
                 ],
-                ["id", "n_shingles", "set_low", "set_high", "bands", "sketch"],
+                ["doc", "key", "n_shingles", "set_low", "set_high", "bands", "sketch"],
             )
 
 
@@ -168,30 +171,35 @@ def _with_links(labels: DataFrame | None, links: DataFrame, work: Workspace, nam
     return connected_components(links, work, name)
 
 
-def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per id: ``(id, n_shingles, component_id, kept)``.
+def _group_rows(df: DataFrame, id_column: str, text_column: str, shingle_words: int, percent: int) -> DataFrame:
+    """One row per row of ``df``: ``(id, doc, key, n_shingles, first, component_id, kept)``.
 
-    Texts are linked when their sets of ``shingle_words``-word shingles share at least ``percent``
-    per cent of their union; ``component_id`` is the smallest id reachable over links, and one
-    document of each group, that with this id, is kept.  Rows with a null id are left out.
+    ``id`` numbers the rows, ``doc`` is the document's id and ``key`` its content key; rows with equal shingle sets share ``first``.
     """
     work = Workspace(df.sparkSession, "near-duplicates")
-    texts = df.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
+    texts = df.select(F.col(id_column).cast("long").alias("doc"), _key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     sketched = texts.mapInArrow(lambda batches: _sketch_batches(batches, shingle_words), _SKETCH_SCHEMA)
-    sketched = work.store(sketched, "sketches")
-
-    # Equal sets: the smallest id stands for all.
+    sketched = work.store(sketched.withColumn("id", F.monotonically_increasing_id()), "sketches")
+    # Texts without shingles are equal only if they repeat an id.
+    empty = F.col("n_shingles") == 0
+    sketched = sketched.withColumns({
+        "set_low": F.when(empty, F.coalesce("doc", "id")).otherwise(F.col("set_low")),
+        "set_high": F.when(empty, F.col("doc").isNull().cast("long")).otherwise(F.col("set_high")),
+    })
+
+    # Equal sets: the first row stands for all, and the smallest id names them.
     equal = ["n_shingles", "set_low", "set_high"]
-    classes = sketched.where("n_shingles > 0").groupBy(equal).agg(F.min("id").alias("first"))
-    members = sketched.select("id", *equal).join(classes, equal, "left")
-    members = work.store(members.select("id", "n_shingles", F.coalesce("first", "id").alias("first")), "members")
-    distinct = sketched.join(members.where("id = first and n_shingles > 0").select("id"), "id", "left_semi").dropDuplicates(["id"])
-    distinct = work.store(distinct.select("id", "n_shingles", "bands", "sketch"), "distinct")
+    best = F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "id")).alias("best")
+    classes = work.store(sketched.groupBy(equal).agg(F.min("id").alias("first"), best), "classes")
+    members = work.store(sketched.select("id", "doc", "key", *equal).join(classes.drop("best"), equal).drop("set_low", "set_high"), "members")
+    distinct = sketched.join(classes.where("n_shingles > 0").select(F.col("first").alias("id")), "id", "left_semi")
+    distinct = work.store(distinct.select("id", "key", "n_shingles", "bands", "sketch"), "distinct")
 
     buckets = distinct.select("id", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = work.store(buckets.join(sizes, "bucket"), "buckets")
-    texts = work.store(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
+    wanted = distinct.select("id", "key").join(shared.select("id").distinct(), "id", "left_semi")
+    texts = work.store(texts.select("key", "text").join(wanted, "key").select("id", "text").dropDuplicates(["id"]), "texts")
     sketch = distinct.select("id", F.col("n_shingles").alias("n"), "sketch")
     similar = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & _similar_sketches(percent / 100)
 
@@ -222,12 +230,38 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column:
     labels = _with_links(labels, _links(pairs, texts, shingle_words, percent), work, "all")
     work.drop("sketches", "distinct", "buckets", "texts", f"rest-{LEADER_ROUNDS}")
 
-    groups = members.join(labels.withColumnRenamed("id", "first"), "first", "left")
-    component = F.coalesce("component", "first")
-    return groups.select("id", "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept")).dropDuplicates(["id"])
+    linked = classes.select("first", "best").join(labels.withColumnRenamed("id", "first"), "first")
+    linked = linked.join(linked.groupBy("component").agg(F.min("best").alias("of_all")), "component").select("first", "of_all")
+    named = classes.select("first", "best").join(linked, "first", "left").select("first", F.coalesce("of_all", "best").alias("best"))
+    groups = members.join(named, "first")
+    return groups.select("id", "doc", "key", "n_shingles", "first", F.col("best.doc").alias("component_id"), (F.col("id") == F.col("best.id")).alias("kept"))
+
+
+def _key(id_column: str, text_column: str) -> Column:
+    return content_key(F.col(text_column), F.col(id_column))
+
+
+def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: ``(id, n_shingles, component_id, kept)``.
+
+    Texts are linked when their sets of ``shingle_words``-word shingles share at least ``percent``
+    per cent of their union; ``component_id`` is the smallest id reachable over links, null if no
+    document there has one.  One document of each group is kept: that with this id.
+    """
+    rows = _group_rows(df, id_column, text_column, shingle_words, percent)
+    document = [F.col("doc").alias("id"), "n_shingles", "first", "component_id", F.when(F.col("doc").isNull(), F.col("id")).alias("row")]
+    return rows.groupBy(*document).agg(F.max("kept").alias("kept")).select("id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``df`` without those that nearly repeat a document with a smaller id."""
-    dropped = near_duplicate_groups(df, id_column, text_column, shingle_words, percent).where("not kept").select(F.col("id").alias("_dropped"))
-    return df.join(dropped, F.col(id_column) == F.col("_dropped"), "left_anti")
+    """One row of ``df`` for each group of near duplicates: that with the smallest id."""
+    work = Workspace(df.sparkSession, "near-duplicates")
+    rows = _group_rows(df, id_column, text_column, shingle_words, percent)
+    keys = rows.groupBy(F.col("key").alias("_key")).agg(F.max("kept").alias("any"), F.min("kept").alias("all")).where("not all")
+    keys = work.store(keys.select("_key", "any"), "dropped")
+    keyed = df.withColumn("_key", _key(id_column, text_column))
+    kept = keyed.join(keys, "_key", "left_anti")
+    repeated = keys.where("any").select("_key")  # several equal rows, of which one stays
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return kept.select(*df.columns)
