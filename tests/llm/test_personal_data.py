@@ -55,6 +55,22 @@ def test_base_spans_equal_brute_force(spark):
     assert masked[0] is None and masked[1] == "" and masked[9] == TEXTS[9]
 
 
+def test_whole_names_and_listed_or_announced_values(spark):
+    """Names and keys are made up for the test."""
+    texts = {
+        "Ask Dr. Anna Weber about it": "Ask [NAME] about it",
+        "by Prof. Dr. J. Lang-Roth, who": "by [NAME], who",
+        "then Anna Weber left": "then [NAME] left",
+        "name: Zoe Quill, age 7": "name: [NAME], age 7",
+        "password: tulip77x now": "password: [SECRET] now",
+        "use sk-ab12cd34ef here": "use [SECRET] here",
+        "Weberei and a keyboard: old": "Weberei and a keyboard: old",
+    }
+    df = spark.createDataFrame(list(enumerate([*texts] * 10)), "doc_id long, text string")  # one of each is little to learn from
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(df).collect()}
+    assert [masked[i] for i in range(len(masked))] == [*texts.values()] * 10
+
+
 def test_each_row_is_masked_once(spark):
     """Made-up addresses in rows that share an id or have none."""
     rows = [(1, "to a@b.de"), (1, "to a@b.de"), (1, "see 1.2.3.4 there"), (None, "to a@b.de"), (None, "nothing"), (None, None)]

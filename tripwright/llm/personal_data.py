@@ -1,6 +1,7 @@
 """Find and mask personal data by weak supervision.
 
-Regular expressions propose spans.  Labelers then vote on each: one by the span's shape, one by
+Regular expressions propose spans: by their form, by listed surnames and key prefixes, and by cues
+such as "name:" before them.  Labelers then vote on each: one by the span's shape, one by
 gazetteers of known prefixes and endings, one by the words before it; each may abstain.
 Expectation-maximisation over the counts of vote patterns estimates how reliable each labeler is
 and how likely each pattern marks personal data.  These soft labels train the final classifier of
@@ -30,11 +31,21 @@ BASE_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: Further candidates: long keys of letters and digits, social security numbers, titled names.
+_SURNAMES = "Smith|Jones|Brown|Miller|Davis|Garcia|Martin|Weber|Schmidt|Dubois|Bernard"
+_TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof)\b\.?\x20"
+#: A capitalised word, also with hyphens or apostrophes, or an initial.
+_NAME = r"\p{Lu}(?:\.|\p{L}++(?:['\u2019-]\p{L}++)*+)"
+
+#: Further candidates: long keys of letters and digits, social security numbers, titled names; then
+#: what has a listed prefix or surname, or follows a cue.  Only names have no digits.
 OTHER_PATTERNS = {
-    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+",
+    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+"
+    r"|(?<![A-Za-z0-9_-])(?:(?:sk|pk|ghp|gho|xox[bp])[_-]|AKIA)(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+"
+    r"|(?<=[\x20:=\x22'])(?<=\b(?i:password|passwd|secret|token|key)\x20?[:=]\x20?[\x22']?)(?=[^\s0-9\x22',;<>]*+[0-9])[^\s\x22',;<>]{6,}+",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof)\b\.?\x20\p{Lu}\p{L}++",
+    "name": rf"\b(?:{_TITLE})++{_NAME}(?:\x20{_NAME})*+"
+    rf"|(?<=[\x20:=])(?<=\b(?i:name)\x20?[:=]\x20?){_NAME}(?:\x20{_NAME})*+"
+    rf"|(?<![\p{{L}}'-])(?:(?!(?:Dear|The|And|But|For|With|From)\b){_NAME}\x20){{0,2}}(?:{_SURNAMES})(?![\p{{L}}0-9])",
 }
 
 _CONTEXT = 30
@@ -58,7 +69,7 @@ GAZETTEERS = {
     "phone": (r"^\+(?:1|7|2[07]|3[0-469]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])", r"^\+0"),
     "secret": (r"^(?:sk|pk|ghp|gho|AKIA|xox[bp])[_-]?", r"^(?:sha|md5|uuid|isbn|img|http)"),
     "ssn": (r"^(?:[0-6][0-9]{2}|7[0-6][0-9])-", r"^078-05-1120$"),
-    "name": (r"\b(?:Smith|Jones|Brown|Miller|Davis|Garcia|Martin|Weber|Schmidt|Dubois|Bernard)$", r"\b(?:Who|Strange|Pepper)$"),
+    "name": (rf"\b(?:{_SURNAMES})$|^{_TITLE}(?!.*\b(?:Who|Strange|Pepper)$)", r"\b(?:Who|Strange|Pepper)$"),
 }
 CUES = (
     r"(?i)(?:e-?mail|contact|phone|call|tel|mobile|card|visa|address|token|secret|password|passwd|key|ssn|security|account|name|dear)\W{0,3}(?:\w+\W+)?$",
@@ -82,7 +93,7 @@ def _matches(text: Column, kind: Column, pattern: str) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), first, add, lambda state: state["found"])
 
     def kind_of(value: Column) -> Column:
-        return kind if kind is not None else F.when(value.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "ssn").when(value.contains(" "), "name").otherwise("secret")
+        return kind if kind is not None else F.when(value.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "ssn").when(value.rlike("[0-9]"), "secret").otherwise("name")
 
     none = F.array().cast(f"array<{_SPAN}>")
     return let(
