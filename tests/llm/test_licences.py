@@ -28,6 +28,12 @@ def test_places_and_labels(spark):
     assert licences.find_licences(df.limit(0)).count() == 0
 
 
+def test_long_expressions_are_read_to_the_end_of_their_line():
+    """Made-up text with two tags, the first with a very long expression."""
+    text = "é x\n# SPDX-License-Identifier: " + "GPL-2.0-only OR " * 200 + "Apache-2.0\n\n SPDX-License-Identifier : ISC\r\nMIT"
+    assert licences.scan_text(text, licences._automaton())[5:] == (["apache-2.0", "gpl-2.0-only", "isc"], 1.0)
+
+
 @pytest.mark.parametrize(
     ("expression", "score"),
     [

@@ -40,7 +40,7 @@ NOTICES = {
     "public domain": "public-domain",
 }
 TAG = "spdx license identifier"
-_TAG = re.compile(r"SPDX-License-Identifier\s*:\s*([^\r\n]{1,1000})", re.IGNORECASE)
+_EXPRESSION = re.compile(rb"\s*:\s*([^\r\n]+)")
 
 #: How freely works under a licence may be reused, by the start of its label; the longest start counts.
 FREEDOM = {
@@ -109,23 +109,36 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
+def _expressions(text: bytes, tags: list[int]) -> Iterator[str]:
+    """What follows each tag up to the end of its line; ``tags`` are the places of their first words, in order."""
+    words = enumerate(re.finditer(rb"[^ ]+", text.translate(_WORDS)))
+    read = 0
+    for tag in tags:
+        last = next(word for i, word in words if i == tag + TAG.count(" "))
+        found = _EXPRESSION.match(text, last.end()) if last.end() > read else None
+        if found:
+            read = found.end()
+            yield found[1].decode()
+
+
 def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple[int, int, int | None, int | None, list[str], list[str], float]:
     """``(n_words, n_base, first_word, last_word, base_labels, labels, score)`` of one text."""
-    words = text.encode().translate(_WORDS).split()
+    encoded = text.encode()
+    words = encoded.translate(_WORDS).split()
     joined = f" {b' '.join(words).decode()} "
-    places, base, labels, scores = [], set(), set(), []
+    places, tags, base, labels, scores = [], [], set(), set(), []
     for end, phrase in automaton.iter(joined):
         if phrase == TAG:
+            tags.append(joined.count(" ", 0, end - len(phrase) - 1))
             continue
         if phrase in BASE_PHRASES:
             places.append(joined.count(" ", 0, end - len(phrase) - 1))
             base.add(BASE_PHRASES[phrase])
         labels.add(NOTICES.get(phrase) or BASE_PHRASES[phrase])
-    if "spdx" in joined:
-        for match in _TAG.finditer(text):
-            named, score = evaluate(match[1])
-            labels |= named
-            scores.append(score)
+    for expression in _expressions(encoded, tags):
+        named, score = evaluate(expression)
+        labels |= named
+        scores.append(score)
     # A longer name that contains another decides: a CC BY-NC notice is no CC BY notice.
     plain = {x for x in labels if not any(y != x and (y.startswith(f"{x}-") or y.endswith(x)) for y in labels)}
     scores += [freedom(x) for x in plain] if not scores else []
