@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripwright.llm import (
     byte_bpe,
     decontamination,
+    language_model,
     licences,
     near_duplicates,
     personal_data,
@@ -122,3 +123,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [counted(kind) for kind in personal_data.BASE_PATTERNS]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model of the others; a seventh of the ids is held out of the model."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = language_model.train_language_model(documents.where(~held_out))
+    scored = language_model.score_texts(documents, model).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
