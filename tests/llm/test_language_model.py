@@ -14,7 +14,8 @@ from tripwright.llm import language_model as lm
 @given(st.lists(st.integers(0, 3) | st.integers(0, 3000), min_size=1, max_size=300))
 def test_pointers_are_read_back(gaps):
     values = np.cumsum(gaps)
-    assert (lm.EliasFano.of(values).at(np.arange(len(values))) == values).all()
+    first, following = lm.EliasFano.of(values).pairs(np.arange(len(values) - 1))
+    assert (first == values[:-1]).all() and (following == values[1:]).all()
 
 
 def tokens(text):

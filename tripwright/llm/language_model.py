@@ -53,8 +53,9 @@ def quantise(p: np.ndarray) -> np.ndarray:
 class EliasFano:
     """A non-decreasing sequence: low bytes as they are, the rest as gaps in a row of bits."""
 
-    def __init__(self, low: np.ndarray, bits: np.ndarray, ones: np.ndarray):
-        self.low, self.bits, self.ones = low, bits, ones
+    def __init__(self, low: np.ndarray, bits: np.ndarray, ones: np.ndarray, words: np.ndarray):
+        """``ones`` counts those before each word of bits; ``words`` has the word of every 64th one."""
+        self.low, self.bits, self.ones, self.words = low, bits, ones, words
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -67,23 +68,38 @@ class EliasFano:
         row[places] = 1
         bits = np.packbits(row, bitorder="little").view(np.uint64)
         counts = np.bitwise_count(bits).astype(np.int64)
-        return cls(low, bits, np.cumsum(counts) - counts)
+        return cls(low, bits, np.cumsum(counts) - counts, (places[::64] // 64).astype(np.int64))
 
-    def at(self, places: np.ndarray) -> np.ndarray:
-        """The values at the given places."""
-        word = np.searchsorted(self.ones, places, "right") - 1
-        left, rest, bit = self.bits[word], (places - self.ones[word]).astype(np.uint64), np.zeros(len(places), np.int64)
+    def _value(self, places: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        values = bit - places
+        for row in self.low[::-1]:
+            values = values << 8 | row[places]
+        return values
+
+    def pairs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at the given places and those that follow them, which must exist."""
+        word = self.words[places >> 6]
+        last = len(self.ones) - 1
+        behind = np.flatnonzero(self.ones[np.minimum(word + 1, last)] <= places)
+        word[behind] = np.searchsorted(self.ones, places[behind], "right") - 1
+        whole = self.bits[word]
+        left, rest, bit = whole, (places - self.ones[word]).astype(np.uint8), np.zeros(len(places), np.uint8)
         for half in (32, 16, 8, 4, 2, 1):  # halve the word that holds the one looked for
             lower = left & np.uint64((1 << half) - 1)
-            ones = np.bitwise_count(lower).astype(np.uint64)
+            ones = np.bitwise_count(lower)
             above = rest >= ones
             left = np.where(above, left >> np.uint64(half), lower)
-            rest = np.where(above, rest - ones, rest)
-            bit += half * above
-        values = 64 * word + bit - places
-        for row in self.low[::-1]:
-            values = values << 8 | row[places]
-        return values
+            rest -= ones * above
+            bit += np.uint8(half) * above
+        first = 64 * word + bit
+        later = whole >> bit.astype(np.uint64) >> np.uint64(1)
+        following = first + 1 + np.bitwise_count((later & (~later + np.uint64(1))) - np.uint64(1))
+        beyond = np.flatnonzero(later == 0)
+        if len(beyond):  # the next one is the first of a later word
+            word = np.searchsorted(self.ones, places[beyond] + 1, "right") - 1
+            whole = self.bits[word]
+            following[beyond] = 64 * word + np.bitwise_count((whole & (~whole + np.uint64(1))) - np.uint64(1))
+        return self._value(places, first), self._value(places + 1, following)
 
 
 def _write(folder: str, arrays: dict[str, np.ndarray]) -> str:
@@ -111,7 +127,7 @@ def _read(address: str) -> dict[str, np.ndarray]:
 
 def _pointers(file: dict[str, np.ndarray]) -> EliasFano:
     n = int(file["size"][0])
-    return EliasFano(file["low"].reshape(-1, n), file["bits"], file["ones"])
+    return EliasFano(file["low"].reshape(-1, n), file["bits"], file["ones"], file["places"])
 
 
 @dataclass(frozen=True)
@@ -166,7 +182,7 @@ class LanguageModel:
             for places, file, origin, start in level.each(contexts, contexts >= 0):
                 pointers, followers = _pointers(file), file["words"]
                 context = contexts[places] - origin
-                low, end = pointers.at(context), pointers.at(context + 1)
+                low, end = pointers.pairs(context)
                 weight[places] = np.where(low < end, _VALUES[file["weights"][context]], 1.0)
                 wanted, high, apart = words[places], end.copy(), np.flatnonzero(low < end)
                 while len(apart):  # the first follower that isn't smaller
@@ -297,7 +313,7 @@ def _of_followers(width: int, distinct: int, dtype: np.dtype) -> Callable[[int,
         with np.errstate(invalid="ignore"):
             weights = quantise(np.where(totals > 0, DISCOUNT * np.diff(starts) / np.maximum(totals, 1), 1.0))
         return {
-            "size": np.array([len(starts)]), "low": pointers.low.ravel(), "bits": pointers.bits, "ones": pointers.ones,
+            "size": np.array([len(starts)]), "low": pointers.low.ravel(), "bits": pointers.bits, "ones": pointers.ones, "places": pointers.words,
             "words": (keys % distinct).astype(dtype), "chances": quantise((counts - DISCOUNT) / totals[contexts]), "weights": weights,
         }
 
