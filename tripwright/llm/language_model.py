@@ -9,7 +9,7 @@ logarithm of its smoothed probability and one byte a context's weight for shorte
 Smoothing is interpolated absolute discounting: ``p(w | context) = max(count - D, 0) / total + weight *
 p(w | shorter context)``, down to equal chances for all words and one unknown one.
 
-A level is cut into files of consecutive contexts, of a few million n-grams each however large the
+A level is cut into files of consecutive contexts, of about a million n-grams each however large the
 corpus; tasks map them into memory where the shared folder allows it, so what is read stays small.
 A context's followers are summed up before they are sent and number no more than there are words.
 """
@@ -33,9 +33,11 @@ from tripwright.llm.textarrays import BLANKS, find_words, slices
 from tripwright.storage import Workspace, join
 
 DISCOUNT = 0.75
-#: N-grams that a file holds about, before equal ones are summed up, and those that a task sums up at once.
-NGRAMS_IN_FILE = 4_000_000
+#: N-grams that a file holds about, before equal ones are summed up, those that a task sums up at once,
+#: and the bytes of text that it looks up at once.
+NGRAMS_IN_FILE = 1_000_000
 SUMMED_AT_ONCE = 2_000_000
+TEXT_AT_ONCE = 1 << 20
 #: Stands for the end of a text; a hash of a word equals it by a chance of 1 in 10^18.
 END = 0x5DEECE66D1234567
 _HASHES = 2**63 - 1
@@ -223,7 +225,7 @@ def _count(df: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_AT_ONCE):
                 waiting.append(keys(part.column("text")))
                 if sum(map(len, waiting)) >= SUMMED_AT_ONCE:
                     yield summed(waiting)
@@ -259,7 +261,7 @@ def _write_level(counted: DataFrame, folder: str, width: int, distinct: int, bui
             yield written()
 
     ordered = counted.repartition(F.expr(f"key div {step}L")).sortWithinPartitions("key")
-    files, size, listed = {}, 0, ordered.mapInArrow(run, "number long, file string, size long").collect()  # one row for millions of n-grams
+    files, size, listed = {}, 0, ordered.mapInArrow(run, "number long, file string, size long").collect()  # one row for a million n-grams
     for row in sorted(listed, key=lambda row: row.number):
         files[row.number] = (row.file, size)
         size += row.size
@@ -329,7 +331,7 @@ def score_texts(df: DataFrame, model: LanguageModel, id_column: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_AT_ONCE):
                 hashes, first = _tokens(part.column("text"))
                 words, counts = model.look_up(hashes)
                 base = np.log10((counts + 1) / (model.tokens + model.distinct + 1))
