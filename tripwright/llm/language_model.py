@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from tripwright.llm.files import open_folder
 from tripwright.llm.textarrays import BLANKS, find_words, slices
-from tripwright.storage import Workspace, join
+from tripwright.storage import join, shared_folder
 
 DISCOUNT = 0.75
 #: N-grams that a file holds about, before equal ones are summed up, those that a task sums up at once,
@@ -166,8 +166,13 @@ class LanguageModel:
         """Numbers of words (-1 if unknown) and their counts."""
         numbers, counts = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
         for places, file, _, start in self.words.each(hashes, np.ones(len(hashes), bool)):
-            at = np.minimum(np.searchsorted(file["words"], hashes[places]), len(file["words"]) - 1)
-            known = file["words"][at] == hashes[places]
+            wanted, known_words = hashes[places], file["words"]
+            # Hashes are spread evenly, so a word is near the start of its part of their range.
+            at = file["parts"][(wanted % self.words.width) // int(file["step"][0])].astype(np.int64)
+            behind = np.arange(len(at))
+            while len(behind := behind[known_words[at[behind]] < wanted[behind]]):
+                at[behind] += 1
+            known = known_words[at] == wanted
             numbers[places[known]], counts[places[known]] = start + at[known], file["counts"][at[known]]
         return numbers, counts
 
@@ -186,13 +191,15 @@ class LanguageModel:
                 context = contexts[places] - origin
                 low, end = pointers.pairs(context)
                 weight[places] = np.where(low < end, _VALUES[file["weights"][context]], 1.0)
-                wanted, high, apart = words[places], end.copy(), np.flatnonzero(low < end)
-                while len(apart):  # the first follower that isn't smaller
-                    middle = (low[apart] + high[apart]) // 2
-                    smaller = followers[middle] < wanted[apart]
-                    low[apart] = np.where(smaller, middle + 1, low[apart])
-                    high[apart] = np.where(smaller, high[apart], middle)
-                    apart = apart[low[apart] < high[apart]]
+                wanted = words[places]
+                left, lower, upper, sought = np.arange(len(low)), low, end, wanted
+                while len(left):  # the first follower that isn't smaller
+                    middle = (lower + upper) >> 1
+                    smaller = followers[np.minimum(middle, len(followers) - 1)] < sought
+                    lower, upper = np.where(smaller, middle + 1, lower), np.where(smaller, upper, middle)
+                    more = lower < upper
+                    low[left] = lower
+                    left, lower, upper, sought = left[more], lower[more], upper[more], sought[more]
                 hit = np.flatnonzero(low < end)
                 hit = hit[followers[low[hit]] == wanted[hit]]
                 before[places[hit]] = start + low[hit]
@@ -214,13 +221,18 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, words.first + np.arange(len(words.first))
 
 
-def _count(df: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """``(key, n)``: how often keys occur, summed up within tasks; equal keys of several tasks stay apart."""
+def _count(df: DataFrame, keys: Callable[[pa.Array], np.ndarray], step: int) -> DataFrame:
+    """How often keys occur, summed up within tasks: ``(number, keys, counts)``.
+
+    Each row packs the ordered keys from ``number * step`` on; other rows may hold the same ones.
+    """
 
     def summed(waiting: list[np.ndarray]) -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(waiting), return_counts=True)
         waiting.clear()
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["key", "n"])
+        edges = np.flatnonzero(np.diff(found // step, prepend=-1, append=-1))
+        packed = [pa.array([values[low:high].tobytes() for low, high in zip(edges[:-1], edges[1:], strict=True)], pa.binary()) for values in (found, counts.astype(np.int32))]
+        return pa.RecordBatch.from_arrays([pa.array(found[edges[:-1]] // step), *packed], ["number", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -229,43 +241,50 @@ def _count(df: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFrame:
                 waiting.append(keys(part.column("text")))
                 if sum(map(len, waiting)) >= SUMMED_AT_ONCE:
                     yield summed(waiting)
-        if waiting:
+        if sum(map(len, waiting)):
             yield summed(waiting)
 
-    return df.mapInArrow(run, "key long, n long")
+    return df.mapInArrow(run, "number long, keys binary, counts binary")
+
 
+def _merged(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of several rows in order, each once, with its summed count."""
+    found, numbers = np.frombuffer(b"".join(keys), np.int64), np.frombuffer(b"".join(counts), np.int32)
+    order = np.argsort(found, kind="stable")
+    found = found[order]
+    begins = np.flatnonzero(np.diff(found, prepend=-1))
+    return found[begins], np.add.reduceat(numbers[order], begins, dtype=np.int64)
 
-def _write_level(counted: DataFrame, folder: str, width: int, distinct: int, build: Callable[[int, np.ndarray, np.ndarray], dict]) -> Level:
-    """Sum up the counts of each file's keys and write it; ``key // distinct`` is the context."""
-    step = width * distinct
+
+def _write_level(counted: DataFrame, folder: str, width: int, build: Callable[[int, np.ndarray, np.ndarray], dict]) -> tuple[Level, int]:
+    """Write one file for each number in ``counted``; returns the level and the sum of all counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, waiting = None, []
+        number, keys, counts = None, [], []
 
         def written() -> pa.RecordBatch:
-            keys, counts = (np.concatenate(x) for x in zip(*waiting, strict=True))
-            begins = np.flatnonzero(np.diff(keys, prepend=-1))
-            name = _write(folder, build(number * width, keys[begins], np.add.reduceat(counts, begins)))
-            waiting.clear()
-            return pa.RecordBatch.from_pylist([{"number": number, "file": name, "size": len(begins)}])
+            found, sums = _merged(keys, counts)
+            keys.clear()
+            counts.clear()
+            return pa.RecordBatch.from_pylist([{"number": number, "file": _write(folder, build(number * width, found, sums)), "size": len(found), "total": int(sums.sum())}])
 
         for batch in batches:
-            keys, counts = batch.column("key").to_numpy(), batch.column("n").to_numpy()
-            edges = np.flatnonzero(np.diff(keys // step, prepend=-1, append=-1))
-            for low, high in zip(edges[:-1], edges[1:], strict=True):
-                if waiting and keys[low] // step != number:
+            for row in range(batch.num_rows):
+                following = batch.column("number")[row].as_py()
+                if keys and following != number:
                     yield written()
-                number = int(keys[low] // step)
-                waiting.append((keys[low:high], counts[low:high]))
-        if waiting:
+                number = following
+                keys.append(batch.column("keys")[row].as_py())
+                counts.append(batch.column("counts")[row].as_py())
+        if keys:
             yield written()
 
-    ordered = counted.repartition(F.expr(f"key div {step}L")).sortWithinPartitions("key")
-    files, size, listed = {}, 0, ordered.mapInArrow(run, "number long, file string, size long").collect()  # one row for a million n-grams
-    for row in sorted(listed, key=lambda row: row.number):
+    ordered = counted.repartition("number").sortWithinPartitions("number")
+    files, size, total = {}, 0, 0
+    for row in sorted(ordered.mapInArrow(run, "number long, file string, size long, total long").collect()):  # one row for a million n-grams
         files[row.number] = (row.file, size)
-        size += row.size
-    return Level(folder, width, files, size)
+        size, total = size + row.size, total + row.total
+    return Level(folder, width, files, size), total
 
 
 def train_language_model(df: DataFrame, order: int = 3, text_column: str = "text") -> LanguageModel:
@@ -274,23 +293,26 @@ def train_language_model(df: DataFrame, order: int = 3, text_column: str = "text
     A null text is empty; an empty one still has its end.  Without any text, all chances are 1.
     """
     texts = df.select(F.col(text_column).alias("text"))
-    work = Workspace(df.sparkSession, "language-model")
-    counted = work.store(_count(texts, lambda column: _tokens(column)[0]).groupBy("key").agg(F.sum("n").alias("n")), "words")
-    tokens, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    def of_words(_: int, keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        return {"words": keys, "counts": counts}
-
-    words = _write_level(counted, join(work.folder, "level-1"), _HASHES // (distinct // NGRAMS_IN_FILE + 1), 1, of_words)
-    work.drop("words")
+    folder = join(shared_folder(df.sparkSession), f"language-model-{uuid.uuid4().hex[:12]}")
+    characters = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    width = _HASHES // (characters // (8 * NGRAMS_IN_FILE) + 1)
+
+    def of_words(origin: int, keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        step = width // len(keys) + 1
+        parts = np.minimum(np.searchsorted(keys - origin, np.arange(len(keys)) * step), len(keys) - 1)
+        # The last word is followed by one that no hash exceeds.
+        return {"words": np.append(keys, _HASHES), "counts": np.append(counts, 0), "parts": parts.astype(np.uint32), "step": np.array([step])}
+
+    words, tokens = _write_level(_count(texts, lambda column: _tokens(column)[0], width), join(folder, "level-1"), width, of_words)
+    distinct = words.size
     model = LanguageModel(words, (), tokens, distinct)
     for depth in range(2, order + 1 if tokens else 2):
         contexts = distinct + 1 if depth == 2 else model.levels[-1].size
         if contexts * distinct >= _HASHES:
             raise OverflowError("more pairs of a context and a word than 64 bits can number")
         width = -(-contexts // (tokens // NGRAMS_IN_FILE + 1))
-        counted = _count(texts, lambda column, model=model: _followers(model, column))
-        level = _write_level(counted, join(work.folder, f"level-{depth}"), width, distinct, _of_followers(width, distinct, np.min_scalar_type(distinct)))
+        counted = _count(texts, lambda column, model=model: _followers(model, column), width * distinct)
+        level, _ = _write_level(counted, join(folder, f"level-{depth}"), width, _of_followers(width, distinct, np.min_scalar_type(distinct)))
         model = LanguageModel(words, (*model.levels, level), tokens, distinct)
     return model
 
