@@ -224,15 +224,22 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count(df: DataFrame, keys: Callable[[pa.Array], np.ndarray], step: int) -> DataFrame:
     """How often keys occur, summed up within tasks: ``(number, keys, counts)``.
 
-    Each row packs the ordered keys from ``number * step`` on; other rows may hold the same ones.
+    Each row packs the ordered keys from ``number * step`` on, as the gaps before them; other rows may
+    hold the same ones.
     """
 
+    def gaps(number: int, keys: np.ndarray) -> bytes:
+        between = np.diff(keys, prepend=number * step)
+        return between.astype(np.min_scalar_type(between.max())).tobytes()
+
     def summed(waiting: list[np.ndarray]) -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(waiting), return_counts=True)
         waiting.clear()
         edges = np.flatnonzero(np.diff(found // step, prepend=-1, append=-1))
-        packed = [pa.array([values[low:high].tobytes() for low, high in zip(edges[:-1], edges[1:], strict=True)], pa.binary()) for values in (found, counts.astype(np.int32))]
-        return pa.RecordBatch.from_arrays([pa.array(found[edges[:-1]] // step), *packed], ["number", "keys", "counts"])
+        numbers, parts = found[edges[:-1]] // step, list(zip(edges[:-1], edges[1:], strict=True))
+        keys_of = [gaps(int(number), found[low:high]) for number, (low, high) in zip(numbers, parts, strict=True)]
+        counts_of = [counts[low:high].astype(np.int32).tobytes() for low, high in parts]
+        return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(keys_of, pa.binary()), pa.array(counts_of, pa.binary())], ["number", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -247,23 +254,24 @@ def _count(df: DataFrame, keys: Callable[[pa.Array], np.ndarray], step: int) ->
     return df.mapInArrow(run, "number long, keys binary, counts binary")
 
 
-def _merged(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _merged(first: int, keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The keys of several rows in order, each once, with its summed count."""
-    found, numbers = np.frombuffer(b"".join(keys), np.int64), np.frombuffer(b"".join(counts), np.int32)
+    found = np.concatenate([first + np.cumsum(np.frombuffer(k, f"u{4 * len(k) // len(n)}"), dtype=np.int64) for k, n in zip(keys, counts, strict=True)])
+    numbers = np.frombuffer(b"".join(counts), np.int32)
     order = np.argsort(found, kind="stable")
     found = found[order]
     begins = np.flatnonzero(np.diff(found, prepend=-1))
     return found[begins], np.add.reduceat(numbers[order], begins, dtype=np.int64)
 
 
-def _write_level(counted: DataFrame, folder: str, width: int, build: Callable[[int, np.ndarray, np.ndarray], dict]) -> tuple[Level, int]:
+def _write_level(counted: DataFrame, step: int, number_of_files: int, folder: str, width: int, build: Callable[[int, np.ndarray, np.ndarray], dict]) -> tuple[Level, int]:
     """Write one file for each number in ``counted``; returns the level and the sum of all counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, keys, counts = None, [], []
 
         def written() -> pa.RecordBatch:
-            found, sums = _merged(keys, counts)
+            found, sums = _merged(number * step, keys, counts)
             keys.clear()
             counts.clear()
             return pa.RecordBatch.from_pylist([{"number": number, "file": _write(folder, build(number * width, found, sums)), "size": len(found), "total": int(sums.sum())}])
@@ -279,7 +287,7 @@ def _write_level(counted: DataFrame, folder: str, width: int, build: Callable[[i
         if keys:
             yield written()
 
-    ordered = counted.repartition("number").sortWithinPartitions("number")
+    ordered = counted.repartition(number_of_files, "number").sortWithinPartitions("number")
     files, size, total = {}, 0, 0
     for row in sorted(ordered.mapInArrow(run, "number long, file string, size long, total long").collect()):  # one row for a million n-grams
         files[row.number] = (row.file, size)
@@ -295,7 +303,8 @@ def train_language_model(df: DataFrame, order: int = 3, text_column: str = "text
     texts = df.select(F.col(text_column).alias("text"))
     folder = join(shared_folder(df.sparkSession), f"language-model-{uuid.uuid4().hex[:12]}")
     characters = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    width = _HASHES // (characters // (8 * NGRAMS_IN_FILE) + 1)
+    number_of_files = characters // (8 * NGRAMS_IN_FILE) + 1
+    width = _HASHES // number_of_files
 
     def of_words(origin: int, keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         step = width // len(keys) + 1
@@ -303,16 +312,16 @@ def train_language_model(df: DataFrame, order: int = 3, text_column: str = "text
         # The last word is followed by one that no hash exceeds.
         return {"words": np.append(keys, _HASHES), "counts": np.append(counts, 0), "parts": parts.astype(np.uint32), "step": np.array([step])}
 
-    words, tokens = _write_level(_count(texts, lambda column: _tokens(column)[0], width), join(folder, "level-1"), width, of_words)
-    distinct = words.size
+    words, tokens = _write_level(_count(texts, lambda column: _tokens(column)[0], width), width, number_of_files, join(folder, "level-1"), width, of_words)
+    distinct, number_of_files = words.size, tokens // NGRAMS_IN_FILE + 1
     model = LanguageModel(words, (), tokens, distinct)
     for depth in range(2, order + 1 if tokens else 2):
         contexts = distinct + 1 if depth == 2 else model.levels[-1].size
         if contexts * distinct >= _HASHES:
             raise OverflowError("more pairs of a context and a word than 64 bits can number")
-        width = -(-contexts // (tokens // NGRAMS_IN_FILE + 1))
+        width = -(-contexts // number_of_files)
         counted = _count(texts, lambda column, model=model: _followers(model, column), width * distinct)
-        level, _ = _write_level(counted, join(folder, f"level-{depth}"), width, _of_followers(width, distinct, np.min_scalar_type(distinct)))
+        level, _ = _write_level(counted, width * distinct, number_of_files, join(folder, f"level-{depth}"), width, _of_followers(width, distinct, np.min_scalar_type(distinct)))
         model = LanguageModel(words, (*model.levels, level), tokens, distinct)
     return model
 
