@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tripwright.datasets import GREEN, YELLOW
 from tripwright.plans import lake
+from tripwright.sinks.lake import register_external_table
+from tripwright.sinks.publishes import UnknownPublishError
 from tripwright.sources.parquet import MissingMonthError, SchemaDriftError, monthly_paths
 
 
@@ -115,7 +117,7 @@ def test_register_reregister_republish_and_counts(spark, data_dir, scratch, data
     lake.yellow_year_to_lake(spark, reissued, f"{scratch}/lake-b", table=f"{database}.other", months=(3, 11))
     moved = lake.reregister_external_table(spark, table, lake.lake_folder(f"{scratch}/lake-b", YELLOW))
     assert multiset(moved) == multiset(reissues)
-    assert spark.read.parquet(lake.lake_folder(f"{scratch}/lake", YELLOW)).count() == expected.count()
+    assert multiset(lake.read_lake_as_of(spark, YELLOW, f"{scratch}/lake", 3)) == multiset(expected)
     listed = lake.register_lake_tables(
         spark,
         {f"{database}.y1": (lake.lake_folder(f"{scratch}/lake", YELLOW), True),
@@ -162,8 +164,6 @@ def test_zone_lines_fetched_by_url_parse_like_the_file(spark, scratch):
 
 
 def test_registration_never_drops_a_managed_table(spark, scratch, database):
-    from tripwright.sinks.lake import register_external_table
-
     table = f"{database}.kept"
     spark.range(3).write.saveAsTable(table)
     spark.range(2).write.parquet(f"{scratch}/other")
@@ -201,3 +201,58 @@ def test_missing_months_and_emptied_reissues(spark, data_dir, scratch, database)
     left = lake.republish_months(spark, GREEN, {"2022-02": empty}, f"{scratch}/lake", table, strict=False)
     assert {r.source_month for r in left.select("source_month").distinct().collect()} == {"2022-01"}
     assert left.count() == trips.where("source_month = '2022-01'").count()
+
+
+def test_later_publishes_keep_every_column_and_month(spark, data_dir, scratch, database):
+    green = spark.read.parquet(os.path.join(data_dir, "sf0.001", "green_trips.parquet"))
+    table, root = f"{database}.g", f"{scratch}/lake"
+    january, july = (green.where(F.col("source_month") == m).drop("source_month") for m in ("2022-01", "2022-07"))
+    files = {"2022-01": f"{scratch}/{GREEN.month_file(2022, 1)}", "2022-07": f"{scratch}/{GREEN.month_file(2022, 7)}"}
+    january.drop("ehail_fee").withColumn("tunnel_fee", F.lit(2).cast("bigint")).write.parquet(files["2022-01"])
+    july.withColumn("tunnel_fee", F.lit(0.5)).withColumn("note", F.lit("x")).write.parquet(files["2022-07"])
+    for order in ((1, 7), (7, 1)):
+        root = f"{scratch}/lake-{order[0]}"
+        for month in order:
+            published = lake.green_year_to_lake(spark, files, root, table=table, months=(month,))
+        assert {"ehail_fee", "tunnel_fee", "note"} < set(published.columns)
+        assert dict(published.dtypes)["tunnel_fee"] == "double"
+        got = {tuple(r) for r in published.select("source_month", "tunnel_fee", "note").distinct().collect()}
+        assert got == {("2022-01", 2.0, None), ("2022-07", 0.5, "x")}
+        assert published.count() == january.count() + july.count()
+        first = lake.read_lake_as_of(spark, GREEN, root, 1)
+        assert {r[0] for r in first.select("source_month").distinct().collect()} == {f"2022-{order[0]:02d}"}
+
+
+def test_a_differing_strict_month_fails_and_keeps_the_table(spark, data_dir, scratch, database):
+    trips, table = yellow_rows(spark, data_dir), f"{database}.y"
+    paths = write_months(spark, trips, YELLOW, f"{scratch}/in", months=(1, 2))
+    before = multiset(lake.yellow_year_to_lake(spark, paths, f"{scratch}/lake", table=table, months=(1,)))
+    other = f"{scratch}/other/{YELLOW.month_file(2022, 2)}"
+    spark.read.parquet(paths["2022-02"]).withColumn("passenger_count", F.col("passenger_count").cast("double")).write.parquet(other)
+    with pytest.raises(SchemaDriftError):
+        lake.yellow_year_to_lake(spark, {"2022-02": other}, f"{scratch}/lake", table=table, months=(2,))
+    assert multiset(spark.table(table)) == before
+    # The failed publish took no number, and a month that wasn't asked for isn't published.
+    lake.yellow_year_to_lake(spark, paths, f"{scratch}/lake", table=table, months=(1,))
+    assert multiset(lake.read_lake_as_of(spark, YELLOW, f"{scratch}/lake", 2)) == before
+    with pytest.raises(UnknownPublishError):
+        lake.read_lake_as_of(spark, YELLOW, f"{scratch}/lake", 3)
+
+
+def test_a_name_moves_in_one_step_and_old_definitions_go(spark, scratch, database):
+    table = f"{database}.moving"
+    for n in range(1, 5):
+        spark.range(n).write.parquet(f"{scratch}/v{n}")
+        assert register_external_table(spark, table, f"{scratch}/v{n}", partitioned=False).count() == n
+    names = {t.name for t in spark.catalog.listTables(database)}
+    assert len(names) == 3 and "moving" in names
+    assert spark.read.parquet(f"{scratch}/v1").count() == 1
+
+
+def test_month_folders_without_a_record_are_taken_over(spark, data_dir, scratch, database):
+    trips = yellow_rows(spark, data_dir)
+    folder = lake.lake_folder(f"{scratch}/lake", YELLOW)
+    trips.where("source_month < '2022-03'").write.partitionBy("source_month").parquet(folder)
+    paths = write_months(spark, trips, YELLOW, f"{scratch}/in", months=(3,))
+    published = lake.republish_months(spark, YELLOW, paths, f"{scratch}/lake", f"{database}.y")
+    assert multiset(published) == multiset(trips.where("source_month < '2022-04'"))

@@ -3,15 +3,13 @@
 ``year_to_lake`` is the core job: check that every monthly file of the year exists (and,
 for yellow trips, that every month has exactly the first month's schema) before anything is
 written; read all months with one scan per schema; write them under
-``<root>/raw/<dataset>`` partitioned by the month of the file each row came from; and
-register an external table over the folder.  The whole job is scan -> union -> write with no
+``<root>/raw/<dataset>`` partitioned by the month of the file each row came from, as the data
+set's next numbered publish; and register an external table over it.  The whole job is scan -> union -> write with no
 shuffle, so it scales with the number of input splits.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +18,8 @@ from pyspark.sql import types as T
 
 from tripwright.datasets import GREEN, MONTH_COLUMN, YELLOW, ZONES, DatasetSpec
 from tripwright.functions.values import checked_bigint
-from tripwright.sinks.lake import publish_months, publish_new_folder, register_external_table
-from tripwright.sinks.tables import fit_to_schema
+from tripwright.sinks.lake import new_version_name, publish_new_folder, register_external_table
+from tripwright.sinks.publishes import find_publish, publish_months, read_publish
 from tripwright.sources.csv import read_csv_text
 from tripwright.sources.parquet import (
     MissingMonthError,
@@ -66,15 +64,23 @@ def year_to_lake(
     """Publish a year of monthly files and return the rows read back through the table.
 
     ``source`` is the folder holding the monthly files or an explicit ``{month: path}``; either
-    way a missing month fails before anything is written.
+    way a missing month fails before anything is written, and months not asked for stay as they are.
     """
     wanted = [month_label(year, month) for month in months]
     paths = monthly_paths(spec, source, year, months) if isinstance(source, str) else dict(source)
     if missing := [month for month in wanted if month not in paths]:
         raise MissingMonthError(f"{spec.name}: no file for {', '.join(missing)}")
-    rows = read_months(spark, spec, paths, strict)
-    folder = lake_folder(root, spec)
-    publish_months(rows, folder)
+    return _publish(spark, spec, {month: paths[month] for month in wanted}, root, table, strict)
+
+
+def _publish(spark: SparkSession, spec: DatasetSpec, paths: Mapping[str, str], root: str, table: str | None, strict: bool) -> DataFrame:
+    """Publish the months of ``paths`` and return the data set read through its table."""
+    rows, folder = read_months(spark, spec, paths, strict), lake_folder(root, spec)
+    if not strict:  # a known column that these months lack belongs to the data set all the same
+        absent = [f for f in spec.lake_schema().fields if f.name not in rows.columns]
+        rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
+        rows = rows.select(*spec.lake_schema().fieldNames()[:-1], *[c for c in rows.columns if not spec.is_known(c)])
+    publish_months(rows, folder, paths, same_schema=strict)
     return register_external_table(spark, table or spec.external_table, folder)
 
 
@@ -108,10 +114,6 @@ def read_zone_csv_as_written(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def new_version_name() -> str:
-    return f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-
-
 def zones_to_lake(
     spark: SparkSession, csv_path: str, root: str, table: str | None = None
 ) -> DataFrame:
@@ -159,28 +161,25 @@ def republish_months(
     *,
     strict: bool = True,
 ) -> DataFrame:
-    """Replace only the re-issued months of a published data set.
+    """Replace only the re-issued months of a published data set, as its next publish.
 
-    The re-issued files must have the published schema, or, unless ``strict``, columns that fit it
-    by name and type; one that the data set lacks fails the job.  A file without rows leaves its
-    month empty.  Dynamic partition overwrite swaps
-    in exactly their months at commit; all other months are not touched, a rerun gives the
-    same rows, and a failed run leaves the previous rows readable.
+    The re-issued files must have the published schema, or, unless ``strict``, columns that align
+    by name; new ones are added and types widened where they differ.  A file without rows leaves its
+    month empty.  Other months are not touched, a rerun gives the same rows, and a failed run leaves
+    the previous rows readable.
     """
-    table = table or spec.external_table
-    published = [f for f in spark.table(table).schema.fields if f.name != MONTH_COLUMN]
-    rows = read_months(spark, spec, reissued, strict)
-    got = [(f.name, f.dataType) for f in rows.schema.fields if f.name != MONTH_COLUMN]
-    want = [(f.name, f.dataType) for f in published]
-    if strict and got != want:
-        raise ValueError(f"re-issued files have schema {got}, the published data set has {want}")
-    if not strict:
-        rows = fit_to_schema(rows, spark.table(table).schema, table)
-    emptied = [month for month, path in reissued.items() if spark.read.parquet(path).isEmpty()]
-    publish_months(rows, lake_folder(root, spec), emptied)
-    spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    if find_publish(spark, lake_folder(root, spec)) is None:
+        raise FileNotFoundError(f"{spec.name} has no published months under {root}")
+    return _publish(spark, spec, reissued, root, table, strict)
+
+
+def read_lake_as_of(spark: SparkSession, spec: DatasetSpec, root: str, number: int, months: Iterable[str] | None = None) -> DataFrame:
+    """The rows that a data set held right after publish ``number``, whatever was published since.
+
+    A number that doesn't exist fails.  The current table stays as it is.
+    """
+    folder = lake_folder(root, spec)
+    return read_publish(spark, folder, find_publish(spark, folder, number), months)
 
 
 def read_lake_months(spark: SparkSession, table: str, months: Iterable[str]) -> DataFrame:

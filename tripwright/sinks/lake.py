@@ -1,35 +1,24 @@
-"""Publishing data sets to storage and registering them as external tables.
-
-Trip data sets are written partitioned by ``source_month`` with dynamic partition
-overwrite: a job replaces only the months it writes, the new files become visible at job
-commit, and a failed job leaves the previous months readable.  Each executor writes its own
-files straight to the target; no single file is assembled anywhere.
-"""
+"""Names for published data: external tables behind views that move to new data in one step."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripwright.datasets import MONTH_COLUMN
+from tripwright.sinks.publishes import find_publish
+from tripwright.storage import join
 
+_VERSION = r"_v[0-9]{8}t[0-9]{6}_[0-9a-f]{8}"
 
-def publish_months(df: DataFrame, folder: str, emptied: Iterable[str] = ()) -> None:
-    """Write ``df`` under ``folder`` partitioned by month, replacing only the months present.
 
-    ``emptied`` names months that are to hold no rows, which no row of ``df`` can say.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COLUMN)
-        .format("parquet")
-        .save(folder)
-    )
-    for month in emptied:
-        df.drop(MONTH_COLUMN).limit(0).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{MONTH_COLUMN}={month}")
+def new_version_name() -> str:
+    """A name that sorts by time, such as ``v20220301t120000_1f0c2a9b``."""
+    return f"v{time.strftime('%Y%m%dt%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:8]}"
 
 
 def publish_new_folder(df: DataFrame, folder: str) -> None:
@@ -41,13 +30,8 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def folder_schema(spark: SparkSession, location: str, partitioned: bool) -> T.StructType:
-    """Schema of a published folder; the month partition column is always a string."""
-    schema = spark.read.parquet(location).schema
-    if not partitioned:
-        return schema
-    fields = [f for f in schema.fields if f.name != MONTH_COLUMN]
-    return T.StructType(fields + [T.StructField(MONTH_COLUMN, T.StringType(), True)])
+def _quoted(path: str) -> str:
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def register_external_table(
@@ -58,27 +42,39 @@ def register_external_table(
     partitioned: bool = True,
     schema: T.StructType | None = None,
 ) -> DataFrame:
-    """(Re)register ``table`` over the Parquet folder ``location`` without copying data.
+    """Make ``table`` read the Parquet data at ``location``, copying and deleting no file.
 
-    An earlier external table of the same name is dropped first - its files stay where they
-    are - so the name always points at the new location; between the drop and the create the
-    name does not resolve for a moment, as the session catalog has no atomic replace for file
-    tables.  A managed table of that name is refused, since dropping it would delete its data.
-    Month partitions are recovered from the folder so every one of them is visible.
+    A new external table is defined over the files, for a data set of months over those of its latest
+    publish.  ``table`` is a view of it and is replaced in one step, so readers find either the old
+    data or the new and never a missing name.  The definition before stays for readers that have just
+    looked it up; older ones are dropped.  A managed table of that name is refused, since dropping it
+    would delete its data.
     """
-    schema = schema or folder_schema(spark, location, partitioned)
-    if spark.catalog.tableExists(table):
-        kind = spark.catalog.getTable(table).tableType
-        if kind and kind.upper() == "MANAGED":
-            raise ValueError(f"{table} is a managed table; dropping it would delete its data")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    quoted = location.replace("'", "\\'")
+    kind = (spark.catalog.getTable(table).tableType or "").upper() if spark.catalog.tableExists(table) else ""
+    if kind == "MANAGED":
+        raise ValueError(f"{table} is a managed table; dropping it would delete its data")
+    version = f"{table}_{new_version_name()}"
     if partitioned:
-        spark.sql(
-            f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet "
-            f"PARTITIONED BY (`{MONTH_COLUMN}`) LOCATION '{quoted}'"
-        )
-        spark.catalog.recoverPartitions(table)
+        publish = find_publish(spark, location)
+        if publish is None:
+            raise FileNotFoundError(f"{location} holds no published months")
+        spark.sql(f"CREATE TABLE {version} ({_ddl(schema or publish.full_schema())}) USING parquet PARTITIONED BY (`{MONTH_COLUMN}`) LOCATION {_quoted(location)}")
+        if publish.months:
+            months = " ".join(f"PARTITION (`{MONTH_COLUMN}` = {_quoted(month)}) LOCATION {_quoted(join(location, path))}" for month, path in publish.months.items())
+            spark.sql(f"ALTER TABLE {version} ADD {months}")
     else:
-        spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet LOCATION '{quoted}'")
+        spark.sql(f"CREATE TABLE {version} ({_ddl(schema or spark.read.parquet(location).schema)}) USING parquet LOCATION {_quoted(location)}")
+    if kind and kind != "VIEW":
+        spark.sql(f"DROP TABLE {table}")  # an external table from before names were views
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {version}")
+    _drop_old_versions(spark, table)
     return spark.table(table)
+
+
+def _drop_old_versions(spark: SparkSession, table: str, keep: int = 2) -> None:
+    """Drop all but the newest definitions behind a name; their files stay."""
+    database, _, name = table.replace("`", "").rpartition(".")
+    listed = spark.sql(f"SHOW TABLES {f'IN {database} ' if database else ''}LIKE '{name}_v*'").collect()
+    versions = sorted(row.tableName for row in listed if re.fullmatch(re.escape(name.lower()) + _VERSION, row.tableName.lower()))
+    for old in versions[:-keep]:
+        spark.sql(f"DROP TABLE IF EXISTS {f'{database}.' if database else ''}{old}")

@@ -91,7 +91,8 @@ def read_months_strict(
     return df.withColumn(MONTH_COLUMN, month_from_path(spec, F.col("_metadata.file_path")))
 
 
-def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
+def wider(a: T.DataType, b: T.DataType) -> T.DataType:
+    """A type that holds the values of both: numbers widen, anything else that differs becomes text."""
     if a == b or isinstance(b, T.NullType):
         return a
     if isinstance(a, T.NullType):
@@ -116,7 +117,7 @@ def merged_schema(spec: DatasetSpec, schemas: Iterable[T.StructType]) -> T.Struc
                 order.append(f.name)
                 types[f.name] = f.dataType
             else:
-                types[f.name] = _wider(types[f.name], f.dataType)
+                types[f.name] = wider(types[f.name], f.dataType)
     known = [c for c in spec.column_names if c in types]
     extra = [c for c in order if not spec.is_known(c)]
     fields = []

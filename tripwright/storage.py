@@ -32,6 +32,30 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in one step; one that exists already is an error and stays as it is."""
+    fs, hpath = _fs_and_path(spark, path)
+    staged = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex[:12]}.tmp")[1]
+    stream = fs.create(staged, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if fs.exists(hpath) or not fs.rename(staged, hpath):
+        fs.delete(staged, False)
+        raise FileExistsError(path)
+
+
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
