@@ -26,3 +26,8 @@ def parse_wall_clock(text: Column, column: str, fmt: str = TRIP_TIMESTAMP_FORMAT
     if fmt == TRIP_TIMESTAMP_FORMAT:
         checks = checks.when(~text.rlike(TRIP_TIMESTAMP_SHAPE), failure)
     return checks.otherwise(F.coalesce(parsed, failure))
+
+
+def wall_clock_or_null(text: Column) -> Column:
+    """The time that a text ``yyyy-MM-dd HH:mm:ss`` writes; NULL for another form or no real time."""
+    return F.when(text.rlike(TRIP_TIMESTAMP_SHAPE), text.try_cast("timestamp_ntz"))

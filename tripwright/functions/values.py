@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwright.functions.timestamps import wall_clock_or_null
+
 # The strings pandas' read_csv treats as missing by default (keep_default_na=True).
 PANDAS_NULL_TOKENS = (
     "",
@@ -60,21 +62,18 @@ def checked_double(text: Column, column: str) -> Column:
     )
 
 
-def checked_bigint(text: Column, column: str) -> Column:
-    """Text to bigint, accepting whole values written as ``1.0``; fractions fail the job."""
+def bigint_or_null(text: Column) -> Column:
+    """The whole number that a text writes, also as ``1.0``; NULL if it is none."""
     direct = text.try_cast("bigint")
     as_double = number_or_null(text)
-    whole = (
-        as_double.isNotNull()
-        & (as_double == F.floor(as_double))
-        & (F.abs(as_double) < F.lit(_EXACT_WHOLE_LIMIT))
-    )
-    return (
-        F.when(text.isNull(), F.lit(None).cast("bigint"))
-        .when(direct.isNotNull(), direct)
-        .when(whole, as_double.cast("bigint"))
-        .otherwise(_fail(column, "not a whole number", text))
-    )
+    whole = (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(_EXACT_WHOLE_LIMIT))
+    return F.when(direct.isNotNull(), direct).when(whole, as_double.cast("bigint"))
+
+
+def checked_bigint(text: Column, column: str) -> Column:
+    """Text to bigint, accepting whole values written as ``1.0``; fractions fail the job."""
+    value = bigint_or_null(text)
+    return F.when(text.isNotNull() & value.isNull(), _fail(column, "not a whole number", text)).otherwise(value)
 
 
 def cast_checked(text: Column, column: str, dtype: T.DataType) -> Column:
@@ -88,6 +87,17 @@ def cast_checked(text: Column, column: str, dtype: T.DataType) -> Column:
     raise TypeError(f"column {column}: no checked cast to {dtype.simpleString()}")
 
 
+def cast_or_null(text: Column, dtype: T.DataType) -> Column:
+    """The same casts, with NULL for a value that the checked ones refuse."""
+    if isinstance(dtype, T.LongType):
+        return bigint_or_null(text)
+    if isinstance(dtype, T.DoubleType):
+        return number_or_null(text)
+    if isinstance(dtype, T.TimestampNTZType):
+        return wall_clock_or_null(text)
+    return text
+
+
 def type_evidence(text: Column, column: str) -> list[Column]:
     """Aggregates that decide a column's type from its non-null values (see ``infer_type``)."""
     present = text.isNotNull()

@@ -113,11 +113,13 @@ def load_csv(
     sample_rows: int | None = None,
     parse_timestamps: bool = True,
     infer_all: bool = False,
+    work: Workspace | None = None,
 ) -> DataFrame:
     """One CSV file as typed rows with a leading file-order ``index``.
 
     With ``sample_rows`` only the first that many data lines are kept, and inferred types
-    come from those lines alone.
+    come from those lines alone.  ``work`` may keep the numbered lines of a compressed file, so that it
+    is decompressed only once; the rows are then read from there.
     """
     if is_web_url(path):
         return load_csv_lines(
@@ -135,6 +137,13 @@ def load_csv(
         if numbered is None:
             numbered = with_file_row_index(raw, INDEX).where(F.col(INDEX) < F.lit(sample_rows))
         return typed_rows(numbered, spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
+    if path.endswith(".gz") and len(raw.inputFiles()) == 1:
+        # One task has to decompress the file.  It numbers the lines; typing and writing are shared out.
+        position = F.nullif(F.monotonically_increasing_id(), F.lit(-1))  # nullable, as in every other load
+        numbered = raw.select(position.alias(INDEX), *columns).repartition(INDEX)
+        if work:
+            numbered = work.store(numbered, "lines")
+        return typed_rows(numbered, spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
     undeclared = _undeclared(spec, columns, parse_timestamps=parse_timestamps, infer_all=infer_all)
     if not undeclared or split_bound(raw) > MAX_BROADCAST_SPLITS:
         # Every type is known (or the split table is too big to collect): the split counts
@@ -235,23 +244,19 @@ def typed_rows(
     return texts.select(*[texts[k] for k in keep], *_typed(texts, types))
 
 
-def _staged(rows: DataFrame) -> DataFrame:
-    """Typed rows written once to the shared folder.
-
-    A bad value fails here, before any table is touched, and the file, which a single task has to
-    read if it is compressed, is not parsed again for the table or the caller.
-    """
-    return Workspace(rows.sparkSession, "csv-load").store(rows, "rows")
-
-
 def ingest_csv(
     spark: SparkSession, spec: DatasetSpec, path: str, table: str | None = None
 ) -> DataFrame:
-    """Append one file to the data set's table (created if absent); returns the rows stored.
+    """Append one file to the data set's table (created if absent); returns the rows added.
 
-    Rerunning appends the same rows again, ``index`` values included.
+    A bad value fails the load and adds nothing.  Rerunning appends the same rows again, ``index``
+    values included.
     """
-    return append_table(_staged(load_csv(spark, spec, path)), table or spec.load_table)
+    work = Workspace(spark, "csv-load")
+    try:
+        return append_table(load_csv(spark, spec, path, work=work), table or spec.load_table)
+    finally:
+        work.drop("lines")
 
 
 def ingest_dataset(
@@ -269,8 +274,12 @@ def refresh_table(
     spark: SparkSession, spec: DatasetSpec, path: str, table: str | None = None
 ) -> DataFrame:
     """Replace the table with exactly this file's rows and schema; returns the table."""
-    target = table or spec.reload_table
-    replace_table(_staged(load_csv(spark, spec, path)), target)
+    target, work = table or spec.reload_table, Workspace(spark, "csv-load")
+    try:
+        # A bad value fails here, before the table is touched.
+        replace_table(work.store(load_csv(spark, spec, path, work=work), "rows"), target)
+    finally:
+        work.drop("lines", "rows")
     return spark.table(target)
 
 

@@ -39,15 +39,19 @@ def fit_to_schema(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
 
 
 def append_table(df: DataFrame, table: str) -> DataFrame:
-    """Create ``table`` if absent, then append; returns the rows as stored.
+    """Create ``table`` if absent, then append; returns the rows added, read from the files they are in.
 
-    Running twice adds the rows twice.  Rows that do not fit the table fail before any is added.
+    Running twice adds the rows twice.  Rows that do not fit the table, or a row that fails, leave it as
+    it was.  If two loads add to one table at the same time, either may also return the other's rows.
     """
-    spark = df.sparkSession
+    spark, before = df.sparkSession, set()
     if spark.catalog.tableExists(table):
         df = fit_to_schema(df, spark.table(table).schema, table)
+        before = set(spark.table(table).inputFiles())
     df.write.mode("append").format("parquet").saveAsTable(table)
-    return df
+    stored = spark.table(table)
+    added = sorted(set(stored.inputFiles()) - before)
+    return spark.read.schema(stored.schema).parquet(*added) if added else stored.limit(0)
 
 
 def replace_table(df: DataFrame, table: str) -> None:

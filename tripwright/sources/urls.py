@@ -98,8 +98,8 @@ def _fetch(url: str, timeout: float) -> bytes:
 
 
 class TextLinesByUrl(DataSource):
-    """Options: ``urls`` - JSON list of URLs; ``timeout`` - seconds.  Rows are
-    ``(file_name, line_no, line)`` with ``line_no`` 0 for the first line of each file."""
+    """Options: ``urls`` - JSON list of URLs; ``timeout`` - seconds; ``lines`` - read only so many
+    from each file.  Rows are ``(file_name, line_no, line)``, the first line having number 0."""
 
     @classmethod
     def name(cls) -> str:
@@ -116,6 +116,7 @@ class _LinesReader(DataSourceReader):
     def __init__(self, options):
         self.urls = json.loads(options["urls"])
         self.timeout = float(options.get("timeout", "600"))
+        self.lines = int(options.get("lines", "0"))
 
     def partitions(self):
         return [UrlPartition(url, "") for url in self.urls]
@@ -158,6 +159,9 @@ class _LinesReader(DataSourceReader):
                 if line.endswith("\r"):
                     line = line[:-1]
                 chunk.append(line)
+                if self.lines and start + len(chunk) == self.lines:
+                    yield batch(start, chunk)
+                    return
                 if len(chunk) == step:
                     yield batch(start, chunk)
                     start += len(chunk)
@@ -223,14 +227,15 @@ def read_monthly_urls(
     )
 
 
-def read_lines_by_url(spark: SparkSession, urls: list[str], timeout: float = 600) -> DataFrame:
-    """Every line of every text file listed by URL: ``(file_name, line_no, line)``."""
+def read_lines_by_url(spark: SparkSession, urls: list[str], timeout: float = 600, lines: int = 0) -> DataFrame:
+    """Every line of every text file listed by URL, or the first ``lines``: ``(file_name, line_no, line)``."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TextLinesByUrl)
     return (
         spark.read.format(LINES_SOURCE_NAME)
         .option("urls", json.dumps(list(urls)))
         .option("timeout", str(timeout))
+        .option("lines", str(lines))
         .load()
     )
 
