@@ -148,6 +148,46 @@ def test_url_fetch_reads_every_file_and_fails_on_missing_or_truncated(spark, dat
         lake.fetch_monthly_files(spark, YELLOW, dict(files, **{"2022-04": "file://" + cut})).collect()
 
 
+def test_ranges_of_a_url_are_read_as_one_file(monkeypatch, scratch):
+    import urllib.request
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tripwright.sources.urls import open_url
+
+    path, fetched = f"{scratch}/groups.parquet", []
+    pq.write_table(pa.table({"n": range(50_000), "t": ["x" * 50 + str(i) for i in range(50_000)]}), path, row_group_size=10_000)
+    data = open(path, "rb").read()
+
+    class Answer:
+        """A made-up server's answer to a range request."""
+
+        def __init__(self, request, timeout):
+            first, last = map(int, request.headers["Range"].removeprefix("bytes=").split("-"))
+            self.status, self.body = 206, data[first : last + 1]
+            self.headers = {"Content-Range": f"bytes {first}-{last}/{len(data)}"}
+            fetched.append(len(self.body))
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *_):
+            return None
+
+        def read(self):
+            return self.body
+
+    monkeypatch.setattr(urllib.request, "urlopen", Answer)
+    with open_url("http://files.example/groups.parquet", 5) as file:
+        table = pq.ParquetFile(file).read_row_group(3, columns=["n"])
+    assert table.column("n").to_pylist() == list(range(30_000, 40_000))
+    whole, data = data, data[: len(data) // 2]
+    with pytest.raises(Exception):
+        pq.ParquetFile(open_url("http://files.example/groups.parquet", 5))
+    assert max(fetched) <= 1 << 20 < 2 * len(whole)
+
+
 def test_zone_lines_fetched_by_url_parse_like_the_file(spark, scratch):
     from tripwright.sources.csv import parse_lines, read_csv_text
     from tripwright.sources.urls import read_lines_by_url

@@ -9,6 +9,8 @@ in typed columns the usual null tokens become NULL.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,9 @@ from tripwright.functions.values import (
 from tripwright.sources.csv import read_csv_text
 
 
+FILES_AT_ONCE = 8
+
+
 class NotACsvFileError(ValueError):
     """The conversion was given a file whose name does not end in ``.csv``."""
 
@@ -71,30 +76,16 @@ def csv_to_parquet(spark: SparkSession, path: str, target: str) -> DataFrame:
 
 
 def convert_files(spark: SparkSession, paths: dict[str, str], target_folder: str) -> DataFrame:
-    """Convert each file; report ``(file_name, status, row_count, column_types)`` per file,
-    with ``rejected`` for names not ending in ``.csv``."""
-    report = []
-    for name, path in sorted(paths.items()):
+    """Convert all files, several at the same time; report ``(file_name, status, row_count,
+    column_types)`` per file, with ``rejected`` for names not ending in ``.csv``."""
+
+    def convert(name: str) -> tuple[str, str, int | None, str | None]:
         try:
-            converted = csv_to_parquet(spark, path, f"{target_folder.rstrip('/')}/{name[:-4]}.parquet")
+            converted = csv_to_parquet(spark, paths[name], f"{target_folder.rstrip('/')}/{name[:-4]}.parquet")
         except NotACsvFileError:
-            report.append(
-                spark.createDataFrame(
-                    [(name, "rejected", None, None)],
-                    "file_name string, status string, row_count bigint, column_types string",
-                )
-            )
-            continue
-        types = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in converted.schema.fields)
-        report.append(
-            converted.groupBy().count().select(
-                F.lit(name).alias("file_name"),
-                F.lit("converted").alias("status"),
-                F.col("count").alias("row_count"),
-                F.lit(types).alias("column_types"),
-            )
-        )
-    out = report[0]
-    for frame in report[1:]:
-        out = out.unionByName(frame)
-    return out
+            return name, "rejected", None, None
+        return name, "converted", converted.count(), ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in converted.schema.fields)
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:  # threads only submit jobs; the cluster does the work
+        report = list(pool.map(convert, sorted(paths)))
+    return spark.createDataFrame(report, "file_name string, status string, row_count bigint, column_types string")

@@ -1,10 +1,9 @@
 """Files fetched by URL on the executors: monthly Parquet files, and text files as lines.
 
-Python data sources with one input partition per URL: the task that owns a URL fetches it
-(``http(s)://`` or ``file://``), checks the byte count against the declared length, and
-hands Spark Arrow batches - a Parquet file's row groups, or a text file's numbered lines
-(gzip when the name ends in ``.gz``).  Nothing passes through the driver and any failed or
-truncated fetch fails the whole read.
+Python data sources for ``http(s)://`` and ``file://``.  A Parquet file has one input partition per
+row group, and its task fetches only the bytes of that group.  A text file has one partition, whose
+task streams its numbered lines (gzip when the name ends in ``.gz``).  No rows pass through the
+driver, and any failed or truncated fetch fails the whole read.
 """
 
 from __future__ import annotations
@@ -26,10 +25,11 @@ LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 class UrlPartition(InputPartition):
-    def __init__(self, url: str, month: str):
+    def __init__(self, url: str, month: str, row_group: int = 0):
         super().__init__(url)
         self.url = url
         self.month = month
+        self.row_group = row_group
 
 
 class TripFilesByUrl(DataSource):
@@ -53,48 +53,94 @@ class _UrlReader(DataSourceReader):
         self.schema = schema
 
     def partitions(self):
-        return [UrlPartition(url, month) for month, url in sorted(self.urls.items())]
+        """One partition per row group; of each file only the footer is read here."""
+        from concurrent.futures import ThreadPoolExecutor
 
-    def read(self, partition: UrlPartition):
-        import io
+        import pyarrow.parquet as pq
+
+        def row_groups(item: tuple[str, str]) -> list[UrlPartition]:
+            month, url = item
+            with open_url(url, self.timeout) as file:
+                parquet = pq.ParquetFile(file)
+                if extra := set(parquet.schema_arrow.names) - {f.name for f in self.schema.fields if f.name != MONTH_COLUMN}:
+                    raise ValueError(f"{url}: no place for column {sorted(extra)}")
+                return [UrlPartition(url, month, n) for n in range(parquet.num_row_groups)]
 
+        with ThreadPoolExecutor(16) as pool:
+            return [part for parts in pool.map(row_groups, sorted(self.urls.items())) for part in parts]
+
+    def read(self, partition: UrlPartition):
         import pyarrow as pa
         import pyarrow.parquet as pq
 
-        body = _fetch(partition.url, self.timeout)
-        names = [f.name for f in self.schema.fields]
-        file_columns = [n for n in names if n != MONTH_COLUMN]
-        parquet = pq.ParquetFile(io.BytesIO(body))
         target = _arrow_schema(self.schema)
-        if extra := set(parquet.schema_arrow.names) - set(file_columns):
-            raise ValueError(f"{partition.url}: no place for column {sorted(extra)}")
-        for batch in parquet.iter_batches(batch_size=65_536):
-            arrays = []
-            for name in file_columns:
-                field = target.field(name)
-                idx = batch.schema.get_field_index(name)
-                if idx < 0:
-                    arrays.append(pa.nulls(batch.num_rows, type=field.type))
-                else:
-                    arrays.append(batch.column(idx).cast(field.type))
-            if MONTH_COLUMN in names:
-                arrays.append(pa.array([partition.month] * batch.num_rows, type=pa.string()))
-            yield pa.RecordBatch.from_arrays(arrays, schema=target)
-
-
-def _fetch(url: str, timeout: float) -> bytes:
-    """The whole body of ``url``; an HTTP error or a short body raises."""
-    import urllib.request
-
-    with urllib.request.urlopen(url, timeout=timeout) as response:
-        status = getattr(response, "status", 200) or 200
-        if status >= 400:
-            raise OSError(f"{url}: HTTP {status}")
-        declared = response.headers.get("Content-Length")
-        body = response.read()
-    if declared is not None and len(body) != int(declared):
-        raise OSError(f"{url}: truncated, {len(body)} of {declared} bytes")
-    return body
+        with open_url(partition.url, self.timeout) as file:
+            parquet = pq.ParquetFile(file, pre_buffer=True)
+            for batch in parquet.iter_batches(batch_size=65_536, row_groups=[partition.row_group]):
+                arrays = []
+                for field in target:
+                    idx = batch.schema.get_field_index(field.name)
+                    if field.name == MONTH_COLUMN:
+                        arrays.append(pa.array([partition.month] * batch.num_rows, type=pa.string()))
+                    elif idx < 0:
+                        arrays.append(pa.nulls(batch.num_rows, type=field.type))
+                    else:
+                        arrays.append(batch.column(idx).cast(field.type))
+                yield pa.RecordBatch.from_arrays(arrays, schema=target)
+
+
+def open_url(url: str, timeout: float):
+    """A seekable file behind a URL, of which only the parts that are read are fetched."""
+    from urllib.parse import urlsplit
+    from urllib.request import url2pathname
+
+    if url.startswith("file:"):
+        return open(url2pathname(urlsplit(url).path), "rb")
+    return io.BufferedReader(UrlFile(url, timeout), 1 << 20)
+
+
+class UrlFile(io.RawIOBase):
+    """An HTTP resource read by ranges.  A server that doesn't offer them is an error."""
+
+    def __init__(self, url: str, timeout: float):
+        self.url, self.timeout, self.position, self.size = url, timeout, 0, None
+        self._fetch(0, 1)
+
+    def _fetch(self, start: int, length: int) -> bytes:
+        """Bytes from ``start`` on; an HTTP error, a short answer or a file that changed raises."""
+        from urllib.request import Request, urlopen
+
+        request = Request(self.url, headers={"Range": f"bytes={start}-{start + length - 1}"})
+        with urlopen(request, timeout=self.timeout) as response:
+            if response.status != 206:
+                raise OSError(f"{self.url}: the server sends no ranges (HTTP {response.status})")
+            size = int(response.headers["Content-Range"].rsplit("/", 1)[1])
+            body = response.read()
+        if self.size not in (None, size) or len(body) != min(length, size - start):
+            raise OSError(f"{self.url}: changed or truncated, {len(body)} of {length} bytes from {start}")
+        self.size = size
+        return body
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.position
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self.position = offset + (0 if whence == io.SEEK_SET else self.position if whence == io.SEEK_CUR else self.size)
+        return self.position
+
+    def readinto(self, buffer) -> int:
+        length = min(len(buffer), self.size - self.position)
+        if length <= 0:
+            return 0
+        buffer[:length] = self._fetch(self.position, length)
+        self.position += length
+        return length
 
 
 class TextLinesByUrl(DataSource):

@@ -84,9 +84,10 @@ class Workspace:
     nothing before it runs again.  ``drop`` removes a table that this workspace wrote.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, within: str | None = None):
+        """``within`` names another folder for tables that are to outlive the session."""
         self.spark = spark
-        self.folder = join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+        self.folder = join(within or shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
         self._written: set[str] = set()
 
     def store(self, df: DataFrame, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tripwright.datasets import MONTH_COLUMN, DatasetSpec
 from tripwright.plans.csv_loads import INDEX, load_csv
 from tripwright.sinks.tables import fit_to_schema
 from tripwright.sources.parquet import SchemaDriftError, month_from_path, read_months_aligned, read_schema
-from tripwright.storage import child_names, join
+from tripwright.storage import child_names, exists, join
 
 SOURCE_FILE = "source_file"
 # Files whose modification time is older than the newest file by more than this are still
@@ -92,18 +92,12 @@ def _has_rows(spark: SparkSession, target: str) -> bool:
     return any(not name.startswith("_") for name in child_names(spark, target))
 
 
-def refuse_undeclared_columns(
-    spark: SparkSession, spec: DatasetSpec, folder: str, names: Iterable[str]
-) -> None:
+def refuse_undeclared_columns(spark: SparkSession, spec: DatasetSpec, paths: Iterable[str]) -> None:
     """Fail if a Parquet file has a column that a read with the declared schema would drop."""
     declared = set(file_schema(spec).fieldNames())
-    for name in names:
-        if extra := set(read_schema(spark, join(folder, name)).fieldNames()) - declared:
-            raise SchemaDriftError(f"{name}: {spec.name} trips have no column {', '.join(sorted(extra))}")
-
-
-def _arrived(spark: SparkSession, folder: str) -> set[str]:
-    return {name for name in child_names(spark, folder) if not name.startswith(("_", "."))}
+    for path in paths:
+        if extra := set(read_schema(spark, path).fieldNames()) - declared:
+            raise SchemaDriftError(f"{path}: {spec.name} trips have no column {', '.join(sorted(extra))}")
 
 
 def read_month_partitioned(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
@@ -122,29 +116,27 @@ def incremental_ingest(
 ) -> DataFrame:
     """Append every monthly file not loaded before to the Parquet table at ``target``.
 
-    At most ``max_files_per_batch`` files per batch.  The file sink commits each batch in its
-    own log, so readers of ``target`` see whole batches only, and the checkpoint records which
-    files are done: a rerun adds nothing, a file changed in place is not loaded again.
-    Files are read with the data set's declared schema, and one with further columns fails the
-    run; months whose schemas drift belong to ``incremental_ingest_aligned``.
+    At most ``max_files_per_batch`` files per batch.  A batch opens only its own files and checks
+    their columns before it loads them; it overwrites exactly their months, so one that is repeated
+    after a failure gives the same table.  The checkpoint records which files are done: a rerun adds
+    nothing, a file changed in place is not loaded again.  Files are read with the data set's declared
+    schema, and one with further columns fails the run; months whose schemas drift belong to
+    ``incremental_ingest_aligned``.
     """
-    checked = _arrived(spark, watch)
-    refuse_undeclared_columns(spark, spec, watch, checked)
-    rows = monthly_file_stream(spark, spec, watch, max_files_per_batch=max_files_per_batch)
-    query = (
-        rows.writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(MONTH_COLUMN)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    # Files that came after the first look may have been loaded too.
-    refuse_undeclared_columns(spark, spec, watch, _arrived(spark, watch) - checked)
+    if exists(spark, join(target, "_spark_metadata")):
+        raise ValueError(f"{target} was written by a file sink, whose log hides other files from readers")
+    published = spec.lake_schema()
+
+    def load(paths: list[str]) -> None:
+        refuse_undeclared_columns(spark, spec, paths)
+        rows = spark.read.schema(file_schema(spec)).parquet(*paths)
+        tagged = rows.withColumn(MONTH_COLUMN, month_from_path(spec, F.col("_metadata.file_path")))
+        tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(target)
+
+    load_new_files(spark, watch, "*.parquet", checkpoint, load, max_files_per_batch)
     if not _has_rows(spark, target):
-        return spark.createDataFrame([], spec.lake_schema())  # no file has arrived yet
-    return read_month_partitioned(spark, target, rows.columns)
+        return spark.createDataFrame([], published)  # no file has arrived yet
+    return read_month_partitioned(spark, target, published.fieldNames())
 
 
 def incremental_ingest_aligned(

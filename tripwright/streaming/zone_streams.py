@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,25 +70,26 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-# Versions count as written once their _SUCCESS marker exists; ask for it on every write
-# whatever the cluster's default.
-SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# A batch that finds this many parts of the candidates joins them into one.
+PARTS_BEFORE_COMPACTION = 16
+
+
+@dataclass(frozen=True)
+class _State:
+    """After a batch: the zone's highest tip so far, and the folders that hold the candidates."""
 
+    top: float | None
+    parts: list[str]
 
-def _version(n: int) -> str:
-    return f"batch-{n:012d}"
 
+def _record(state: str, batch_id: int) -> str:
+    return storage.join(state, "batches", f"{batch_id:012d}.json")
 
-def latest_version(spark: SparkSession, root: str, below: int) -> str | None:
-    """The newest committed ``batch-N`` folder under ``root`` with N below ``below``."""
-    best = None
-    for name in storage.child_names(spark, root):
-        if not name.startswith("batch-"):
-            continue
-        n = int(name.split("-", 1)[1])
-        if n < below and storage.is_committed(spark, storage.join(root, name)):
-            best = n if best is None or n > best else best
-    return None if best is None else storage.join(root, _version(best))
+
+def _state_before(spark: SparkSession, state: str, batch_id: int) -> _State:
+    """The state that the newest earlier batch left."""
+    names = [name for name in storage.child_names(spark, storage.join(state, "batches")) if name.endswith(".json") and int(name[:-5]) < batch_id]
+    return _State(**json.loads(storage.read_text(spark, storage.join(state, "batches", max(names))))) if names else _State(None, [])
 
 
 def streaming_zone_max_tip_trips(
@@ -103,37 +107,41 @@ def streaming_zone_max_tip_trips(
     """Keep "every trip whose tip equals one pickup zone's highest tip" current.
 
     Rows only arrive, so the zone's maximum only grows and a trip with a lower tip can never
-    match again.  The state is therefore just the trips whose tip is at least the current
-    maximum (all trips until the zone has one), stored as one versioned Parquet folder per
-    batch.  Each batch merges its new trips into that set, takes the new maximum, prunes,
-    writes the next version, writes the matching trips with their drop-off zone, and points
-    ``result_table`` at them.  A replayed batch rebuilds the same versions.
+    match again.  Candidates are therefore the trips whose tip is at least the current maximum (all
+    trips until the zone has one).  Each batch writes only its own, as one more part.  When the
+    maximum has grown or there are many parts, those that still count are joined into one.  A small
+    record per batch names the maximum and the parts; a batch that comes again finds it and changes
+    nothing.  Parts that this run wrote and no longer needs are removed.
     """
     zone_id = zone_id_for_name(zones, zone_name)
-    candidates_root = storage.join(state, "candidates")
-    results_root = storage.join(state, "results")
+    work = storage.Workspace(spark, "parts", within=state)
     tip_schema = T.StructType(
         [f for f in file_schema(spec).fields if f.name in TIP_COLUMNS.fieldNames()]
     )
 
+    def write_part(trips: DataFrame, name: str) -> str:
+        work.store(trips, name)
+        return storage.join(work.folder, name)
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*TIP_COLUMNS.fieldNames()).where(F.col("tip_amount").isNotNull())
-        previous = latest_version(spark, candidates_root, batch_id)
-        pool = arrived if previous is None else arrived.unionByName(spark.read.parquet(previous))
-        if zone_id is None:
-            pool = pool.where(F.lit(False))
-        top = max_tip_from_zone(pool, zone_id)
-        kept = pool if top is None else pool.where(F.col("tip_amount") >= F.lit(top))
-        version = storage.join(candidates_root, _version(batch_id))
-        kept.write.mode("overwrite").option(SUCCESS_MARKER, "true").parquet(version)
-        stored = spark.read.schema(TIP_COLUMNS).parquet(version)
-        if top is None:
-            matching = stored.where(F.lit(False))
-        else:
-            matching = stored.where(F.col("tip_amount") == F.lit(top))
-        result = with_dropoff_zone(matching, zones).select(*ZONE_TIP_COLUMNS)
-        folder = storage.join(results_root, _version(batch_id))
-        result.write.mode("overwrite").option(SUCCESS_MARKER, "true").parquet(folder)
+        before = _state_before(spark, state, batch_id + 1 if storage.exists(spark, _record(state, batch_id)) else batch_id)
+        if not storage.exists(spark, _record(state, batch_id)):
+            arrived = batch.select(*TIP_COLUMNS.fieldNames()).where(F.col("tip_amount").isNotNull() if zone_id is not None else F.lit(False))
+            if before.top is not None:
+                arrived = arrived.where(F.col("tip_amount") >= F.lit(before.top))
+            parts = [*before.parts, write_part(arrived, f"batch-{batch_id}")]
+            newest = max_tip_from_zone(spark.read.schema(TIP_COLUMNS).parquet(parts[-1]), zone_id)
+            top = before.top if newest is None else newest
+            if top != before.top or len(parts) > PARTS_BEFORE_COMPACTION:
+                kept = spark.read.schema(TIP_COLUMNS).parquet(*parts)
+                joined = write_part(kept if top is None else kept.where(F.col("tip_amount") >= F.lit(top)), f"joined-{batch_id}")
+                work.drop(*(part.rsplit("/", 1)[-1] for part in parts if part.startswith(work.folder)))
+                parts = [joined]
+            before = _State(top, parts)
+            storage.write_new_text(spark, _record(state, batch_id), json.dumps(asdict(before)))
+        matching = spark.read.schema(TIP_COLUMNS).parquet(*before.parts).where(F.col("tip_amount") == F.lit(before.top).cast("double"))
+        folder = storage.join(work.folder, f"result-{batch_id}")
+        with_dropoff_zone(matching, zones).select(*ZONE_TIP_COLUMNS).write.parquet(folder)
         register_external_table(spark, result_table, folder, partitioned=False, schema=RESULT_SCHEMA)
 
     trips = monthly_file_stream(
