@@ -43,3 +43,23 @@ def test_long_expressions_are_read_to_the_end_of_their_line():
 )
 def test_expressions(expression, score):
     assert licences.evaluate(expression)[1] == pytest.approx(score)
+
+
+@pytest.mark.parametrize(
+    ("text", "labels", "score"),
+    [
+        ("Creative Commons Attribution-NonCommercial 4.0", ["cc-by-nc"], 0.2),
+        ("SPDX-License-Identifier: MIT\nAll rights reserved", ["mit", "reserved"], 0.0),
+        ("SPDX-License-Identifier:\nimport os", [], 0.5),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy", ["mit"], 1.0),
+    ],
+)
+def test_notices(text, labels, score):
+    """Made-up files with notices in the licences' own words."""
+    assert licences.scan_text(text, licences._automaton())[5:] == (labels, score)
+
+
+def test_many_hits_in_one_text():
+    """A made-up text with more hits than a quadratic count could place in time."""
+    found = licences.scan_text("cc by x " * 200_000, licences._automaton())
+    assert found[:4] == (600_000, 200_000, 0, 599_997)

@@ -81,3 +81,11 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(300).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 900L, 800L"))
     found = {tuple(r) for r in connected_components(links, Workspace(spark, "test"), "chain").collect()}
     assert found == {(i, 0) for i in range(301)} | {(800, 800), (900, 800)}
+
+
+def test_text_ids_and_rows_that_differ_in_other_columns(spark):
+    words = "one two three four five six seven eight nine ten"
+    rows = [("b", words, 2), ("b", words, 1), ("c", words, 0), ("d", None, 3), (None, "", 4), ("a", "else " * 9, 5)]
+    df = spark.createDataFrame(rows, "doc_id string, text string, _key int")
+    kept = {tuple(r) for r in near_duplicates.drop_near_duplicates(df).collect()}
+    assert kept == {("b", words, 1), ("d", None, 3), (None, "", 4), ("a", "else " * 9, 5)}

@@ -41,7 +41,7 @@ TEXTS = [
 
 def test_base_spans_equal_brute_force(spark):
     rng = random.Random(4)
-    parts = ["a", "b.c", "@", "x@y.z", ".", "1.2.3.4", "4111111111111111", "12", " ", "-", "+1 ", "+49(30)123456789", "é", "\n", "(", "555", "_", "255"]
+    parts = ["a", "b.c", "@", "x@y.z", ".", "1.2.3.4", "10.0.0.1", "0.00.", "4111111111111111", "12", " ", "-", "+1 ", "+49(30)123456789", "é", "\n", "(", "555", "_", "255"]
     texts = TEXTS + ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(300)]
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     found = {r.id: r for r in personal_data.find_personal_data(df).collect()}
@@ -71,6 +71,19 @@ def test_whole_names_and_listed_or_announced_values(spark):
     assert [masked[i] for i in range(len(masked))] == [*texts.values()] * 10
 
 
+def test_many_spans_in_one_text(spark):
+    """Made-up addresses, more than a quadratic search could mask in time."""
+    text = "".join(f"a{i}@b.de é " for i in range(50_000))
+    row = personal_data.mask_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.text == "[EMAIL] é " * 50_000
+
+
+def test_columns_with_names_of_working_columns_stay(spark):
+    """A made-up address beside columns that have names used on the way."""
+    df = spark.createDataFrame([(1, "to a@b.de", 5, "s")], "doc_id long, text string, _key int, _spans string")
+    assert [tuple(r) for r in personal_data.mask_personal_data(df).collect()] == [(1, "to [EMAIL]", 5, "s")]
+
+
 def test_each_row_is_masked_once(spark):
     """Made-up addresses in rows that share an id or have none."""
     rows = [(1, "to a@b.de"), (1, "to a@b.de"), (1, "see 1.2.3.4 there"), (None, "to a@b.de"), (None, "nothing"), (None, None)]

@@ -3,6 +3,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -36,6 +37,15 @@ def test_blocks_beyond_the_first():
     assert shard.count(3) == (ids == 3).sum() and shard.find(3, 9000) == np.flatnonzero(ids == 3)[9000]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.sampled_from("aBsT'.,=<|>-_1 9\n\té\u0301\u0338Σİ日\x1c\x85\u2028"), max_size=30), min_size=1, max_size=4))
+def test_parts_are_encoded_as_the_whole(texts):
+    encoder = token_shards._WordEncoder(PATH)
+    ids, lengths = encoder.encode(pa.array(texts, pa.string()), 2)
+    expected = [[*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    assert ids.tolist() == [x for text in expected for x in text] and lengths.tolist() == list(map(len, expected))
+
+
 def test_documents_read_back(spark, scratch):
     texts = [None, "", "Hello  World's\n\tend", "<|endoftext|> x\x1cy z", "日本 ΑΣ Σ é́ é", "ab " * 3000, "12345 ...!? a\r\nb"]
     df = spark.createDataFrame([(100 - i, t, 1) for i, t in enumerate(texts)], "doc_id int, text string, start int").repartition(3)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.llm.columns import content_key
+from tripwright.llm.columns import content_key, free_name
 from tripwright.llm.textarrays import NOT_ALPHANUMERIC, find_words, mix, run_hashes, slices
 from tripwright.storage import Workspace
 
@@ -160,7 +160,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` without the documents that hold a benchmark passage."""
-    keyed = docs.withColumn("_key", content_key(F.col(text_column), F.col(id_column)))
-    found = find_benchmark_passages(keyed, benchmark, "_key", text_column).where("n_hit > 0").select(F.col("id").alias("_key"))
-    return keyed.join(found, "_key", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without the documents that hold a benchmark passage.
+
+    That is ``SPAN`` words in a row of an item, or the whole of an item that is shorter.  Leave items of
+    a word or two out of ``benchmark`` if documents with those words are to stay.
+    """
+    key = free_name(docs, "_key")
+    keyed = docs.withColumn(key, content_key(F.col(text_column), F.col(id_column)))
+    found = find_benchmark_passages(keyed, benchmark, key, text_column).where("n_hit > 0").select(F.col("id").alias(key))
+    return keyed.join(found, key, "left_anti").select(*docs.columns)

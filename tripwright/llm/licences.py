@@ -32,15 +32,25 @@ NOTICES = {
     "mozilla public license": "mpl",
     "lesser general public license": "lgpl",
     "affero general public license": "agpl",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software": "isc",
     "cc by nc": "cc-by-nc",
     "cc by sa": "cc-by-sa",
     "cc by nd": "cc-by-nd",
     "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
     "cc0": "cc0",
     "public domain": "public-domain",
 }
 TAG = "spdx license identifier"
-_EXPRESSION = re.compile(rb"\s*:\s*([^\r\n]+)")
+_EXPRESSION = re.compile(rb"[ \t]*:[ \t]*([^\r\n]+)")
 
 #: How freely works under a licence may be reused, by the start of its label; the longest start counts.
 FREEDOM = {
@@ -126,23 +136,27 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple[int, int, in
     encoded = text.encode()
     words = encoded.translate(_WORDS).split()
     joined = f" {b' '.join(words).decode()} "
-    places, tags, base, labels, scores = [], [], set(), set(), []
+    places, tags, base, notices, labels, scores = [], [], set(), set(), set(), []
+    read = blanks = 0
     for end, phrase in automaton.iter(joined):
+        blanks, read = blanks + joined.count(" ", read, end), end
+        place = blanks - 1 - phrase.count(" ")
         if phrase == TAG:
-            tags.append(joined.count(" ", 0, end - len(phrase) - 1))
+            tags.append(place)
             continue
         if phrase in BASE_PHRASES:
-            places.append(joined.count(" ", 0, end - len(phrase) - 1))
+            places.append(place)
             base.add(BASE_PHRASES[phrase])
-        labels.add(NOTICES.get(phrase) or BASE_PHRASES[phrase])
+        notices.add(NOTICES.get(phrase) or BASE_PHRASES[phrase])
     for expression in _expressions(encoded, tags):
         named, score = evaluate(expression)
         labels |= named
         scores.append(score)
     # A longer name that contains another decides: a CC BY-NC notice is no CC BY notice.
-    plain = {x for x in labels if not any(y != x and (y.startswith(f"{x}-") or y.endswith(x)) for y in labels)}
-    scores += [freedom(x) for x in plain] if not scores else []
-    return len(words), len(places), min(places, default=None), max(places, default=None), sorted(base), sorted(labels | base), min(scores, default=UNKNOWN)
+    named_by_notice = {x for x in notices if not any(y != x and (y.startswith(f"{x}-") or y.endswith(x)) for y in notices)}
+    scores += [freedom(x) for x in named_by_notice]
+    labels |= named_by_notice | base
+    return len(words), len(places), min(places, default=None), max(places, default=None), sorted(base), sorted(labels), min(scores, default=UNKNOWN)
 
 
 _COLUMNS = {

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.columns import content_key
+from tripwright.llm.columns import content_key, free_name
 from tripwright.llm.components import connected_components
 from tripwright.llm.textarrays import BLANKS, find_words, mix, run_hashes, slices
 from tripwright.storage import Workspace
@@ -41,7 +41,7 @@ _random = np.random.Generator(np.random.PCG64(7))
 _FLIPS = _random.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
 _FACTORS = _random.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
-_SKETCH_SCHEMA = "doc long, key string, n_shingles long, set_low long, set_high long, bands array<long>, sketch array<long>"
+_SKETCH_SCHEMA = "key string, n_shingles long, set_low long, set_high long, bands array<long>, sketch array<long>"
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,13 +177,13 @@ def _group_rows(df: DataFrame, id_column: str, text_column: str, shingle_words:
     ``id`` numbers the rows, ``doc`` is the document's id and ``key`` its content key; rows with equal shingle sets share ``first``.
     """
     work = Workspace(df.sparkSession, "near-duplicates")
-    texts = df.select(F.col(id_column).cast("long").alias("doc"), _key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    sketched = texts.mapInArrow(lambda batches: _sketch_batches(batches, shingle_words), _SKETCH_SCHEMA)
+    texts = df.select(F.col(id_column).alias("doc"), _key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
+    sketched = texts.mapInArrow(lambda batches: _sketch_batches(batches, shingle_words), f"doc {df.schema[id_column].dataType.simpleString()}, {_SKETCH_SCHEMA}")
     sketched = work.store(sketched.withColumn("id", F.monotonically_increasing_id()), "sketches")
     # Texts without shingles are equal only if they repeat an id.
     empty = F.col("n_shingles") == 0
     sketched = sketched.withColumns({
-        "set_low": F.when(empty, F.coalesce("doc", "id")).otherwise(F.col("set_low")),
+        "set_low": F.when(empty, F.coalesce(F.when(F.col("doc").isNotNull(), F.xxhash64("doc")), "id")).otherwise(F.col("set_low")),
         "set_high": F.when(empty, F.col("doc").isNull().cast("long")).otherwise(F.col("set_high")),
     })
 
@@ -257,11 +257,14 @@ def drop_near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column:
     """One row of ``df`` for each group of near duplicates: that with the smallest id."""
     work = Workspace(df.sparkSession, "near-duplicates")
     rows = _group_rows(df, id_column, text_column, shingle_words, percent)
-    keys = rows.groupBy(F.col("key").alias("_key")).agg(F.max("kept").alias("any"), F.min("kept").alias("all")).where("not all")
-    keys = work.store(keys.select("_key", "any"), "dropped")
-    keyed = df.withColumn("_key", _key(id_column, text_column))
-    kept = keyed.join(keys, "_key", "left_anti")
-    repeated = keys.where("any").select("_key")  # several equal rows, of which one stays
+    key = free_name(df, "_key")
+    keys = rows.groupBy(F.col("key").alias(key)).agg(F.max("kept").alias("any"), F.min("kept").alias("all")).where("not all")
+    keys = work.store(keys.select(key, "any"), "dropped")
+    keyed = df.withColumn(key, _key(id_column, text_column))
+    kept = keyed.join(keys, key, "left_anti")
+    repeated = keys.where("any").select(key)  # rows of one id and text, of which the first in the order of all columns stays
     if not repeated.isEmpty():
-        kept = kept.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+        row = F.struct(*(F.col(f"`{c}`") for c in df.columns))
+        first = keyed.join(repeated, key, "left_semi").groupBy(key).agg(F.min_by(row, F.to_json(row)).alias("row"))
+        kept = kept.select(*df.columns).unionByName(first.select("row.*"))
     return kept.select(*df.columns)

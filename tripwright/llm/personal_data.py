@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.columns import content_key, let
+from tripwright.llm.columns import before_each, blocks, content_key, free_name, let
 from tripwright.storage import Workspace
 
 #: Base kinds in the order in which spans with equal starts are listed.  Possessive quantifiers and
@@ -50,7 +50,7 @@ OTHER_PATTERNS = {
 
 _CONTEXT = 30
 _SPAN = "struct<kind: string, start: int, end: int, value: string, before: string>"
-_BYTE_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_BYTE_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: What each labeler accepts and refuses by kind; it abstains if neither pattern is found.
 SHAPES = {
@@ -82,15 +82,13 @@ def _matches(text: Column, kind: Column, pattern: str) -> Column:
     """All matches with their places.  A split by the same pattern gives what lies between them."""
 
     def placed(values: Column, gaps: Column) -> Column:
-        def add(state: Column, i: Column) -> Column:
-            gap, value = F.get(gaps, i), F.get(values, i)
-            start = state["at"] + F.length(gap)
-            end = start + F.length(value)
-            found = F.struct(kind_of(value).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"), F.right(gap, F.lit(_CONTEXT)).alias("before"))
-            return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+        lengths = F.transform(values, lambda value, i: F.length(F.get(gaps, i)) + F.length(value))
+        return let(before_each(lengths, lambda a, b: a + b), lambda starts: F.transform(values, lambda value, i: span(value, F.get(gaps, i), F.get(starts, i))))
 
-        first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), first, add, lambda state: state["found"])
+    def span(value: Column, gap: Column, before: Column) -> Column:
+        start = before + F.length(gap)
+        end = start + F.length(value)
+        return F.struct(kind_of(value).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"), F.right(gap, F.lit(_CONTEXT)).alias("before"))
 
     def kind_of(value: Column) -> Column:
         return kind if kind is not None else F.when(value.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "ssn").when(value.rlike("[0-9]"), "secret").otherwise("name")
@@ -232,19 +230,28 @@ def find_personal_data(df: DataFrame, id_column: str = "doc_id", text_column: st
 def mask(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping spans, the first names the place."""
 
-    def add(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        label = F.when(s["start"] >= state["at"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["text"], between, label).alias("text"))
+    def masked(places: Column) -> Column:
+        # Each run of spans cuts its own part out of the text, and the pieces out of that.
+        def part(run: Column, _: Column) -> Column:
+            start, end = F.get(run, F.lit(0))["at"], F.array_max(F.transform(run, lambda s: F.greatest(s["at"], s["end"])))
+            return let(F.substring(text, start + 1, end - start), lambda cut: F.array_join(F.transform(run, lambda s: piece(s, cut, start)), ""))
 
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.aggregate(spans, first, add, lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text))))
+        def piece(s: Column, cut: Column, start: Column) -> Column:
+            label = F.when(s["start"] >= s["at"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+            return F.concat(F.substring(cut, s["at"] - start + 1, F.greatest(s["start"] - s["at"], F.lit(0))), label)
+
+        last = F.coalesce(F.array_max(F.transform(places, lambda s: s["end"])), F.lit(0))
+        return F.concat(F.array_join(blocks(places, part), ""), F.substring(text, last + 1, F.length(text)))
+
+    covered = before_each(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return let(let(covered, lambda c: F.transform(spans, lambda s, i: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.get(c, i).alias("at")))), masked)
 
 
 def mask_personal_data(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``df``, row by row, with personal data masked in its texts; other texts stay as they are."""
-    keyed = df.withColumn("_key", content_key(F.col(text_column), F.col(id_column)))
-    found = find_personal_data(keyed, "_key", text_column).where("size(spans) > 0").select(F.col("id").alias("_key"), F.col("spans").alias("_spans"))
-    found = found.dropDuplicates(["_key"])  # rows that repeat an id and its text have the same spans
-    masked = F.when(F.col("_spans").isNotNull(), mask(F.col(text_column), F.col("_spans"))).otherwise(F.col(text_column))
-    return keyed.join(found, "_key", "left").withColumn(text_column, masked).select(*df.columns)
+    key, found_spans = free_name(df, "_key"), free_name(df, "_spans")
+    keyed = df.withColumn(key, content_key(F.col(text_column), F.col(id_column)))
+    found = find_personal_data(keyed, key, text_column).where("size(spans) > 0").select(F.col("id").alias(key), F.col("spans").alias(found_spans))
+    found = found.dropDuplicates([key])  # rows that repeat an id and its text have the same spans
+    masked = F.when(F.col(found_spans).isNotNull(), mask(F.col(text_column), F.col(found_spans))).otherwise(F.col(text_column))
+    return keyed.join(found, key, "left").withColumn(text_column, masked).select(*df.columns)

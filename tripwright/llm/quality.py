@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.columns import content_key, let
+from tripwright.llm.columns import content_key, free_name, let
 from tripwright.storage import Workspace
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -218,6 +218,7 @@ def judge_documents(df: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def drop_low_quality(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", kind: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """The rows of ``df`` without rejected documents."""
-    keyed = df.withColumn("_key", content_key(F.col(text_column), F.col(id_column), *(F.col(c) for c in kind)))
-    rejected = judge_documents(keyed, "_key", text_column, kind).where("not kept").select(F.col("id").alias("_key"))
-    return keyed.join(rejected, "_key", "left_anti").select(*df.columns)
+    key = free_name(df, "_key")
+    keyed = df.withColumn(key, content_key(F.col(text_column), F.col(id_column), *(F.col(c) for c in kind)))
+    rejected = judge_documents(keyed, key, text_column, kind).where("not kept").select(F.col("id").alias(key))
+    return keyed.join(rejected, key, "left_anti").select(*df.columns)

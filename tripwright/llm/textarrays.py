@@ -125,15 +125,25 @@ _BEFORE_WIDE_ENDS = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
 _BLANK_OR_CONTROL = _separators((0x00, 0x20))
 
 
+#: ASCII letters, digits and punctuation other than the apostrophe, which may start a suffix.
+_KINDS = np.zeros(256, np.uint8)
+for _code in range(0x21, 0x7F):
+    _KINDS[_code] = 1 if chr(_code).isalpha() else 2 if chr(_code).isdigit() else 0 if chr(_code) == "'" else 3
+
+
 class SpanNumbers:
     """Numbers the different words of many texts, each with the blanks before it.
 
+    ``lower_parts`` suits tokenizers that ignore case and never join letters, digits and punctuation: it
+    makes ASCII letters small and also cuts between such characters, which leaves fewer different spans.
+
     A text is cut before each blank that follows another character, so tokenizers that never join
     a character with a later blank can encode the spans one by one.  Spans are told apart by
     64-bit hashes; among a million of them, a new one is mistaken with a chance of 1 in 10^13.
     """
 
-    def __init__(self):
+    def __init__(self, lower_parts: bool = False):
+        self._lower_parts = lower_parts
         self._keys, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def __len__(self) -> int:
@@ -143,9 +153,13 @@ class SpanNumbers:
         """Span numbers of all texts one after another, where each text's begin, and new spans."""
         data, offsets = text_bytes(column)
         n = len(data)
+        data = _LOWER_ASCII[data] if self._lower_parts else data
         cut = BLANKS[data]
         cut[1:] &= ~_BLANK_OR_CONTROL[data[:-1]]
         cut[2:] &= ~(_WIDE_BLANK_ENDS[data[1:-1]] & _BEFORE_WIDE_ENDS[data[:-2]])
+        if self._lower_parts:
+            kinds = _KINDS[data]
+            cut[1:] |= (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
         cut[offsets[:-1][offsets[:-1] < n]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], n)

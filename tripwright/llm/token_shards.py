@@ -145,7 +145,7 @@ class _WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.spans, self.ids = SpanNumbers(), TokenStore()
+        self.spans, self.ids = SpanNumbers(lower_parts=True), TokenStore()
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each followed by ``end_id``, and their numbers."""
