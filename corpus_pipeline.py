@@ -27,7 +27,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item."""
+    """Drop documents that hold ten words in a row of a benchmark item, or the whole of a shorter item."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
 
 
