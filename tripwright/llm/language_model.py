@@ -36,8 +36,8 @@ DISCOUNT = 0.75
 #: N-grams that a file holds about, before equal ones are summed up, those that a task sums up at once,
 #: and the bytes of text that it looks up at once.
 NGRAMS_IN_FILE = 1_000_000
-SUMMED_AT_ONCE = 2_000_000
-TEXT_AT_ONCE = 1 << 20
+SUMMED_AT_ONCE = 500_000
+TEXT_AT_ONCE = 1 << 19
 #: Stands for the end of a text; a hash of a word equals it by a chance of 1 in 10^18.
 END = 0x5DEECE66D1234567
 _HASHES = 2**63 - 1
