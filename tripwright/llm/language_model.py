@@ -36,8 +36,8 @@ DISCOUNT = 0.75
 #: N-grams that a file holds about, before equal ones are summed up, those that a task sums up at once,
 #: and the bytes of text that it looks up at once.
 NGRAMS_IN_FILE = 1_000_000
-SUMMED_AT_ONCE = 500_000
-TEXT_AT_ONCE = 1 << 19
+SUMMED_AT_ONCE = 2_000_000
+TEXT_AT_ONCE = 1 << 20
 #: Stands for the end of a text; a hash of a word equals it by a chance of 1 in 10^18.
 END = 0x5DEECE66D1234567
 _HASHES = 2**63 - 1
@@ -254,37 +254,43 @@ def _count(df: DataFrame, keys: Callable[[pa.Array], np.ndarray], step: int) ->
     return df.mapInArrow(run, "number long, keys binary, counts binary")
 
 
-def _merged(first: int, keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of several rows in order, each once, with its summed count."""
-    found = np.concatenate([first + np.cumsum(np.frombuffer(k, f"u{4 * len(k) // len(n)}"), dtype=np.int64) for k, n in zip(keys, counts, strict=True)])
-    numbers = np.frombuffer(b"".join(counts), np.int32)
-    order = np.argsort(found, kind="stable")
-    found = found[order]
-    begins = np.flatnonzero(np.diff(found, prepend=-1))
-    return found[begins], np.add.reduceat(numbers[order], begins, dtype=np.int64)
+def _unpacked(first: int, keys: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(counts, np.int32).astype(np.int64)
+    return first + np.cumsum(np.frombuffer(keys, f"u{len(keys) // len(numbers)}"), dtype=np.int64), numbers
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of several parts in order, each once, with its summed count."""
+    keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    begins = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[begins], np.add.reduceat(counts[order], begins)
 
 
 def _write_level(counted: DataFrame, step: int, number_of_files: int, folder: str, width: int, build: Callable[[int, np.ndarray, np.ndarray], dict]) -> tuple[Level, int]:
     """Write one file for each number in ``counted``; returns the level and the sum of all counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, keys, counts = None, [], []
+        number, parts, waiting = None, [], 0
 
         def written() -> pa.RecordBatch:
-            found, sums = _merged(number * step, keys, counts)
-            keys.clear()
-            counts.clear()
+            found, sums = _merged(parts)
+            parts.clear()
             return pa.RecordBatch.from_pylist([{"number": number, "file": _write(folder, build(number * width, found, sums)), "size": len(found), "total": int(sums.sum())}])
 
         for batch in batches:
             for row in range(batch.num_rows):
                 following = batch.column("number")[row].as_py()
-                if keys and following != number:
+                if parts and following != number:
                     yield written()
+                    waiting = 0
                 number = following
-                keys.append(batch.column("keys")[row].as_py())
-                counts.append(batch.column("counts")[row].as_py())
-        if keys:
+                parts.append(_unpacked(number * step, batch.column("keys")[row].as_py(), batch.column("counts")[row].as_py()))
+                waiting += len(parts[-1][0])
+                if waiting > NGRAMS_IN_FILE:  # a frequent context's followers come from many tasks
+                    parts, waiting = [_merged(parts)], 0
+        if parts:
             yield written()
 
     ordered = counted.repartition(number_of_files, "number").sortWithinPartitions("number")
