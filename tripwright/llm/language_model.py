@@ -123,7 +123,9 @@ def _read(address: str) -> dict[str, np.ndarray]:
     out = {}
     for name, column in zip(batch.schema.names, batch.columns, strict=True):
         key, dtype = name.split(":")
-        out[key] = np.frombuffer(column[0].as_buffer(), dtype)
+        _, offsets, data = column.buffers()  # taking the value itself would copy it out of the map
+        size = int(np.frombuffer(offsets, np.int64)[1])
+        out[key] = np.frombuffer(data[:size], dtype) if size else np.zeros(0, dtype)
     return out
 
 
