@@ -1,11 +1,12 @@
 """Zone labels and highest-tip reports on a small hand-made fixture and on the sample tables."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import duck_rows, rounded, rows
+from tests.helpers import duck_rows, labelled_rows, rounded, rows
 from tripwright.operators.zones import AmbiguousZoneError, label_trips
 from tripwright.plans import zone_reports as zr
 
@@ -117,6 +118,14 @@ def test_any_hundred_labelled_trips(spark, data_dir, scale):
     assert all(every[k] >= n for k, n in got.items())
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_labels_equal_a_dictionary_of_zones(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    assert rows(zr.run_green_trips_with_zones(spark, folder)) == labelled_rows(folder, "green")
+    first = zr.trips_with_zones(*_tables(spark, folder), ordered=True)
+    assert rows(first) == Counter(sorted(labelled_rows(folder).elements())[:100])
+
+
 def test_short_tables_give_every_labelled_trip(spark):
     t, z = frames(spark)
     t = t.withColumn("tpep_pickup_datetime", F.lit(None).cast("timestamp_ntz")).withColumn(
@@ -134,8 +143,6 @@ def test_labels_broadcast_the_zone_table(spark, data_dir):
 @pytest.mark.parametrize(
     "run, sql",
     [
-        (lambda spark, folder: zr.trips_with_zones(*_tables(spark, folder), ordered=True), zr.FIRST_TRIPS_WITH_ZONES_SQL),
-        (zr.run_green_trips_with_zones, zr.GREEN_TRIPS_WITH_ZONES_SQL),
         (zr.run_trips_matching_zone_max_tip, zr.TRIPS_MATCHING_ZONE_MAX_TIP_SQL),
         (zr.run_top_tip_trips_from_zone, zr.TOP_TIP_TRIPS_FROM_ZONE_SQL),
         (zr.run_top_tip_trips_per_pickup_zone, zr.TOP_TIP_TRIPS_PER_PICKUP_ZONE_SQL),

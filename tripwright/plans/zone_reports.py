@@ -233,28 +233,6 @@ def run_trips_with_zone_max_tip(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- the same reports stated in SQL, over tables registered under their own names ----------
 
-_LABEL_SQL = "concat(coalesce({a}.Borough, ''), '/', coalesce({a}.\"Zone\", ''))"
-
-FIRST_TRIPS_WITH_ZONES_SQL = f"""
-SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.total_amount,
-       {_LABEL_SQL.format(a='zpu')} AS pickup_loc,
-       {_LABEL_SQL.format(a='zdo')} AS dropoff_loc
-FROM yellow_trips t
-JOIN taxi_zones zpu ON t.PULocationID = zpu.LocationID
-JOIN taxi_zones zdo ON t.DOLocationID = zdo.LocationID
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST, 5 NULLS FIRST
-LIMIT {TRIP_SAMPLE_ROWS}
-"""
-
-GREEN_TRIPS_WITH_ZONES_SQL = f"""
-SELECT t.lpep_pickup_datetime, t.lpep_dropoff_datetime, t.total_amount,
-       {_LABEL_SQL.format(a='zpu')} AS pickup_loc,
-       {_LABEL_SQL.format(a='zdo')} AS dropoff_loc
-FROM green_trips t
-JOIN taxi_zones zpu ON t.PULocationID = zpu.LocationID
-JOIN taxi_zones zdo ON t.DOLocationID = zdo.LocationID
-"""
-
 # No trip of the zone has a higher tip than the one that counts.
 TRIPS_MATCHING_ZONE_MAX_TIP_SQL = f"""
 SELECT trip.tip_amount, dropoff."Zone", trip.PULocationID, trip.DOLocationID
