@@ -9,6 +9,7 @@ comparison of the full sets, which alone decides about a link.
 Groups may be huge, so no step lists the pairs of a bucket.  Texts with equal sets are folded into
 one first.  In a few rounds, every bucket then compares its members with one leader, and linked
 texts join components.  Only members that are still apart after that are compared with each other.
+Rows are dealt out over several tasks where many share a set, a bucket, a leader or a component.
 
 A null text, or one without words, has no shingles and is a group of its own.  Rows that repeat an
 id and its text are one document; rows without an id are one each.  Ids only name the result: inside,
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tripwright.llm.columns import content_key, free_name
 from tripwright.llm.components import connected_components
+from tripwright.llm.skew import frequent_keys, join_spread
 from tripwright.llm.textarrays import BLANKS, find_words, mix, run_hashes, slices
 from tripwright.storage import Workspace
 
@@ -150,10 +152,15 @@ def _verify_batches(batches: Iterator[pa.RecordBatch], size: int, percent: int)
         yield batch.select(["a", "b"]).filter(pa.array(linked))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _frequent(rows: DataFrame, key: str, work: Workspace) -> DataFrame:
+    return frequent_keys(rows.groupBy(key).agg(F.count("*").alias("size")), work)
+
+
+def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int, work: Workspace, name: str) -> DataFrame:
     """The candidate pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    pairs = work.store(pairs, f"{name}-similar")
+    with_a = join_spread(pairs, texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), _frequent(pairs, "a", work), "b")
+    with_both = join_spread(with_a, texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), _frequent(pairs, "b", work), "a")
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(lambda batches: _verify_batches(batches, size, percent), "a long, b long")
 
 
@@ -190,14 +197,16 @@ def _group_rows(df: DataFrame, id_column: str, text_column: str, shingle_words:
     # Equal sets: the first row stands for all, and the smallest id names them.
     equal = ["n_shingles", "set_low", "set_high"]
     best = F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "id")).alias("best")
-    classes = work.store(sketched.groupBy(equal).agg(F.min("id").alias("first"), best), "classes")
-    members = work.store(sketched.select("id", "doc", "key", *equal).join(classes.drop("best"), equal).drop("set_low", "set_high"), "members")
+    classes = work.store(sketched.groupBy(equal).agg(F.min("id").alias("first"), best, F.count("*").alias("size")), "classes")
+    frequent = frequent_keys(classes.select(*equal, "size"), work)
+    members = join_spread(sketched.select("id", "doc", "key", *equal), classes.select(*equal, "first"), frequent, "id")
+    members = work.store(members.drop("set_low", "set_high"), "members")
     distinct = sketched.join(classes.where("n_shingles > 0").select(F.col("first").alias("id")), "id", "left_semi")
     distinct = work.store(distinct.select("id", "key", "n_shingles", "bands", "sketch"), "distinct")
 
     buckets = distinct.select("id", F.explode("bands").alias("bucket"))
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = work.store(buckets.join(sizes, "bucket"), "buckets")
+    sizes = work.store(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "sizes")
+    shared = work.store(join_spread(buckets, sizes, frequent_keys(sizes, work), "id"), "buckets")
     wanted = distinct.select("id", "key").join(shared.select("id").distinct(), "id", "left_semi")
     texts = work.store(texts.select("key", "text").join(wanted, "key").select("id", "text").dropDuplicates(["id"]), "texts")
     sketch = distinct.select("id", F.col("n_shingles").alias("n"), "sketch")
@@ -209,17 +218,20 @@ def _group_rows(df: DataFrame, id_column: str, text_column: str, shingle_words:
     rest = work.store(shared.join(company, "id").select("bucket", "id", F.col("id").alias("component"), "order"), "rest-0")
     labels = None
     for step in range(1, LEADER_ROUNDS + 1):
-        leaders = rest.groupBy("bucket").agg(F.max_by(F.struct("id", "component"), F.struct("order", "id")).alias("leader"))
-        pairs = rest.join(leaders, "bucket").where("component <> leader.component")
-        pairs = pairs.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct()
-        pairs = pairs.join(_side(sketch, "a"), "a").join(_side(sketch, "b"), "b").where(similar).select("a", "b")
-        labels = _with_links(labels, _links(pairs, texts, shingle_words, percent), work, f"round-{step}")
+        leader = F.max_by(F.struct("id", "component"), F.struct("order", "id")).alias("leader")
+        leaders = work.store(rest.groupBy("bucket").agg(leader, F.count("*").alias("size")), f"leaders-{step}")
+        pairs = join_spread(rest, leaders.drop("size"), frequent_keys(leaders.drop("leader"), work), "id").where("component <> leader.component")
+        pairs = work.store(pairs.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct(), f"pairs-{step}")
+        pairs = join_spread(pairs, _side(sketch, "a"), _frequent(pairs, "a", work), "b").join(_side(sketch, "b"), "b")
+        links = _links(pairs.where(similar).select("a", "b"), texts, shingle_words, percent, work, f"round-{step}")
+        labels = _with_links(labels, links, work, f"round-{step}")
         placed = rest.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+        mixed = work.store(mixed.where("low < high").select("bucket", "size"), f"mixed-{step}")
         # Later leaders are picked anew for every bucket, so a member meets many of them.
-        later = placed.join(mixed.select("bucket"), "bucket").select("bucket", "id", "component", F.xxhash64("bucket", "id", F.lit(step)).alias("order"))
-        rest = work.store(later, f"rest-{step}")
-        work.drop(f"rest-{step - 1}")
+        later = join_spread(placed, mixed.select("bucket"), frequent_keys(mixed, work), "id")
+        rest = work.store(later.select("bucket", "id", "component", F.xxhash64("bucket", "id", F.lit(step)).alias("order")), f"rest-{step}")
+        work.drop(f"rest-{step - 1}", f"leaders-{step}", f"pairs-{step}", f"mixed-{step}")
 
     # Whatever is still apart in a bucket is compared exhaustively, so no link is lost.
     rest = rest.join(sketch, "id").select("bucket", "id", "component", "n", "sketch")
@@ -227,13 +239,14 @@ def _group_rows(df: DataFrame, id_column: str, text_column: str, shingle_words:
     right = rest.select("bucket", *(F.col(c).alias(f"{c}_b") for c in rest.columns[1:]))
     pairs = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("component_a") < F.col("component_b")) & similar)
     pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    labels = _with_links(labels, _links(pairs, texts, shingle_words, percent), work, "all")
-    work.drop("sketches", "distinct", "buckets", "texts", f"rest-{LEADER_ROUNDS}")
+    labels = _with_links(labels, _links(pairs, texts, shingle_words, percent, work, "all"), work, "all")
+    work.drop("sketches", "distinct", "buckets", "sizes", "texts", f"rest-{LEADER_ROUNDS}")
 
     linked = classes.select("first", "best").join(labels.withColumnRenamed("id", "first"), "first")
-    linked = linked.join(linked.groupBy("component").agg(F.min("best").alias("of_all")), "component").select("first", "of_all")
+    components = work.store(linked.groupBy("component").agg(F.min("best").alias("of_all"), F.count("*").alias("size")), "components")
+    linked = join_spread(linked, components.drop("size"), frequent_keys(components.drop("of_all"), work), "first").select("first", "of_all")
     named = classes.select("first", "best").join(linked, "first", "left").select("first", F.coalesce("of_all", "best").alias("best"))
-    groups = members.join(named, "first")
+    groups = join_spread(members, named, frequent_keys(classes.select("first", "size"), work), "id")
     return groups.select("id", "doc", "key", "n_shingles", "first", F.col("best.doc").alias("component_id"), (F.col("id") == F.col("best.id")).alias("kept"))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm.files import open_folder, read_part
+from tripwright.llm.skew import frequent_keys, join_spread
 from tripwright.llm.textarrays import slices
 from tripwright.storage import Workspace
 
@@ -123,8 +124,10 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))
     pages = pages.withColumn("digest", F.when(F.octet_length("text") >= MIN_SHARED_BYTES, F.sha1(F.col("text").cast("binary"))))
-    shared = pages.where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    marked = pages.join(shared, "digest", "left")
+    shared = pages.where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("size"))
+    work = Workspace(pages.sparkSession, "archives")
+    shared = work.store(shared.where("size > 1"), "shared")
+    marked = join_spread(pages, shared.drop("size"), frequent_keys(shared.drop("original"), work), "page_id", "left")
     marked = marked.select("page_id", "url", "text", F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original")).alias("original"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +155,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
             if out is not None and not out.closed:
                 out.close()
 
-    return Workspace(pages.sparkSession, "archives").store(marked.mapInArrow(run, "page_id long, file string, frame int, offset long"), "index")
+    return work.store(marked.mapInArrow(run, "page_id long, file string, frame int, offset long"), "index")
 
 
 _INDEX = pa.schema([("page_id", pa.int64()), ("file", pa.string()), ("frame", pa.int32()), ("offset", pa.int64())])
