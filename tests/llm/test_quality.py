@@ -1,7 +1,10 @@
 import random
 import re
 
+import numpy as np
+
 from tripwright.llm import quality
+from tripwright.storage import Workspace
 
 
 def expected(text):
@@ -76,3 +79,42 @@ def test_rejected_documents_without_an_id_are_dropped(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality.judge_documents(df).count() == 0
+
+
+def expected_distances(x):
+    """Squared distances from the core with the smallest determinant, with NumPy."""
+    floor = np.diag(np.array(list(quality.FEATURES.values())) ** 2)
+    half = -(-len(x) // 2)
+
+    def squared(centre, spread):
+        return np.einsum("ij,jk,ik->i", x - centre, np.linalg.inv(spread + floor), x - centre)
+
+    cores = []
+    for start in quality.STARTS:
+        centre, spread = np.sort(x, axis=0)[int(np.ceil(start * len(x))) - 1], np.eye(4) * 0.01
+        for _ in range(quality.STEPS):
+            distance = squared(centre, spread)
+            core = x[distance <= np.sort(distance)[half - 1]]
+            centre, spread = core.mean(axis=0), np.cov(core.T, bias=True)
+        cores.append((np.linalg.det(spread + floor), centre, spread))
+    _, centre, spread = min(cores, key=lambda core: core[0])
+    middle = np.sort(squared(centre, spread))[half - 1]
+    return squared(centre, spread * max(middle / quality.MEDIAN_DISTANCE, 1)), {round(core[0], 12) for core in cores}
+
+
+def test_distances_equal_numpy(spark):
+    """Made-up statistics in two clusters of unlike spread, so that the starts end in different cores."""
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(101):
+        words, far = int(rng.integers(100, 900)), i % 2
+        shares = rng.uniform(0, 0.9, 3) if far else rng.uniform(0, 0.05, 3)
+        counts = [int(words * (rng.uniform(8, 20) if far else rng.uniform(4, 5))), *(int(share * words) for share in shares)]
+        rows.append((i, "en", words, *counts, words))
+    statistics = spark.createDataFrame(rows, "id int, kind string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long")
+    _, _, words, chars, symbols, lines, repeated, all_lines = (np.array(column) for column in zip(*rows, strict=True))
+    x = np.stack([np.log(chars / words), np.sqrt(symbols / chars), np.sqrt(lines / (all_lines + 5)), np.sqrt(repeated / words)], axis=1)
+    expected, determinants = expected_distances(x)
+    assert len(determinants) > 1
+    found = quality.robust_distances(statistics, ["kind"], Workspace(spark, "test")).orderBy("id").collect()
+    np.testing.assert_allclose([r.distance for r in found], expected, rtol=1e-6)

@@ -3,9 +3,9 @@
 Each document has a few statistics, transformed so that ordinary texts spread evenly.  For every
 language and source, the minimum covariance determinant gives the centre and spread of the most
 compact half of documents, so bad documents cannot shift what counts as normal.  It is
-found by concentration steps from the medians: take the documents nearest to the present centre,
-compute their mean and covariance, and repeat.  A document too far out by Mahalanobis distance is
-rejected.  Everything is column expressions and aggregates that combine partial results, so one
+found by concentration steps: take the documents nearest to the present centre, compute their mean
+and covariance, and repeat.  The steps start from the medians and from both quartiles, and the core
+with the smallest determinant counts.  A document too far out by Mahalanobis distance is rejected.  Everything is column expressions and aggregates that combine partial results, so one
 source may hold any share of the rows.
 
 A null text has no words.  Null languages and sources form groups of their own.  Groups below
@@ -26,6 +26,8 @@ BLANKS = r"[\x20\x09-\x0D]+"
 #: Part of a group that counts as its core, and the number of concentration steps.
 CORE_SHARE = 0.5
 STEPS = 4
+#: Quantiles of the statistics at which the search for a core starts.
+STARTS = (0.5, 0.25, 0.75)
 MIN_GROUP = 50
 
 #: Squared distance beyond which a document is rejected: chance puts one normal document in about
@@ -176,22 +178,28 @@ def robust_distances(statistics: DataFrame, kind: list[str], work: Workspace) ->
     rows = _at_level(judged.select(*kind, *names, F.explode("feeds").alias("level")), kind)
     judged = _at_level(judged.drop("feeds"), kind)
     kind = ["level", *kind]
-    medians = [F.percentile_approx(name, F.lit(0.5), F.lit(1000)).alias(f"m_{i}") for i, name in enumerate(names)]
-    groups = rows.groupBy(kind).agg(*medians)
+    started = [*kind, "start"]
+    quantiles = [F.percentile_approx(name, F.lit(list(STARTS)), F.lit(1000)).alias(name) for name in names]
+    groups = rows.groupBy(kind).agg(*quantiles).withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1))))
+    groups = groups.select(*kind, "start", *(F.get(name, "start").alias(f"m_{i}") for i, name in enumerate(names)))
     spread = {f"c_{i}_{j}": F.lit(0.01 if i == j else 0.0) for i in range(len(names)) for j in range(i, len(names))}
     groups = work.store(_with_factor(groups.withColumns(spread)), "core-0")
 
-    def reach(share: float) -> DataFrame:
+    def reach(share: float, by: list[str]) -> DataFrame:
         """The distance within which each group has this share of its rows."""
         placed = _join_kind(rows, groups, kind).withColumn("distance", _distance())
-        return placed.groupBy(kind).agg(F.percentile_approx("distance", F.lit(share), F.lit(1000)).alias("reach"))
+        return placed.groupBy(by).agg(F.percentile_approx("distance", F.lit(share), F.lit(1000)).alias("reach"))
 
     for step in range(1, STEPS + 1):
-        near = _join_kind(groups, work.store(reach(CORE_SHARE), f"reach-{step}"), kind)
+        near = _join_kind(groups, work.store(reach(CORE_SHARE, started), f"reach-{step}"), started)
         core = _join_kind(rows, near, kind).where(_distance() <= F.col("reach"))
-        groups = work.store(_with_factor(_moments(core, kind)), f"core-{step}")
+        groups = work.store(_with_factor(_moments(core, started)), f"core-{step}")
+    determinant = sum((F.log(f"l_{i}_{i}") for i in range(len(names))), F.lit(0.0))
+    found = [c for c in groups.columns if c not in started]
+    groups = groups.groupBy(kind).agg(F.min_by(F.struct(*found), F.struct(determinant, "start")).alias("core")).select(*kind, "core.*")
+    groups = work.store(groups, "smallest")
     # A core is narrower than its group: scale it so that the median distance is that of normal data.
-    middle = work.store(reach(0.5), "middle")
+    middle = work.store(reach(0.5, kind), "middle")
     wider = F.greatest(F.col("reach") / MEDIAN_DISTANCE, F.lit(1.0))
     groups = work.store(_with_factor(_join_kind(groups, middle, kind), wider), "groups")
     return _join_kind(judged, groups, kind).withColumn("distance", _distance())
