@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, work: Workspace, name: str) -> DataFr
     links = work.store(links, f"{name}-links")
     both = links.select(F.col("a").alias("id"), F.col("b").alias("other")).unionByName(links.select(F.col("b").alias("id"), F.col("a").alias("other")))
     labels = work.store(both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")), f"{name}-0")
-    frequent_a, frequent_b = (frequent_keys(links.groupBy(end).agg(F.count("*").alias("size")), work) for end in ("a", "b"))
+    frequent_a, frequent_b = (frequent_keys(links.groupBy(end).agg(F.count("*").alias("size")), work, links) for end in ("a", "b"))
     step = 0
     while True:
         left = labels.select(F.col("id").alias("a"), F.col("component").alias("at_a"))
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, work: Workspace, name: str) -> DataFr
             return labels
         moved = work.store(labels.unionByName(offers).groupBy("id").agg(F.min("component").alias("component")), f"{name}-moved-{step}")
         targets = moved.select(F.col("id").alias("component"), F.col("component").alias("next"))
-        frequent = frequent_keys(moved.groupBy("component").agg(F.count("*").alias("size")), work)
+        frequent = frequent_keys(moved.groupBy("component").agg(F.count("*").alias("size")), work, moved)
         jumped = join_spread(moved, targets, frequent, "id", "left").select("id", F.coalesce("next", "component").alias("component"))
         step += 1
         labels = work.store(jumped, f"{name}-{step}")

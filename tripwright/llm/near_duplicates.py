@@ -153,7 +153,7 @@ def _verify_batches(batches: Iterator[pa.RecordBatch], size: int, percent: int)
 
 
 def _frequent(rows: DataFrame, key: str, work: Workspace) -> DataFrame:
-    return frequent_keys(rows.groupBy(key).agg(F.count("*").alias("size")), work)
+    return frequent_keys(rows.groupBy(key).agg(F.count("*").alias("size")), work, rows)
 
 
 def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int, work: Workspace, name: str) -> DataFrame:

@@ -14,9 +14,13 @@ from tripwright.storage import Workspace
 PARTS = 2_000
 
 
-def frequent_keys(counts: DataFrame, work: Workspace) -> DataFrame:
-    """The frequent keys of a table of keys and their ``size``, and into how many ``parts`` to split each."""
-    share = F.lit(max((counts.agg(F.sum("size")).first()[0] or 0) / PARTS, 1.0))
+def frequent_keys(counts: DataFrame, work: Workspace, rows: DataFrame | None = None) -> DataFrame:
+    """The frequent keys of a table of keys and their ``size``, and into how many ``parts`` to split each.
+
+    ``rows`` may name the stored rows that were counted, so that the counts are computed only once.
+    """
+    total = (counts.agg(F.sum("size")).first()[0] or 0) if rows is None else rows.count()
+    share = F.lit(max(total / PARTS, 1.0))
     frequent = counts.where(F.col("size") > share).withColumn("parts", F.ceil(F.col("size") / share)).drop("size")
     return work.store(frequent, f"frequent-{uuid.uuid4().hex[:12]}")
 
