@@ -3,9 +3,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
 from tripwright.llm import language_model as lm
 
@@ -70,6 +72,47 @@ def test_scores_equal_plain_counts(spark, monkeypatch, in_file):
         assert row.score == pytest.approx(score, abs=0.02 * len(words))
 
 
+def test_files_of_a_large_model_are_mapped_once(spark, monkeypatch):
+    monkeypatch.setattr(lm, "NGRAMS_IN_FILE", 5)
+    monkeypatch.setattr(lm, "MOST_IN_FILE", 5)
+    model = lm.train_language_model(spark.createDataFrame([(" ".join(f"w{i}" for i in range(1500)),)], "text string"), order=2)
+    assert len(model.levels[0].files) > 256
+    words, first = np.arange(model.distinct), np.array([0])
+    list(model.walk(words, first))
+    mapped = lm._read.cache_info().misses
+    list(model.walk(words, first))
+    assert lm._read.cache_info().misses == mapped
+
+
+def test_followers_of_frequent_contexts_are_found(spark):
+    pairs = [f"a w{i} b w{i}" for i in range(0, 400, 2)]
+    model = lm.train_language_model(spark.createDataFrame([(" ".join(pairs),)], "text string"), order=2)
+    asked = [f"{context} w{i}" for context in "ab" for i in range(400)]
+    hashes, first = lm._tokens(pa.record_batch({"text": asked}))
+    numbers, chances, weights = next(model.walk(model.look_up(hashes)[0], first[:-1]))
+    followed = np.tile([True, False], 400)
+    assert ((numbers[1::3] >= 0) == followed).all() and len(set(numbers[1::3][followed])) == 400
+    assert ((chances[1::3] > 0) == followed).all()
+    assert weights[1::3] == pytest.approx(lm.DISCOUNT, rel=0.04)
+
+
+def test_texts_of_several_batches_are_looked_up_together(monkeypatch):
+    monkeypatch.setattr(lm, "TEXT_AT_ONCE", 10)
+    monkeypatch.setattr(lm, "SPLIT_AT_ONCE", 4)
+    batches = [pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in (["a b", None], ["", "c"], ["d e f g h i j"], ["k", "l"])]
+    blocks = list(lm._blocks(iter(batches)))
+    assert [block.column("text").to_pylist() for block in blocks] == [["a b", None, "", "c"], ["d e f g h i j"], ["k", "l"]]
+    hashes, first = lm._tokens(blocks[0])
+    assert first.tolist() == [0, 3, 4, 5, 7]
+    assert np.flatnonzero(hashes == lm.END).tolist() == [2, 3, 4, 6]
+
+
+def test_files_of_a_store_that_cannot_be_mapped(scratch):
+    name = lm._write(f"file://{scratch}", {"words": np.arange(5)})
+    copied = lm._mapped(fs.SubTreeFileSystem(scratch, fs.LocalFileSystem()), name)
+    assert copied.equals(lm._mapped(fs.LocalFileSystem(), f"{scratch}/{name}"))
+
+
 def test_model_of_no_text(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = lm.train_language_model(none)
